@@ -26,7 +26,7 @@ STAGING = "_staging"
 SET_ASIDE = "_set_aside"
 
 
-class _FileSystem:
+class FileSystemAt:
     """The Hadoop file system of a path, through the session's JVM."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -67,7 +67,7 @@ def _numbered(names: list[str], pattern: re.Pattern) -> list[tuple[int, str]]:
     return sorted(out)
 
 
-def _stage(spark: SparkSession, fs: _FileSystem, df: DataFrame) -> tuple[str, bool]:
+def _stage(spark: SparkSession, fs: FileSystemAt, df: DataFrame) -> tuple[str, bool]:
     """Write ``df`` to a new staging folder; return it and whether it holds rows."""
     name = f"{STAGING}/{uuid.uuid4().hex}"
     df.write.parquet(f"{fs.root}/{name}")
@@ -83,7 +83,7 @@ def write_set_aside(rows: DataFrame, root: str, label: str) -> None:
 class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.fs = _FileSystem(spark, root)
+        self.fs = FileSystemAt(spark, root)
 
     def versions(self) -> list[tuple[int, str]]:
         return [(v, n) for v, n in _numbered(self.fs.child_dirs(), _VERSION)
@@ -109,7 +109,7 @@ class VersionedStore:
 class RunStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.fs = _FileSystem(spark, root)
+        self.fs = FileSystemAt(spark, root)
 
     def runs(self) -> list[tuple[int, str]]:
         return _numbered(self.fs.child_dirs(), _RUN)
