@@ -692,12 +692,16 @@ def premium_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparison.premium_metrics(_sums(spark, tables_dir))
 
 
+def _compared_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return labor_sums(load_payroll(spark, tables_dir, [BASE_PERIOD, CURRENT_PERIOD]))
+
+
 def cost_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return comparison.cost_growth(_sums(spark, tables_dir), BASE_PERIOD, CURRENT_PERIOD)
+    return comparison.cost_growth(_compared_sums(spark, tables_dir), BASE_PERIOD, CURRENT_PERIOD)
 
 
 def hours_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return comparison.hours_growth(_sums(spark, tables_dir), CURRENT_PERIOD, BASE_PERIOD)
+    return comparison.hours_growth(_compared_sums(spark, tables_dir), CURRENT_PERIOD, BASE_PERIOD)
 
 
 def kpi_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -705,8 +709,8 @@ def kpi_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def premium_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return comparison.premium_deltas(premium_metrics(spark, tables_dir), BASE_PERIOD,
-                                     CURRENT_PERIOD)
+    metrics = comparison.premium_metrics(_compared_sums(spark, tables_dir))
+    return comparison.premium_deltas(metrics, BASE_PERIOD, CURRENT_PERIOD)
 
 
 def premium_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -714,8 +718,8 @@ def premium_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_cost_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return comparison.entity_cost_growth(load_payroll(spark, tables_dir), BASE_PERIOD,
-                                         CURRENT_PERIOD)
+    payroll = load_payroll(spark, tables_dir, [BASE_PERIOD, CURRENT_PERIOD])
+    return comparison.entity_cost_growth(payroll, BASE_PERIOD, CURRENT_PERIOD)
 
 
 def converted_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:

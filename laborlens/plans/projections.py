@@ -28,7 +28,7 @@ SCOPED_BAND_GROUP = "below BIII"
 
 
 def _baseline_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_payroll(spark, tables_dir).where(F.col("period") == REFERENCE_PERIOD)
+    return load_payroll(spark, tables_dir, [REFERENCE_PERIOD])
 
 
 def _priced_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,9 +95,18 @@ def read_payroll_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "payroll_records")
 
 
-def load_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct, cleaned payroll records of a tables folder."""
-    return normalize_payroll(dedupe_records(read_payroll_records(spark, tables_dir)))
+def load_payroll(spark: SparkSession, tables_dir: str,
+                 periods: list[int] | None = None) -> DataFrame:
+    """Distinct, cleaned payroll records of a tables folder.
+
+    ``periods`` restricts the load before deduplication (copies of a record
+    share its period), so the predicate reaches the Parquet scan and skips row
+    groups or partitions of other periods.
+    """
+    raw = read_payroll_records(spark, tables_dir)
+    if periods is not None:
+        raw = raw.where(F.col("period").isin(list(periods)))
+    return normalize_payroll(dedupe_records(raw))
 
 
 def write_payroll(payroll: DataFrame, path: str) -> None:
