@@ -619,6 +619,16 @@ def entity_band_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cost.entity_band_cost(load_payroll(spark, tables_dir))
 
 
+def entity_band_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost per FTE with bands as rows and the entities found as columns.
+
+    The entity values become columns, so Spark looks them up first (one small
+    distinct query, capped by ``spark.sql.pivotMaxValues``).
+    """
+    pairs = cost.entity_band_cost(load_payroll(spark, tables_dir))
+    return pairs.groupBy("period", "band").pivot("entity").agg(F.first("cost_per_fte"))
+
+
 def compensation_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cost.compensation_averages(load_payroll(spark, tables_dir))
 

@@ -66,7 +66,7 @@ def workforce_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                            load_timesheets(spark, tables_dir), AS_OF)
 
 
-def unparsable_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests set aside because their text is not a JSON object."""
     return parse_requests(read_table(spark, tables_dir, "report_requests"))[1]
 
@@ -220,3 +220,15 @@ panels AS (
 SELECT p.request_id, p.panel, p.label, CAST(p.value AS DOUBLE) AS value
 FROM panels p JOIN wanted w ON p.request_id = w.request_id AND p.panel = w.panel
 """
+
+REQUEST_REJECTS_SQL = """
+WITH req AS (
+  SELECT request_id, request_json,
+    CASE WHEN regexp_matches(request_json, '(?s)^\\s*```[^\\n]*\\n(.*?)\\n?\\s*```\\s*$')
+         THEN regexp_extract(request_json, '(?s)^\\s*```[^\\n]*\\n(.*?)\\n?\\s*```\\s*$', 1)
+         ELSE request_json END AS body
+  FROM report_requests
+)
+SELECT request_id, request_json FROM req
+WHERE NOT COALESCE(json_type(TRY_CAST(body AS JSON)) = 'OBJECT', false)
+"""

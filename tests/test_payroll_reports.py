@@ -51,3 +51,19 @@ def test_matches_reference_sql(spark, query, sql, folder):
     import os
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches(query(spark, tables), duckdb_connection(tables), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_entity_band_matrix_round_trips_to_pairs(spark, folder):
+    import os
+    from pyspark.sql import functions as F
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    matrix = pr.entity_band_matrix(spark, tables)
+    entities = [c for c in matrix.columns if c not in ("period", "band")]
+    back = matrix.select("period", "band", F.inline(F.array(*[
+        F.struct(F.lit(e).alias("entity"), F.col(f"`{e}`").alias("cost_per_fte")) for e in entities
+    ]))).where(F.col("cost_per_fte").isNotNull())
+    pairs = pr.entity_band_cost(spark, tables).select(
+        "period", "band", F.coalesce("entity", F.lit("null")).alias("entity"), "cost_per_fte")
+    assert back.count() == pairs.count()
+    assert back.exceptAll(pairs).count() == 0

@@ -29,3 +29,12 @@ CASES = [
 def test_matches_reference_sql(spark, query, sql, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches(query(spark, tables), duckdb_connection(tables), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_request_rejects(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = wr.request_rejects(spark, tables)
+    assert_matches(got, duckdb_connection(tables), wr.REQUEST_REJECTS_SQL)
+    answered = wr.workforce_report(spark, tables).select("request_id").distinct()
+    assert answered.join(got, "request_id").count() == 0
