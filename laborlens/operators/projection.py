@@ -84,7 +84,11 @@ def annual_rate_cost() -> Column:
 
 def baseline_row(payroll: DataFrame) -> Column:
     """The payroll's totals as one struct, computed once as a scalar subquery."""
-    sums = labor_sums(payroll, [])
+    return baseline_from_sums(labor_sums(payroll, []))
+
+
+def baseline_from_sums(sums: DataFrame) -> Column:
+    """A one-row frame of ``labor_sums`` as the baseline struct (scalar subquery)."""
     fields = [to_double(c).alias(c) for c in [*COST_COMPONENTS, "fte", "planned_hours", "cost"]]
     return sums.select(F.struct(*fields).alias("b")).scalar()
 
@@ -97,14 +101,16 @@ def _b(name: str) -> Column:
     return F.coalesce(F.col("_b").getField(name), F.lit(0.0))
 
 
-def project_hires(payroll: DataFrame, priced_plan: DataFrame,
-                  scenarios: DataFrame | None = None) -> DataFrame:
+def project_hires(payroll: DataFrame | None, priced_plan: DataFrame,
+                  scenarios: DataFrame | None = None,
+                  baseline: Column | None = None) -> DataFrame:
     """Annual labor cost of each scenario: the baseline plus each priced line's
     hires at its rate. Hiring cost is kept apart, other hours do not move, and
     zero hires leave the baseline unchanged.
 
     ``scenarios`` (a ``scenario_id`` column) lists scenarios to report even
-    without counted lines; it defaults to those in ``priced_plan``.
+    without counted lines; it defaults to those in ``priced_plan``. ``baseline``
+    (see ``baseline_row``) replaces the payroll when its totals are at hand.
     """
     h = F.col("hires")
     adds = priced_plan.groupBy("scenario_id").agg(
@@ -116,7 +122,7 @@ def project_hires(payroll: DataFrame, priced_plan: DataFrame,
     )
     if scenarios is not None:
         adds = scenarios.select("scenario_id").distinct().join(adds, "scenario_id", "left")
-    out = _with_baseline(adds, baseline_row(payroll))
+    out = _with_baseline(adds, baseline if baseline is not None else baseline_row(payroll))
     projected = {
         c: _b(c) + F.coalesce(F.col(f"_add_{c}"), F.lit(0.0)) for c in RATE_OF
     }

@@ -102,25 +102,28 @@ def hours_by_work_type(timesheets: DataFrame, by: Sequence[str] = ()) -> DataFra
     )
 
 
-def age_histogram(employees: DataFrame, bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
+def age_histogram(employees: DataFrame, bins: int = 10, by: Sequence[str] = (),
+                  weight: str | None = None) -> DataFrame:
     """Ages in up to ``bins`` equal integer-width bins starting at the youngest age.
 
     ``width = ceil((max - min + 1) / bins)``; an age falls in bin
     ``floor((age - min) / width)``. Null ages are ignored; only non-empty bins
-    appear.
+    appear. ``weight`` names a count column when rows are pre-aggregated ages.
     """
-    ages = employees.where(F.col("age").isNotNull()).select(*by, "age")
+    w = F.col(weight) if weight else F.lit(1)
+    ages = employees.where(F.col("age").isNotNull()).select(*by, "age", w.alias("_weight"))
     if by:
         bounds = ages.groupBy(*by).agg(F.min("age").alias("_lo"), F.max("age").alias("_hi"))
         ages = ages.join(bounds, list(by), "inner")
     else:
         bounds = ages.select(F.struct(F.min("age").alias("lo"), F.max("age").alias("hi"))).scalar()
         ages = ages.withColumn("_b", bounds).select(
-            "age", F.col("_b.lo").alias("_lo"), F.col("_b.hi").alias("_hi"))
+            "age", "_weight", F.col("_b.lo").alias("_lo"), F.col("_b.hi").alias("_hi"))
     width = F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(bins)).cast("int")
-    binned = ages.select(*by, "_lo", width.alias("_w"),
+    binned = ages.select(*by, "_lo", "_weight", width.alias("_w"),
                          F.floor((F.col("age") - F.col("_lo")) / width).cast("int").alias("bin"))
-    counts = binned.groupBy(*by, "bin", "_lo", "_w").agg(F.count(F.lit(1)).alias("employees"))
+    counts = binned.groupBy(*by, "bin", "_lo", "_w").agg(
+        F.sum("_weight").cast("bigint").alias("employees"))
     lower = (F.col("_lo") + F.col("bin") * F.col("_w")).cast("int")
     return counts.select(
         *by, "bin", lower.alias("lower"), (lower + F.col("_w") - 1).cast("int").alias("upper"),

@@ -2,9 +2,9 @@
 projection figure for all pay periods, as long rows.
 
 All period figures derive from one aggregation of the payroll per period, and
-the projections from one more over the reference year, so the refresh reads the
-payroll once per aggregate however many figures it shows (identical exchanges
-are reused within the plan).
+the projections from one more over the reference year. The per-period sums are
+written once to the work folder, so the payroll is read once for all period
+figures however each figure prunes its columns.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from laborlens.operators.common import labor_sums
 from laborlens.plans.projections import REFERENCE_PERIOD
 from laborlens.sources.payroll import load_payroll
 from laborlens.sources.tables import read_table
+from laborlens.sources.workspace import materialize
 
 COLUMNS = ["section", "period", "scenario_id", "item", "metric", "value"]
 
@@ -37,7 +38,9 @@ def _long(df: DataFrame, section: str, item: Column | None, metrics: list[str],
 
 def labor_cost_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     payroll = load_payroll(spark, tables_dir)
-    sums = labor_sums(payroll)
+    # One aggregation per period feeds every figure; written once so the payroll
+    # is read once however many figures prune it differently.
+    sums = materialize(labor_sums(payroll), "period_sums")
     totals = cost.totals_from_sums(sums)
     breakdown = cost.cost_breakdown(totals)
     bridge = cost.cost_per_fte_bridge(sums)
@@ -51,7 +54,8 @@ def labor_cost_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     rates = projection.rate_card_from_table(read_table(spark, tables_dir, "hire_rates"))
     plan = projection.price_plan(read_table(spark, tables_dir, "hiring_plans"), rates)
-    projected = projection.project_hires(payroll.where(F.col("period") == REFERENCE_PERIOD), plan)
+    baseline = projection.baseline_from_sums(sums.where(F.col("period") == REFERENCE_PERIOD))
+    projected = projection.project_hires(None, plan, baseline=baseline)
 
     parts = [
         _long(totals, "totals", None, cost.TOTALS_COLUMNS),

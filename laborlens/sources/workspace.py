@@ -22,3 +22,19 @@ def work_root(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), "laborlens", *parts])
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table under the work folder and read it back.
+
+    Used for small intermediates that feed several branches of one report: each
+    branch prunes columns differently, which defeats exchange reuse, so without
+    this the inputs would be scanned once per branch. The written table also cuts
+    the lineage, so a lost executor does not recompute it.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = work_path(spark, "materialized", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
