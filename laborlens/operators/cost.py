@@ -14,13 +14,14 @@ period totals.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.expressions import ratio, to_double
 from laborlens.operators.common import (
+    FTE_EXACT,
     expand_dimensions,
     join_on_keys,
     labor_sums,
@@ -177,28 +178,34 @@ def cost_by_dimension(payroll: DataFrame,
 
 
 def cost_benchmark(payroll: DataFrame, dimensions: dict[str, str] | None = None,
-                   by: Sequence[str] = ("period",), approximate: bool = False) -> DataFrame:
+                   by: Sequence[str] = ("period",), approximate: bool = False,
+                   stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per dimension value: FTE, cost, median record cost and cost per FTE, beside
     the period's overall cost per FTE.
 
     The median is exact by default (a two-pass selection that scales to hot
     groups); ``approximate=True`` gives ``approx_median_record_cost`` from a
-    mergeable sketch instead.
+    mergeable sketch instead. Sums and medians read one narrow table of
+    ``(group keys, fte, cost)`` per record and dimension; ``stage`` (for example
+    ``sources.workspace.materialize``) writes it once so the payroll is read once.
     """
     dimensions = dimensions or {"entity": "entity", "collar": "collar"}
     keys = [*by, "dimension", "value"]
-    records = expand_dimensions(with_record_cost(payroll), dimensions)
-    sums = labor_sums(expand_dimensions(payroll, dimensions), keys)
+    records = expand_dimensions(with_record_cost(payroll), dimensions).select(
+        *keys, F.col("fte").cast(FTE_EXACT).alias("fte"), "cost")
+    if stage is not None:
+        records = stage(records)
+    sums = [F.coalesce(F.sum("fte"), F.lit(0)).alias("fte"), F.sum("cost").alias("cost")]
     if approximate:
         med_col = "approx_median_record_cost"
-        medians = approx_median(records, keys, "cost", med_col)
+        out = approx_median(records, keys, "cost", med_col, extra=sums)
     else:
         med_col = "median_record_cost"
-        medians = exact_median(records, keys, "cost", med_col)
+        out = exact_median(records, keys, "cost", med_col, extra=sums)
     # Groups of a dimension cover every record, so the period totals are the
     # sums over its groups (exact decimals): no extra scan of the payroll.
     period_dim = Window.partitionBy(*by, "dimension")
-    out = join_on_keys(sums, medians, keys, "left").withColumns({
+    out = out.withColumns({
         "_period_cost": F.sum("cost").over(period_dim),
         "_period_fte": F.sum("fte").over(period_dim),
     })

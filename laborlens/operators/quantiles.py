@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.operators.common import join_on_keys
@@ -29,26 +29,37 @@ MARGIN = 5
 
 
 def approx_median(df: DataFrame, keys: Sequence[str], value: str, out: str,
-                  accuracy: int = ACCURACY) -> DataFrame:
-    """A value of each group whose rank is within ``n / accuracy`` of the middle."""
+                  accuracy: int = ACCURACY, extra: Sequence[Column] = ()) -> DataFrame:
+    """A value of each group whose rank is within ``n / accuracy`` of the middle,
+    with ``extra`` aggregates of the same pass."""
     return df.groupBy(*keys).agg(
-        F.percentile_approx(F.col(value).cast("double"), 0.5, accuracy).alias(out)
+        F.percentile_approx(F.col(value).cast("double"), 0.5, accuracy).alias(out), *extra
     )
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str,
-                 accuracy: int = ACCURACY) -> DataFrame:
+                 accuracy: int = ACCURACY, extra: Sequence[Column] = ()) -> DataFrame:
     """Exact median of ``value`` per group: the mean of the two middle values for
-    an even count. Nulls are ignored; a group of nulls only gives null."""
+    an even count. Nulls are ignored.
+
+    ``extra`` aggregate columns are computed in the same pass as the sketch and
+    returned beside the median, for every group of ``df`` (the median is null
+    for a group without values).
+    """
     keys = list(keys)
     v = F.col(value).cast("double")
-    rows = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
+    rows = df.select(*keys, v.alias("_v"), *[c for c in df.columns if c not in keys])
     eps = MARGIN / accuracy
-    bounds = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy)
-        .alias("_b"),
-    ).select(
+    stats = df.select(*keys, v.alias("_v"), *[c for c in df.columns if c not in keys]) \
+        .groupBy(*keys).agg(
+            F.count("_v").alias("_n"),
+            F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy)
+            .alias("_b"),
+            *extra,
+        )
+    extras = [c for c in stats.columns if c not in (*keys, "_n", "_b")]
+    rows = rows.select(*keys, "_v").where(F.col("_v").isNotNull())
+    bounds = stats.where(F.col("_n") > 0).select(
         *keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
         # 1-based ranks of the two middle values
         F.floor((F.col("_n") + 1) / 2).alias("_k1"),
@@ -74,4 +85,5 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str,
         join_on_keys(rows, missed, keys, "left_semi")
         .groupBy(*keys).agg(F.median("_v").alias(out))
     )
-    return found.where(F.col(out).isNotNull()).unionByName(fallback)
+    medians = found.where(F.col(out).isNotNull()).unionByName(fallback)
+    return join_on_keys(stats.select(*keys, *extras), medians, keys, "left")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from laborlens.operators import comparison, cost, hours, reporting
 from laborlens.operators.common import labor_sums
 from laborlens.sources.payroll import load_payroll, read_payroll_records
+from laborlens.sources.workspace import materialize
 
 # Pay periods compared by the year-over-year reports.
 BASE_PERIOD = 2023
@@ -596,11 +597,16 @@ def cost_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cost_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cost.cost_benchmark(load_payroll(spark, tables_dir))
+    return cost.cost_benchmark(load_payroll(spark, tables_dir), stage=_stage_records)
 
 
 def cost_benchmark_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cost.cost_benchmark(load_payroll(spark, tables_dir), approximate=True)
+    return cost.cost_benchmark(load_payroll(spark, tables_dir), approximate=True,
+                               stage=_stage_records)
+
+
+def _stage_records(records: DataFrame) -> DataFrame:
+    return materialize(records, "benchmark_records")
 
 
 def location_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:

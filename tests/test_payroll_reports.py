@@ -67,3 +67,27 @@ def test_entity_band_matrix_round_trips_to_pairs(spark, folder):
         "period", "band", F.coalesce("entity", F.lit("null")).alias("entity"), "cost_per_fte")
     assert back.count() == pairs.count()
     assert back.exceptAll(pairs).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_median_is_a_record_cost_near_the_middle(spark, folder):
+    import os
+    from pyspark.sql import functions as F
+    from laborlens.operators.common import expand_dimensions
+    from laborlens.sources.payroll import load_payroll, with_record_cost
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    approx = {(r["period"], r["dimension"], r["value"]): r["approx_median_record_cost"]
+              for r in pr.cost_benchmark_approx(spark, tables).collect()}
+    recs = expand_dimensions(with_record_cost(load_payroll(spark, tables)),
+                             {"entity": "entity", "collar": "collar"})
+    groups = {}
+    for r in recs.select("period", "dimension", "value", F.col("cost").cast("double")).collect():
+        groups.setdefault((r[0], r[1], r[2]), []).append(r[3])
+    assert approx.keys() == groups.keys()
+    for k, costs in groups.items():
+        costs.sort()
+        n = len(costs)
+        v = approx[k]
+        assert v in costs
+        ranks = [i + 1 for i, c in enumerate(costs) if c == v]
+        assert any(abs(rk - n / 2) <= 0.01 * n + 1 for rk in ranks)
