@@ -56,7 +56,9 @@ def rewrite_history(previous: DataFrame, snapshot: DataFrame, as_of: date,
     merged = parts[0].transform(lambda d: h.align(d, cols, types))
     for p in parts[1:]:
         merged = merged.unionByName(h.align(p, cols, types))
-    return merged.dropDuplicates()
+    # One shuffle by key serves the exact-repeat removal here and the per-key
+    # retention window after it.
+    return merged.repartition(F.col(f"`{layout.key}`")).dropDuplicates()
 
 
 def apply_rewrite(spark: SparkSession, snapshot: DataFrame, store_path: str, as_of: date,
