@@ -67,11 +67,13 @@ def _numbered(names: list[str], pattern: re.Pattern) -> list[tuple[int, str]]:
     return sorted(out)
 
 
-def _stage(spark: SparkSession, fs: FileSystemAt, df: DataFrame) -> tuple[str, bool]:
-    """Write ``df`` to a new staging folder; return it and whether it holds rows."""
+def _stage(spark: SparkSession, fs: FileSystemAt, df: DataFrame,
+           check_rows: bool = True) -> tuple[str, bool]:
+    """Write ``df`` to a new staging folder; return it and whether it holds rows
+    (read back from the written files, so the frame is computed only once)."""
     name = f"{STAGING}/{uuid.uuid4().hex}"
     df.write.parquet(f"{fs.root}/{name}")
-    has_rows = not spark.read.parquet(f"{fs.root}/{name}").isEmpty()
+    has_rows = not check_rows or not spark.read.parquet(f"{fs.root}/{name}").isEmpty()
     return name, has_rows
 
 
@@ -101,7 +103,7 @@ class VersionedStore:
         """Write ``df`` as the next version; readers switch to it atomically."""
         versions = self.versions()
         n = versions[-1][0] + 1 if versions else 1
-        staged, _ = _stage(self.spark, self.fs, df)
+        staged, _ = _stage(self.spark, self.fs, df, check_rows=False)
         self.fs.rename(staged, f"version={n:06d}")
         return n
 

@@ -112,10 +112,12 @@ def load_payroll(spark: SparkSession, tables_dir: str,
 def write_payroll(payroll: DataFrame, path: str) -> None:
     """Write a clean payroll table partitioned by period, replacing what is there.
 
-    Partitioning by period lets period filters prune whole directories.
+    Partitioning by period lets period filters prune whole directories. The rows
+    are not repartitioned by period first: with a handful of periods that would
+    send each period to a single task. Each task writes its share of every
+    period instead (Spark sorts a task's rows by the partition column).
     """
-    (payroll.repartition("period")
-     .write.mode("overwrite").partitionBy("period").parquet(path))
+    payroll.write.mode("overwrite").partitionBy("period").parquet(path)
 
 
 def read_clean_payroll(spark: SparkSession, path: str) -> DataFrame:

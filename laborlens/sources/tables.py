@@ -52,6 +52,25 @@ def read_snapshot(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     ])
 
 
+def read_csv_upload(spark: SparkSession, path: str, schema: T.StructType | None = None
+                    ) -> DataFrame:
+    """Read an uploaded CSV with a header row.
+
+    With a declared ``schema`` nothing is inferred (the production path); without
+    one, column types are inferred from the data, which reads it twice.
+    """
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
+def ingest_csv(spark: SparkSession, path: str, target: str,
+               schema: T.StructType | None = None) -> DataFrame:
+    """Load a CSV upload into a Parquet table at ``target`` (replacing it)."""
+    read_csv_upload(spark, path, schema).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Stored row count of each loaded table, repeated rows included.
 
