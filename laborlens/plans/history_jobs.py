@@ -233,3 +233,77 @@ HISTORY_CHANGES_SQL = "SELECT * FROM (\n" + _pair_changes(
 ) + "\nUNION ALL\n" + _pair_changes(
     "roster_2025_02_14", "roster_2025_03_31", "2025-03-31", sorted(set(_JAN) | set(_MAR)), _JAN, _MAR
 ) + "\n) WHERE Note <> ''\n"
+
+
+_ALL = sorted(set(_JAN) | set(_MAR))
+_ADDED_IN_MARCH = "Original/2 - Added columns: Grade, Remote_Eligible"
+
+
+_SQL_TYPES = {"Grade": "INTEGER", "Remote_Eligible": "BOOLEAN", "Salary": "BIGINT",
+              "Weekly_Hours": "DOUBLE"}
+
+
+def _select_all(alias: str, have: list[str]) -> str:
+    return ", ".join(f"{alias}.{c}" if c in have
+                     else f"CAST(NULL AS {_SQL_TYPES.get(c, 'VARCHAR')}) AS {c}" for c in _ALL)
+
+
+def _changed_note(new: str, old: str, new_cols: list[str], old_cols: list[str]) -> str:
+    def side(alias: str, have: list[str], c: str) -> str:
+        return f"{alias}.{c}" if c in have else "NULL"
+    parts = " || ".join(
+        f"CASE WHEN {side(old, old_cols, c)} IS DISTINCT FROM {side(new, new_cols, c)}"
+        f" THEN ', Changed {c}' ELSE '' END" for c in _ALL)
+    return f"substr({parts}, 3)"
+
+
+_HISTORY_COLUMNS = "Employee_ID, " + ", ".join(_ALL) + ", Effective_Date, Note"
+
+_RUNS_1_2 = (
+    "WITH jan AS " + _prepared("roster_2025_01_31", ["Employee_ID", *_JAN]) + ",\n"
+    "feb AS " + _prepared("roster_2025_02_14", ["Employee_ID", *_JAN]) + ",\n"
+    "mar AS " + _prepared("roster_2025_03_31", ["Employee_ID", *_MAR]) + ",\n"
+    "run1 AS (SELECT j.Employee_ID, " + _select_all("j", _JAN)
+    + ", DATE '2025-01-31' AS Effective_Date, 'Original/1' AS Note FROM jan j),\n"
+    "run2 AS (SELECT f.Employee_ID, " + _select_all("f", _JAN)
+    + ", DATE '2025-02-14' AS Effective_Date,\n"
+    "  CASE WHEN o.Employee_ID IS NULL THEN 'New Employee' ELSE "
+    + _changed_note("f", "o", _JAN, _ALL) + " END AS Note\n"
+    "  FROM feb f LEFT JOIN run1 o USING (Employee_ID)),\n"
+    "h2 AS (SELECT * FROM run1 UNION ALL SELECT * FROM run2 WHERE Note <> '')\n"
+)
+
+# Reference SQL (DuckDB dialect) for the two jobs over the three roster snapshots.
+HISTORY_APPEND_JOB_SQL = _RUNS_1_2 + """
+SELECT DISTINCT """ + _HISTORY_COLUMNS + """ FROM (
+  SELECT * FROM h2
+  UNION ALL
+  SELECT m.Employee_ID, """ + _select_all("m", _MAR) + """, DATE '2025-03-31',
+    '""" + _ADDED_IN_MARCH + """' FROM mar m
+)
+"""
+
+HISTORY_REWRITE_JOB_SQL = _RUNS_1_2 + """, latest AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY Employee_ID ORDER BY Effective_Date DESC,
+      CASE WHEN Note LIKE 'Original/2 - Added columns: %' THEN 1
+           WHEN Note = 'Original/1' THEN 2 ELSE 0 END) AS rn
+    FROM h2) WHERE rn = 1
+), run3 AS (
+  SELECT l.Employee_ID, """ + ", ".join(
+    f"CAST(NULL AS {t}) AS {c}" if c in ("Grade", "Remote_Eligible") else f"l.{c}"
+    for c, t in [(c, "INTEGER" if c == "Grade" else "BOOLEAN") for c in _ALL]
+) + """, DATE '2025-03-31' AS Effective_Date, '""" + _ADDED_IN_MARCH + """' AS Note
+  FROM latest l
+  UNION ALL
+  SELECT m.Employee_ID, """ + _select_all("m", _MAR) + """, DATE '2025-03-31',
+    CASE WHEN o.Employee_ID IS NULL THEN 'New Employee' ELSE """ + _changed_note(
+    "m", "o", _MAR, _ALL) + """ END
+  FROM mar m LEFT JOIN latest o USING (Employee_ID)
+), h3 AS (
+  SELECT DISTINCT * FROM (SELECT * FROM h2 UNION ALL SELECT * FROM run3 WHERE Note <> '')
+)
+SELECT """ + _HISTORY_COLUMNS + """ FROM (
+  SELECT *, MAX(Effective_Date) OVER (PARTITION BY Employee_ID) AS key_latest FROM h3)
+WHERE Effective_Date = last_day(Effective_Date) OR Effective_Date = key_latest
+"""

@@ -157,3 +157,16 @@ def test_rerun_of_last_snapshot_adds_nothing(spark, folder, store):
     assert hj.read_appended_history(spark, store).count() == before_a
     hj.apply_rewrite(spark, snap, store + "_rw", snapshot_date(last))
     assert VersionedStore(spark, store + "_rw").read().count() == before_r
+
+
+JOB_SQL = [
+    (hj.history_append_job, hj.HISTORY_APPEND_JOB_SQL),
+    (hj.history_rewrite_job, hj.HISTORY_REWRITE_JOB_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", JOB_SQL, ids=["append", "rewrite"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_jobs_match_reference_sql(spark, query, sql, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_matches(query(spark, tables), duckdb_connection(tables), sql)
