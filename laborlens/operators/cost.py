@@ -23,7 +23,6 @@ from laborlens.functions.expressions import ratio, to_double
 from laborlens.operators.common import (
     FTE_EXACT,
     expand_dimensions,
-    join_on_keys,
     labor_sums,
     rank_within,
 )
