@@ -180,6 +180,24 @@ def classify_against(snapshot: DataFrame, latest: DataFrame, as_of: date,
     return out.where(F.col(layout.note) != "")
 
 
+def history_new_keys(snapshot: DataFrame, history: DataFrame, as_of: date,
+                     layout: Layout = DEFAULT) -> DataFrame:
+    """Snapshot rows whose key appears nowhere in the history (``New Employee``)."""
+    known = history.select(_q(layout.key)).distinct()
+    data = data_columns(snapshot, layout)
+    return snapshot.join(known, layout.key, "left_anti").select(
+        _q(layout.key), *[_q(c) for c in data],
+        F.lit(as_of).alias(layout.date), F.lit(NEW_KEY).alias(layout.note))
+
+
+def history_changed_rows(snapshot: DataFrame, history: DataFrame, as_of: date,
+                         layout: Layout = DEFAULT) -> DataFrame:
+    """Snapshot rows that differ from their key's latest history row, with the
+    ``Changed ...`` note; empty when there are no data columns."""
+    rows = classify_against(snapshot, latest_rows(history, layout), as_of, layout)
+    return rows.where(_q(layout.note) != NEW_KEY)
+
+
 def added_columns(snapshot: DataFrame, history: DataFrame, layout: Layout = DEFAULT,
                   extra_tracking: Sequence[str] = ()) -> list[str]:
     """Data columns of the snapshot that the history has never had, sorted."""

@@ -23,6 +23,23 @@ def _as_of(as_of: date | str) -> Column:
     return F.lit(as_of if isinstance(as_of, date) else date.fromisoformat(as_of))
 
 
+def filter_employees(employees: DataFrame, filters: dict[str, str]) -> DataFrame:
+    """Employees whose columns equal every filter value (compared as exact text).
+
+    Filters naming a column the table lacks are ignored.
+    """
+    cond = F.lit(True)
+    for column, value in filters.items():
+        if column in employees.columns:
+            cond = cond & (F.col(column).cast("string") == F.lit(value))
+    return employees.where(F.coalesce(cond, F.lit(False)))
+
+
+def scope_timesheets(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
+    """Timesheet entries of the given employees (a semi join; keys never collected)."""
+    return timesheets.join(employees.select("employee_id"), "employee_id", "left_semi")
+
+
 def employee_tenure(employees: DataFrame, as_of: date | str) -> DataFrame:
     """Whole days from hire date to ``as_of``, in years of 365.25 days."""
     return employees.select(

@@ -95,6 +95,24 @@ def read_payroll_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "payroll_records")
 
 
+def read_periods(spark: SparkSession, sources: dict[int, str]) -> DataFrame:
+    """One raw payroll frame from per-period exports (``{period: parquet path}``).
+
+    Each export gets its period as a column; columns an export lacks read null,
+    so normalization can still zero-fill missing measures.
+    """
+    frames = [
+        spark.read.parquet(path).withColumn("period", F.lit(int(period)))
+        for period, path in sorted(sources.items())
+    ]
+    if not frames:
+        raise ValueError("no payroll exports given")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def load_payroll(spark: SparkSession, tables_dir: str,
                  periods: list[int] | None = None) -> DataFrame:
     """Distinct, cleaned payroll records of a tables folder.

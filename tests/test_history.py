@@ -170,3 +170,15 @@ JOB_SQL = [
 def test_jobs_match_reference_sql(spark, query, sql, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches(query(spark, tables), duckdb_connection(tables), sql)
+
+
+def test_new_keys_and_changed_rows_separately(spark):
+    first = _snap(spark, [("1", "A", 10), ("2", "B", 20), ("4", "C", 40)])
+    hist = h.history_init(first, JAN)
+    second = _snap(spark, [("1", "A", 10), ("2", "X", 20), ("5", "E", 50)])
+    new = h.history_new_keys(second, hist, FEB)
+    assert [(r["Employee_ID"], r["Note"]) for r in new.collect()] == [("5", "New Employee")]
+    changed = h.history_changed_rows(second, hist, FEB)
+    assert [(r["Employee_ID"], r["Note"]) for r in changed.collect()] == [("2", "Changed dept")]
+    key_only = spark.createDataFrame([("1",), ("9",)], "Employee_ID string")
+    assert h.history_changed_rows(key_only, h.history_init(key_only, JAN), FEB).count() == 0

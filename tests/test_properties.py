@@ -77,3 +77,27 @@ def test_age_bins_cover_every_age(spark, tables):
     bins = workforce.age_histogram(staff)
     assert bins.agg(F.sum("employees")).first()[0] == staff.where(F.col("age").isNotNull()).count()
     assert bins.count() <= 10
+
+
+def test_per_period_exports_read_as_one_payroll(spark, tables):
+    raw = read_table(spark, tables, "payroll_records")
+    root = work_path(spark, "periods", uuid.uuid4().hex)
+    sources = {}
+    for period in (2023, 2024):
+        path = f"{root}/{period}"
+        raw.where(F.col("period") == period).drop("period").write.parquet(path)
+        sources[period] = path
+    from laborlens.sources.payroll import read_periods
+    back = read_periods(spark, sources).select(*raw.columns)
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_filter_and_scope_operators(spark, tables):
+    staff = load_staff(spark, tables)
+    office = staff.where(F.col("office").isNotNull()).first()["office"]
+    picked = workforce.filter_employees(staff, {"office": office, "no_such_column": "x"})
+    assert picked.count() == staff.where(F.col("office") == office).count()
+    from laborlens.sources.staff import load_timesheets
+    ts = load_timesheets(spark, tables)
+    scoped = workforce.scope_timesheets(ts, picked)
+    assert scoped.join(picked, "employee_id", "left_anti").count() == 0
