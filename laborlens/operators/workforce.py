@@ -163,13 +163,25 @@ def workday_grid(employees: DataFrame, timesheets: DataFrame, start: date | str,
     """Every employee's Monday-to-Friday dates in ``[start, end]`` with the hours
     logged on each (0 when nothing is logged).
 
-    The calendar is a constant-folded array exploded per employee; logged hours
-    are aggregated per employee and day before the join, so a busy shared account
-    adds one row per day, not its entries.
+    Logged hours are filtered to the calendar at the scan, summed per employee
+    and day, and gathered per employee into a date-to-hours map, whose size is
+    bounded by the calendar (a busy shared account included). That map joins
+    the employees on their id, and the calendar is exploded after the join, so
+    the employee-by-day grid is never shuffled.
     """
-    days = F.filter(F.sequence(_as_of(start), _as_of(end)), lambda d: F.weekday(d) < 5)
-    grid = employees.select("employee_id", F.explode(days).alias("work_date"))
-    logged = timesheets.groupBy("employee_id", "work_date").agg(
-        F.sum(F.coalesce(F.col("hours"), F.lit(0.0))).alias("_h"))
-    return grid.join(logged, ["employee_id", "work_date"], "left").select(
-        "employee_id", "work_date", F.coalesce(F.col("_h"), F.lit(0.0)).alias("logged_hours"))
+    lo, hi = _as_of(start), _as_of(end)
+    days = F.filter(F.sequence(lo, hi), lambda d: F.weekday(d) < 5)
+    logged = (
+        timesheets.where(F.col("work_date").between(lo, hi) & (F.weekday("work_date") < 5))
+        .groupBy("employee_id", "work_date")
+        .agg(F.sum(F.coalesce(F.col("hours"), F.lit(0.0))).alias("_h"))
+        .groupBy("employee_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("work_date", "_h"))).alias("_logged"))
+    )
+    per_employee = employees.select("employee_id").join(logged, "employee_id", "left")
+    grid = per_employee.select("employee_id", "_logged", F.explode(days).alias("work_date"))
+    return grid.select(
+        "employee_id", "work_date",
+        F.coalesce(F.element_at(F.col("_logged"), F.col("work_date")), F.lit(0.0))
+        .alias("logged_hours"),
+    )
