@@ -55,7 +55,8 @@ def workforce_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def workday_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wf.workday_grid(load_staff(spark, tables_dir), load_timesheets(spark, tables_dir),
+    return wf.workday_grid(load_staff(spark, tables_dir),
+                           load_timesheets(spark, tables_dir, (GRID_START, GRID_END)),
                            GRID_START, GRID_END)
 
 

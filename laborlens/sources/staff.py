@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,11 +46,18 @@ def write_employees(employees: DataFrame, path: str) -> None:
     employees.write.mode("overwrite").parquet(path)
 
 
-def load_timesheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_timesheets(spark: SparkSession, tables_dir: str,
+                    work_dates: tuple[date, date] | None = None) -> DataFrame:
     """Timesheet entries, each delivered entry once.
 
     Repeated deliveries are exact copies sharing ``entry_id``; deduplicating on the
     id shuffles on one evenly spread key, unlike ``employee_id`` where a shared
-    account holds a large share of rows.
+    account holds a large share of rows. ``work_dates`` (inclusive) restricts the
+    entries before deduplication (copies share their work date), so the range
+    reaches the Parquet scan.
     """
-    return read_table(spark, tables_dir, "timesheets").dropDuplicates(["entry_id"])
+    entries = read_table(spark, tables_dir, "timesheets")
+    if work_dates is not None:
+        entries = entries.where(F.col("work_date").between(F.lit(work_dates[0]),
+                                                           F.lit(work_dates[1])))
+    return entries.dropDuplicates(["entry_id"])
