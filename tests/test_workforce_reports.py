@@ -38,3 +38,16 @@ def test_request_rejects(spark, folder):
     assert_matches(got, duckdb_connection(tables), wr.REQUEST_REJECTS_SQL)
     answered = wr.workforce_report(spark, tables).select("request_id").distinct()
     assert answered.join(got, "request_id").count() == 0
+
+
+def test_loads_replace_on_rerun_and_partition_by_period(spark, sf001):
+    import uuid
+    from laborlens.sources.workspace import work_path
+    root = work_path(spark, "loads", uuid.uuid4().hex)
+    first = loads.payroll_load(spark, sf001, f"{root}/payroll").count()
+    assert loads.payroll_load(spark, sf001, f"{root}/payroll").count() == first
+    import os
+    parts = sorted(p for p in os.listdir(f"{root}/payroll") if p.startswith("period="))
+    assert parts == ["period=2023", "period=2024"]
+    staff = loads.staff_ingest(spark, sf001, f"{root}/staff").count()
+    assert loads.staff_ingest(spark, sf001, f"{root}/staff").count() == staff
