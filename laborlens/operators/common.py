@@ -22,14 +22,17 @@ HOURS_PER_DAY = 8
 OVERTIME_MULTIPLIER = 1.5
 
 
-def expand_dimensions(df: DataFrame, dimensions: dict[str, str]) -> DataFrame:
+def expand_dimensions(df: DataFrame, dimensions: dict[str, str | Column]) -> DataFrame:
     """One row per input row and dimension, with ``dimension`` and ``value`` columns.
 
-    This is the ``Expand`` that grouping sets compile to: every dimension is
-    aggregated in one scan, and partial aggregation still runs before the shuffle.
+    A dimension is a column name or an expression. This is the ``Expand`` that
+    grouping sets compile to: every dimension is aggregated in one scan, and
+    partial aggregation still runs before the shuffle.
     """
     pairs = F.array(*[
-        F.struct(F.lit(name).alias("dimension"), F.col(column).cast("string").alias("value"))
+        F.struct(F.lit(name).alias("dimension"),
+                 (F.col(column) if isinstance(column, str) else column)
+                 .cast("string").alias("value"))
         for name, column in dimensions.items()
     ])
     return df.select("*", F.inline(pairs))

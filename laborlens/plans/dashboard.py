@@ -1,10 +1,12 @@
 """One refresh of the labor-cost dashboard: every cost, hours, premium and
-projection figure for all pay periods, as long rows.
+projection figure for all pay periods, as long rows
+``(section, period, scenario_id, item, metric, value)``.
 
-All period figures derive from one aggregation of the payroll per period, and
-the projections from one more over the reference year. The per-period sums are
-written once to the work folder, so the payroll is read once for all period
-figures however each figure prunes its columns.
+The payroll is aggregated once, in one ``Expand``: per period for the whole
+payroll and per entity, collar, location, band and pay month. That small result
+is written once to the work folder, and every figure (totals, breakdowns,
+bridges, hours metrics, overtime, premiums, year-over-year growth and verdicts,
+dimension tables, monthly cost and the hiring projections) derives from it.
 """
 
 from __future__ import annotations
@@ -12,14 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laborlens.functions.expressions import ratio, to_double
 from laborlens.operators import comparison, cost, hours, projection
-from laborlens.operators.common import labor_sums
+from laborlens.operators.common import expand_dimensions, labor_sums, rank_within, share_within
+from laborlens.plans.payroll_reports import BASE_PERIOD, CURRENT_PERIOD
 from laborlens.plans.projections import REFERENCE_PERIOD
 from laborlens.sources.payroll import load_payroll
 from laborlens.sources.tables import read_table
 from laborlens.sources.workspace import materialize
 
 COLUMNS = ["section", "period", "scenario_id", "item", "metric", "value"]
+DIMENSIONS = ["entity", "collar", "location", "band"]
 
 
 def _long(df: DataFrame, section: str, item: Column | None, metrics: list[str],
@@ -36,46 +41,118 @@ def _long(df: DataFrame, section: str, item: Column | None, metrics: list[str],
     )
 
 
+def dashboard_sums(payroll: DataFrame) -> DataFrame:
+    """Exact sums per period and ``(dimension, value)``: ``all`` (the whole
+    period), entity, collar, location, band, and ``month`` (pay month of records
+    dated in their own period's year; other records have a null month)."""
+    in_year = F.col("pay_date").isNotNull() & (F.year("pay_date") == F.col("period"))
+    dims: dict[str, str | Column] = {"all": F.lit(None).cast("string")}
+    dims.update({d: d for d in DIMENSIONS})
+    dims["month"] = F.when(in_year, F.month("pay_date"))
+    return labor_sums(expand_dimensions(payroll, dims), ["period", "dimension", "value"])
+
+
 def labor_cost_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    payroll = load_payroll(spark, tables_dir)
-    # One aggregation per period feeds every figure; written once so the payroll
-    # is read once however many figures prune it differently.
-    sums = materialize(labor_sums(payroll), "period_sums")
+    sums_all = materialize(dashboard_sums(load_payroll(spark, tables_dir)), "dashboard_sums")
+    sums = sums_all.where(F.col("dimension") == "all").drop("dimension", "value")
+    dims = sums_all.where(F.col("dimension").isin(DIMENSIONS))
+
     totals = cost.totals_from_sums(sums)
-    breakdown = cost.cost_breakdown(totals)
-    bridge = cost.cost_per_fte_bridge(sums)
-    productivity = hours.hours_productivity(sums)
-    attendance = hours.attendance_bridge(sums)
-    utilization = hours.utilization_bridge(sums)
-    absence = hours.absence_cost(sums)
-    overtime = hours.overtime_cost_estimate(sums)
-    derived = hours.derived_overtime(sums)
     premiums = comparison.premium_metrics(sums)
-
-    rates = projection.rate_card_from_table(read_table(spark, tables_dir, "hire_rates"))
-    plan = projection.price_plan(read_table(spark, tables_dir, "hiring_plans"), rates)
-    baseline = projection.baseline_from_sums(sums.where(F.col("period") == REFERENCE_PERIOD))
-    projected = projection.project_hires(None, plan, baseline=baseline)
-
     parts = [
         _long(totals, "totals", None, cost.TOTALS_COLUMNS),
-        _long(breakdown, "cost_breakdown", F.col("component"), ["amount", "pct", "rank"]),
-        _long(bridge, "cost_per_fte_bridge", F.col("label"), ["step", "value", "running"]),
-        _long(productivity, "hours", F.concat_ws(":", "mode", "metric"), ["value"]),
-        _long(attendance, "attendance_bridge", F.concat_ws(":", "mode", "label"),
+        _long(cost.cost_breakdown(totals), "cost_breakdown", F.col("component"),
+              ["amount", "pct", "rank"]),
+        _long(cost.cost_per_fte_bridge(sums), "cost_per_fte_bridge", F.col("label"),
+              ["step", "value", "running"]),
+        _long(hours.hours_productivity(sums), "hours", F.concat_ws(":", "mode", "metric"),
+              ["value"]),
+        _long(hours.attendance_bridge(sums), "attendance_bridge",
+              F.concat_ws(":", "mode", "label"), ["step", "delta", "running"]),
+        _long(hours.utilization_bridge(sums), "utilization_bridge", F.col("label"),
               ["step", "delta", "running"]),
-        _long(utilization, "utilization_bridge", F.col("label"), ["step", "delta", "running"]),
-        _long(absence, "absence", None, ["absence_cost", "absence_hours", "pct_of_base"]),
-        _long(overtime, "overtime_estimate", None,
+        _long(hours.absence_cost(sums), "absence", None,
+              ["absence_cost", "absence_hours", "pct_of_base"]),
+        _long(hours.absence_composition(sums), "absence_composition", F.col("kind"),
+              ["hours", "share"]),
+        _long(hours.overtime_cost_estimate(sums), "overtime_estimate", None,
               ["overtime_hours", "estimated_cost", "cost_per_hour"]),
-        _long(derived, "derived_overtime", None,
+        _long(hours.derived_overtime(sums), "derived_overtime", None,
               ["derived_overtime_hours", "recorded_overtime_hours"]),
         _long(premiums, "premiums", None,
               ["premiums", "premium_share_pct", "cost_per_overtime_hour"]),
-        _long(projected, "projection", None,
-              ["hires", "unpriced_hires", "fte", "cost", "cost_per_fte", "hiring_costs"],
-              period=F.lit(REFERENCE_PERIOD), scenario=F.col("scenario_id")),
+        _long(comparison.premium_composition(sums), "premium_composition", F.col("kind"),
+              ["amount", "share"]),
     ]
+
+    # Year over year, reported on the current period.
+    current = F.lit(CURRENT_PERIOD)
+    parts += [
+        _long(comparison.cost_growth(sums, BASE_PERIOD, CURRENT_PERIOD), "cost_growth",
+              F.col("component"), ["base_amount", "current_amount", "growth_pct"],
+              period=current),
+        _long(comparison.kpi_verdicts(comparison.hours_growth(sums, CURRENT_PERIOD, BASE_PERIOD))
+              .withColumn("good", F.when(F.col("verdict") == "good", 1.0)
+                          .when(F.col("verdict") == "bad", -1.0).otherwise(0.0)),
+              "hours_growth", F.concat_ws(":", "mode", "metric"),
+              ["main_value", "compare_value", "change", "pct_change", "good"], period=current),
+        _long(comparison.premium_deltas(premiums, BASE_PERIOD, CURRENT_PERIOD), "premium_deltas",
+              F.col("metric"), ["base_value", "current_value", "delta"], period=current),
+    ]
+
+    # Dimension tables from the same aggregation.
+    by_dim = dims.select(
+        "period", "dimension", "value", to_double("fte").alias("fte"),
+        to_double("cost").alias("cost"), ratio("cost", "fte").alias("cost_per_fte"),
+        (to_double("base_salary") / F.col("records")).alias("avg_base_salary"),
+        (to_double("cost") / F.col("records")).alias("avg_record_cost"),
+        to_double("overtime_hours").alias("overtime_hours"),
+        to_double("overtime_estimate").alias("estimated_overtime_cost"),
+        F.col("records").cast("double").alias("records"),
+    ).withColumn("cost_per_fte_rank", rank_within(
+        ["period", "dimension"], F.desc("cost_per_fte"), F.asc_nulls_last("value")))
+    parts.append(_long(by_dim, "by_dimension", F.concat_ws(":", "dimension", "value"),
+                       ["fte", "cost", "cost_per_fte", "avg_base_salary", "avg_record_cost",
+                        "overtime_hours", "estimated_overtime_cost", "records",
+                        "cost_per_fte_rank"]))
+    collar_ot = by_dim.where(F.col("dimension") == "collar").withColumn(
+        "share", share_within("overtime_hours", ["period"]))
+    parts.append(_long(collar_ot, "overtime_by_collar", F.col("value"),
+                       ["overtime_hours", "share"]))
+    top_ot = (by_dim.where((F.col("dimension") == "entity") & (F.col("overtime_hours") > 0))
+              .withColumn("rank", rank_within(["period"], F.desc("overtime_hours"),
+                                              F.asc_nulls_last("value")))
+              .where(F.col("rank") <= 10))
+    parts.append(_long(top_ot, "top_overtime_entities", F.col("value"),
+                       ["rank", "overtime_hours"]))
+
+    # Monthly cost: twelve months per period, 0 when no record is dated there.
+    periods = sums.select("period")
+    spine = periods.select("period", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    dated = sums_all.where((F.col("dimension") == "month") & F.col("value").isNotNull()).select(
+        "period", F.col("value").cast("int").alias("month"), to_double("cost").alias("_c"))
+    monthly = spine.join(dated, ["period", "month"], "left").select(
+        "period", "month", F.coalesce("_c", F.lit(0.0)).alias("cost"))
+    parts.append(_long(monthly, "monthly_cost", F.col("month"), ["cost"]))
+
+    # Hiring projections on the reference period.
+    rates = projection.rate_card_from_table(read_table(spark, tables_dir, "hire_rates"))
+    plan = projection.price_plan(read_table(spark, tables_dir, "hiring_plans"), rates)
+    baseline = projection.baseline_from_sums(sums.where(F.col("period") == REFERENCE_PERIOD))
+    projected = projection.project_hires(None, plan, baseline=baseline)
+    reference = F.lit(REFERENCE_PERIOD)
+    parts.append(_long(projected, "projection", None,
+                       ["hires", "unpriced_hires", "fte", "cost", "cost_per_fte", "hiring_costs"],
+                       period=reference, scenario=F.col("scenario_id")))
+    phased = projection.monthly_projection(
+        monthly.where(F.col("period") == REFERENCE_PERIOD), plan)
+    parts.append(_long(phased, "monthly_projection", F.col("month"),
+                       ["actual_cost", "added_cost", "projected_cost"],
+                       period=reference, scenario=F.col("scenario_id")))
+    parts.append(_long(projection.hiring_cost_summary(plan), "hiring_cost", None,
+                       ["priced_hires", "hiring_costs", "cost_per_hire"],
+                       period=reference, scenario=F.col("scenario_id")))
+
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

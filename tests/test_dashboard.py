@@ -30,3 +30,31 @@ def test_dashboard_sections_match_reports(spark, folder):
     sections = {r["section"] for r in dash.select("section").distinct().collect()}
     assert {"cost_breakdown", "hours", "premiums", "attendance_bridge"} <= sections
     dash.unpersist()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dashboard_dimension_and_month_sections_match_reports(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    dash = dashboard.labor_cost_dashboard(spark, tables).cache()
+
+    monthly = payroll_reports.monthly_cost(spark, tables)
+    got = dash.where(F.col("section") == "monthly_cost").select(
+        "period", F.col("item").cast("int").alias("month"), F.col("value").alias("cost"))
+    assert got.count() == monthly.count() and got.exceptAll(monthly).count() == 0
+
+    dims = payroll_reports.cost_by_dimension(spark, tables)
+    got = {(r["period"], r["item"]): r["value"] for r in dash.where(
+        (F.col("section") == "by_dimension") & (F.col("metric") == "cost_per_fte")).collect()}
+    for r in dims.collect():
+        assert got[(r["period"], f"{r['dimension']}:{r['value']}" if r["value"] is not None
+                    else r["dimension"])] == pytest.approx(r["cost_per_fte"])
+
+    growth = {r["component"]: r["growth_pct"] for r in payroll_reports.cost_growth(spark, tables).collect()}
+    got = {r["item"]: r["value"] for r in dash.where(
+        (F.col("section") == "cost_growth") & (F.col("metric") == "growth_pct")).collect()}
+    assert got == growth
+
+    top = payroll_reports.top_overtime_entities(spark, tables)
+    got = dash.where((F.col("section") == "top_overtime_entities") & (F.col("metric") == "rank"))
+    assert got.count() == top.count()
+    dash.unpersist()
