@@ -53,7 +53,10 @@ def dashboard_sums(payroll: DataFrame) -> DataFrame:
 
 
 def labor_cost_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sums_all = materialize(dashboard_sums(load_payroll(spark, tables_dir)), "dashboard_sums")
+    # The sums have one row per period and dimension value; read as a single
+    # partition, every window and regrouping over them needs no shuffle.
+    sums_all = materialize(dashboard_sums(load_payroll(spark, tables_dir)),
+                           "dashboard_sums").coalesce(1)
     sums = sums_all.where(F.col("dimension") == "all").drop("dimension", "value")
     dims = sums_all.where(F.col("dimension").isin(DIMENSIONS))
 
