@@ -229,20 +229,28 @@ def history_schema_rebase(snapshot: DataFrame, added: Sequence[str], as_of: date
                            F.lit(added_note(added)).alias(layout.note))
 
 
-def history_retain(history: DataFrame, per_key: bool = False, layout: Layout = DEFAULT) -> DataFrame:
+def history_retain(history: DataFrame, per_key: bool = False, layout: Layout = DEFAULT,
+                   keep_month_end: bool = True, keep_latest: bool = True) -> DataFrame:
     """Rows dated at a month end, or at the latest date; exact repeats once.
 
     The latest date is the whole table's (a scalar subquery) or, with
     ``per_key=True``, each key's own (a window on the key), so an unchanged
-    key's only row is never dropped.
+    key's only row is never dropped. Either rule can be switched off; with both
+    off the history is returned as it is.
     """
+    if not keep_month_end and not keep_latest:
+        return history
     d = _q(layout.date)
     if per_key:
         latest = F.max(d).over(Window.partitionBy(_q(layout.key)))
     else:
         latest = history.select(F.max(d)).scalar()
-    kept = history.withColumn("_latest", latest).where(
-        (F.last_day(d) == d) | (d == F.col("_latest"))).drop("_latest")
+    rule = F.lit(False)
+    if keep_month_end:
+        rule = rule | (F.last_day(d) == d)
+    if keep_latest:
+        rule = rule | (d == F.col("_latest"))
+    kept = history.withColumn("_latest", latest).where(rule).drop("_latest")
     return kept.dropDuplicates()
 
 

@@ -182,3 +182,13 @@ def test_new_keys_and_changed_rows_separately(spark):
     assert [(r["Employee_ID"], r["Note"]) for r in changed.collect()] == [("2", "Changed dept")]
     key_only = spark.createDataFrame([("1",), ("9",)], "Employee_ID string")
     assert h.history_changed_rows(key_only, h.history_init(key_only, JAN), FEB).count() == 0
+
+
+def test_retain_flags(spark):
+    hist = spark.createDataFrame(
+        [("1", JAN, "Original/1"), ("1", FEB, "Changed dept"), ("1", FEB, "Changed dept"),
+         ("2", MAR, "New Employee")],
+        "Employee_ID string, Effective_Date date, Note string")
+    assert h.history_retain(hist, keep_month_end=False, keep_latest=False).count() == 4
+    assert [r[1] for r in h.history_retain(hist, keep_latest=False).collect()] == [JAN]
+    assert sorted(r[1] for r in h.history_retain(hist, keep_month_end=False).collect()) == [MAR]
