@@ -53,6 +53,7 @@ def dashboard_sums(payroll: DataFrame) -> DataFrame:
 
 
 def labor_cost_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every figure of the cost dashboard, for all periods, in one run."""
     # The sums have one row per period and dimension value; read as a single
     # partition, every window and regrouping over them needs no shuffle.
     sums_all = materialize(dashboard_sums(load_payroll(spark, tables_dir)),

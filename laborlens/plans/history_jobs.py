@@ -111,6 +111,7 @@ def apply_append(spark: SparkSession, snapshot: DataFrame, store_path: str, as_o
 
 
 def read_appended_history(spark: SparkSession, store_path: str) -> DataFrame | None:
+    """The appended history without its run column (None when nothing is stored)."""
     df = RunStore(spark, store_path).read()
     return None if df is None else df.drop(RUN)
 

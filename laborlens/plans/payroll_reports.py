@@ -577,30 +577,39 @@ def filtered_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per record: premiums, bonuses (annual bonus + profit sharing) and total cost."""
     return cost.record_cost(load_payroll(spark, tables_dir))
 
 
 def period_labor_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty headline measures per period: components, hours, FTE, absence cost, cost, cost
+    per FTE."""
     return cost.totals_from_sums(_sums(spark, tables_dir))
 
 
 def period_cost_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight cost components per period with percent of their sum, ranked largest first."""
     return cost.cost_breakdown(period_labor_totals(spark, tables_dir))
 
 
 def period_cost_per_fte_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-FTE steps from base salary to total cost per FTE, per period."""
     return cost.cost_per_fte_bridge(_sums(spark, tables_dir))
 
 
 def cost_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """FTE, cost, mean base salary and cost per FTE by entity, collar and location, ranked."""
     return cost.cost_by_dimension(load_payroll(spark, tables_dir))
 
 
 def cost_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity and collar: FTE, cost, exact median record cost, cost per FTE and the period's
+    overall cost per FTE."""
     return cost.cost_benchmark(load_payroll(spark, tables_dir), stage=_stage_records)
 
 
 def cost_benchmark_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark with an approximate median record cost from a mergeable sketch."""
     return cost.cost_benchmark(load_payroll(spark, tables_dir), approximate=True,
                                stage=_stage_records)
 
@@ -610,18 +619,22 @@ def _stage_records(records: DataFrame) -> DataFrame:
 
 
 def location_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and FTE per location, ranked by cost within each period."""
     return cost.location_ranking(load_payroll(spark, tables_dir))
 
 
 def location_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location: the whole location, then FTE, cost and records by entity and by collar."""
     return cost.location_drilldown(load_payroll(spark, tables_dir))
 
 
 def band_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per band: FTE, cost and mean cost per record, ranked by that mean."""
     return cost.band_ranking(load_payroll(spark, tables_dir))
 
 
 def entity_band_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """FTE, cost and cost per FTE for every entity and band pair present."""
     return cost.entity_band_cost(load_payroll(spark, tables_dir))
 
 
@@ -636,18 +649,22 @@ def entity_band_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compensation_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean pay components per record, by entity and by band."""
     return cost.compensation_averages(load_payroll(spark, tables_dir))
 
 
 def compensation_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each of five pay components in the average package, by entity and by band."""
     return cost.compensation_mix(load_payroll(spark, tables_dir))
 
 
 def monthly_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost per calendar month of each period, twelve rows per period."""
     return cost.monthly_cost(load_payroll(spark, tables_dir))
 
 
 def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct entities, collars and locations, for filter choices."""
     # Distinct values need no record deduplication or measure cleaning.
     raw = read_payroll_records(spark, tables_dir).select(
         F.col("entity_function").alias("entity"), F.col("Blue_White_Collar").alias("collar"),
@@ -656,55 +673,69 @@ def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def absence_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Absence cost from daily base pay and absence hours, with its share of base salary."""
     return hours.absence_cost(_sums(spark, tables_dir))
 
 
 def absence_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sick, holiday and other absence hours with their shares."""
     return hours.absence_composition(_sums(spark, tables_dir))
 
 
 def derived_overtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overtime derived from actual minus planned hours, beside recorded overtime."""
     return hours.derived_overtime(_sums(spark, tables_dir))
 
 
 def hours_productivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten hours metrics per period, in totals and per FTE."""
     return hours.hours_productivity(_sums(spark, tables_dir))
 
 
 def attendance_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned hours plus overtime minus absence, ending at attendance, in totals and per FTE."""
     return hours.attendance_bridge(_sums(spark, tables_dir))
 
 
 def utilization_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned hours through regular-time variance and overtime to actual hours."""
     return hours.utilization_bridge(_sums(spark, tables_dir))
 
 
 def top_overtime_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten entities with the most recorded overtime per period."""
     return hours.top_overtime_entities(load_payroll(spark, tables_dir))
 
 
 def overtime_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overtime cost estimated at time and a half of each record's hourly base rate."""
     return hours.overtime_cost_estimate(_sums(spark, tables_dir))
 
 
 def overtime_by_collar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded overtime hours and share by collar, ranked."""
     return hours.overtime_by_collar(load_payroll(spark, tables_dir))
 
 
 def overtime_cost_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities by estimated overtime cost with their effective rate, the costliest marked."""
     return hours.overtime_cost_hotspots(load_payroll(spark, tables_dir))
 
 
 def efficiency_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost per planned and actual hour, overtime share and absence cost share, overall and per
+    entity."""
     return hours.efficiency_ratios(load_payroll(spark, tables_dir))
 
 
 def period_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted locations found in either compared period."""
     raw = read_payroll_records(spark, tables_dir).select("period", "location")
     return comparison.period_locations(raw, BASE_PERIOD, CURRENT_PERIOD)
 
 
 def premium_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Premium totals and parts, premium share of cost and paid premium per overtime hour."""
     return comparison.premium_metrics(_sums(spark, tables_dir))
 
 
@@ -713,34 +744,43 @@ def _compared_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cost_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year growth of each cost component and of total cost, to one decimal."""
     return comparison.cost_growth(_compared_sums(spark, tables_dir), BASE_PERIOD, CURRENT_PERIOD)
 
 
 def hours_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten hours metrics of the current period beside the base period, with growth."""
     return comparison.hours_growth(_compared_sums(spark, tables_dir), CURRENT_PERIOD, BASE_PERIOD)
 
 
 def kpi_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direction and good/bad verdict of each hours metric's change."""
     return comparison.kpi_verdicts(hours_growth(spark, tables_dir))
 
 
 def premium_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relative change of premiums, overtime hours and premium per hour; premium share change in
+    points."""
     metrics = comparison.premium_metrics(_compared_sums(spark, tables_dir))
     return comparison.premium_deltas(metrics, BASE_PERIOD, CURRENT_PERIOD)
 
 
 def premium_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overtime, work-condition and other premiums with shares of all premiums."""
     return comparison.premium_composition(_sums(spark, tables_dir))
 
 
 def entity_cost_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity: cost, FTE and cost per FTE in both periods, with growth."""
     payroll = load_payroll(spark, tables_dir, [BASE_PERIOD, CURRENT_PERIOD])
     return comparison.entity_cost_growth(payroll, BASE_PERIOD, CURRENT_PERIOD)
 
 
 def converted_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The money figures of the period totals in US dollars and in euros."""
     return reporting.convert_amounts(period_labor_totals(spark, tables_dir))
 
 
 def cost_growth_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display labels of the year-over-year cost table in dollars and euros."""
     return reporting.format_report(cost_growth(spark, tables_dir))

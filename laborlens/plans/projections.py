@@ -43,26 +43,31 @@ def rate_card(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hireable_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted bands with a hire rate, per entity and location."""
     rates = projection.rate_card_from_table(read_table(spark, tables_dir, "hire_rates"))
     return projection.hireable_bands(rates)
 
 
 def projected_hires(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual labor cost of each hiring scenario at the rate card's prices."""
     return projection.project_hires(_baseline_payroll(spark, tables_dir),
                                     _priced_plan(spark, tables_dir))
 
 
 def hire_cost_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of one hire on each plan line by component, and the line's total."""
     return projection.hire_cost_breakdown(_priced_plan(spark, tables_dir))
 
 
 def projected_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent change from the baseline to each scenario's projection, per component."""
     payroll = _baseline_payroll(spark, tables_dir)
     proj = projection.project_hires(payroll, _priced_plan(spark, tables_dir))
     return projection.projected_growth(payroll, proj)
 
 
 def hiring_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total cost of each plan line taken alone at 0, 5, 10, 15, 20 and its planned hires."""
     return projection.hiring_sweep(_baseline_payroll(spark, tables_dir),
                                    _priced_plan(spark, tables_dir))
 
@@ -75,14 +80,17 @@ def _monthly(spark: SparkSession, tables_dir: str, plan: DataFrame) -> DataFrame
 
 
 def monthly_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cost of the reference year with each scenario's hires phased in."""
     return _monthly(spark, tables_dir, _priced_plan(spark, tables_dir))
 
 
 def monthly_scenario_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual and projected monthly cost of each scenario as a long series."""
     return projection.monthly_scenario_series(monthly_projection(spark, tables_dir))
 
 
 def projection_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scenario, the phased months beside the full-year projection, and their gap."""
     plan = _priced_plan(spark, tables_dir)
     return projection.projection_reconciliation(_monthly(spark, tables_dir, plan), plan)
 
@@ -98,6 +106,7 @@ def scoped_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hiring_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recruiting cost and cost per hire of each scenario that hires."""
     return projection.hiring_cost_summary(_priced_plan(spark, tables_dir))
 
 

@@ -26,35 +26,43 @@ GRID_START, GRID_END = date(2024, 1, 1), date(2024, 12, 31)
 
 
 def employee_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tenure in years of every employee as of the report date."""
     return wf.employee_tenure(load_staff(spark, tables_dir), AS_OF)
 
 
 def headcount_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount, share and rank by office, org unit and department."""
     return wf.headcount_by(load_staff(spark, tables_dir))
 
 
 def tenure_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean tenure per office as of the report date."""
     return wf.tenure_by(load_staff(spark, tables_dir), AS_OF)
 
 
 def top_employees_by_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten staff members with the most logged hours, with names."""
     return wf.top_employees_by_hours(load_timesheets(spark, tables_dir),
                                      load_staff(spark, tables_dir))
 
 
 def hours_by_work_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged hours and share per work type, ranked."""
     return wf.hours_by_work_type(load_timesheets(spark, tables_dir))
 
 
 def age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age distribution in up to ten equal integer-width bins."""
     return wf.age_histogram(load_staff(spark, tables_dir))
 
 
 def workforce_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount, distinct offices and departments, and mean salary."""
     return wf.workforce_summary(load_staff(spark, tables_dir))
 
 
 def workday_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every employee's weekdays of the grid year with the hours logged on each."""
     return wf.workday_grid(load_staff(spark, tables_dir),
                            load_timesheets(spark, tables_dir, (GRID_START, GRID_END)),
                            GRID_START, GRID_END)
