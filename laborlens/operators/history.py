@@ -268,3 +268,45 @@ def stamp_snapshots(snapshots: Sequence[tuple[DataFrame, date]], layout: Layout
     for s in stamped[1:]:
         out = out.unionByName(s)
     return out.select(_q(layout.key), _q(layout.date), *[_q(c) for c in data])
+
+
+def roster_turnover(earlier: DataFrame, later: DataFrame, as_of: date, group: str,
+                    layout: Layout = DEFAULT) -> DataFrame:
+    """Headcount movement between two prepared snapshots, per value of ``group``.
+
+    One full outer join on the key classifies every employee as joiner (only in
+    ``later``), leaver (only in ``earlier``) or stayer; a stayer whose group
+    value changed (null-safely) moved out of one group and into another. Each
+    employee then counts once on the side of its old group and once on the side
+    of its new group, and one aggregation gives, per group value (exact text,
+    null its own value): ``headcount_start``, ``headcount_end``, ``joiners``,
+    ``leavers``, ``moved_in``, ``moved_out`` and ``leaver_rate_pct`` =
+    100 * leavers / headcount_start (null without a starting headcount).
+    """
+    key = layout.key
+    old = earlier.select(_q(key).alias("_k_old"), _q(group).cast("string").alias("_g_old"))
+    new = later.select(_q(key).alias("_k_new"), _q(group).cast("string").alias("_g_new"))
+    pairs = old.join(new, old["_k_old"] == new["_k_new"], "full_outer")
+    in_old, in_new = F.col("_k_old").isNotNull(), F.col("_k_new").isNotNull()
+    moved = in_old & in_new & ~F.col("_g_old").eqNullSafe(F.col("_g_new"))
+    sides = pairs.select(F.inline(F.array(
+        F.struct(F.col("_g_old").alias("value"),
+                 in_old.cast("int").alias("_start"), F.lit(0).alias("_end"),
+                 F.lit(0).alias("_join"), (in_old & ~in_new).cast("int").alias("_leave"),
+                 F.lit(0).alias("_in"), moved.cast("int").alias("_out")),
+        F.struct(F.col("_g_new").alias("value"),
+                 F.lit(0).alias("_start"), in_new.cast("int").alias("_end"),
+                 (in_new & ~in_old).cast("int").alias("_join"), F.lit(0).alias("_leave"),
+                 moved.cast("int").alias("_in"), F.lit(0).alias("_out")),
+    )))
+    counted = sides.groupBy("value").agg(
+        *[F.sum(c).cast("bigint").alias(n) for c, n in [
+            ("_start", "headcount_start"), ("_end", "headcount_end"), ("_join", "joiners"),
+            ("_leave", "leavers"), ("_in", "moved_in"), ("_out", "moved_out")]])
+    counted = counted.where((F.col("headcount_start") > 0) | (F.col("headcount_end") > 0))
+    return counted.select(
+        F.lit(as_of).alias(layout.date), F.col("value").alias(group),
+        "headcount_start", "headcount_end", "joiners", "leavers", "moved_in", "moved_out",
+        F.when(F.col("headcount_start") > 0,
+               F.lit(100.0) * F.col("leavers") / F.col("headcount_start")).alias("leaver_rate_pct"),
+    )

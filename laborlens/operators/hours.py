@@ -216,3 +216,15 @@ def efficiency_ratios(payroll: DataFrame, by: Sequence[str] = ("period",)) -> Da
         (F.lit(100.0) * ratio("overtime_hours", "actual_hours")).alias("overtime_pct"),
         (F.lit(100.0) * ratio("absence_cost", "base_salary")).alias("absence_cost_pct"),
     )
+
+
+def overtime_gap(payroll: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
+    """Per entity: recorded overtime, overtime derived as ``max(0, actual -
+    planned)`` per record, and recorded minus derived."""
+    sums = labor_sums(payroll, [*by, "entity"])
+    return sums.select(
+        *by, "entity", "records",
+        to_double("overtime_hours").alias("recorded_overtime_hours"),
+        to_double("derived_overtime_hours").alias("derived_overtime_hours"),
+        to_double(F.col("overtime_hours") - F.col("derived_overtime_hours")).alias("gap_hours"),
+    )

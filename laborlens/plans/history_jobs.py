@@ -308,3 +308,46 @@ SELECT """ + _HISTORY_COLUMNS + """ FROM (
   SELECT *, MAX(Effective_Date) OVER (PARTITION BY Employee_ID) AS key_latest FROM h3)
 WHERE Effective_Date = last_day(Effective_Date) OR Effective_Date = key_latest
 """
+
+
+def roster_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per later snapshot and department: start and end headcount, joiners,
+    leavers, internal moves and leaver rate against the snapshot before it."""
+    snaps = _snapshots(spark, tables_dir)
+    out = None
+    for (earlier, _), (later, as_of) in zip(snaps, snaps[1:]):
+        prev, _ = h.prepare_snapshot(earlier)
+        cur, _ = h.prepare_snapshot(later)
+        rows = h.roster_turnover(prev, cur, as_of, "Department")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def _turnover_pair(earlier: str, later: str, as_of: str) -> str:
+    cols = {"roster_2025_01_31": _JAN, "roster_2025_02_14": _JAN, "roster_2025_03_31": _MAR}
+    old = _prepared(earlier, ["Employee_ID", *cols[earlier]])
+    new = _prepared(later, ["Employee_ID", *cols[later]])
+    return f"""SELECT DATE '{as_of}' AS Effective_Date, value AS Department,
+    CAST(SUM(s) AS BIGINT) AS headcount_start, CAST(SUM(e) AS BIGINT) AS headcount_end,
+    CAST(SUM(j) AS BIGINT) AS joiners, CAST(SUM(l) AS BIGINT) AS leavers,
+    CAST(SUM(mi) AS BIGINT) AS moved_in, CAST(SUM(mo) AS BIGINT) AS moved_out,
+    CASE WHEN SUM(s) > 0 THEN 100.0 * SUM(l) / SUM(s) END AS leaver_rate_pct
+  FROM (
+    SELECT o.Department AS value, 1 AS s, 0 AS e, 0 AS j,
+      CASE WHEN n.Employee_ID IS NULL THEN 1 ELSE 0 END AS l, 0 AS mi,
+      CASE WHEN n.Employee_ID IS NOT NULL AND o.Department IS DISTINCT FROM n.Department
+           THEN 1 ELSE 0 END AS mo
+    FROM {old} o LEFT JOIN {new} n USING (Employee_ID)
+    UNION ALL
+    SELECT n.Department, 0, 1, CASE WHEN o.Employee_ID IS NULL THEN 1 ELSE 0 END, 0,
+      CASE WHEN o.Employee_ID IS NOT NULL AND o.Department IS DISTINCT FROM n.Department
+           THEN 1 ELSE 0 END, 0
+    FROM {new} n LEFT JOIN {old} o USING (Employee_ID)
+  ) GROUP BY value"""
+
+
+ROSTER_TURNOVER_SQL = (
+    _turnover_pair("roster_2025_01_31", "roster_2025_02_14", "2025-02-14")
+    + "\nUNION ALL\n"
+    + _turnover_pair("roster_2025_02_14", "roster_2025_03_31", "2025-03-31") + "\n"
+)

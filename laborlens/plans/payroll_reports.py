@@ -426,6 +426,15 @@ SELECT period, scope, entity,
 FROM g
 """
 
+OVERTIME_GAP_BY_ENTITY_SQL = CLEAN_PAYROLL + """
+SELECT period, entity, COUNT(*) AS records,
+  CAST(COALESCE(SUM(overtime_hours), 0) AS DOUBLE) AS recorded_overtime_hours,
+  CAST(SUM(GREATEST(actual_hours - planned_hours, 0)) AS DOUBLE) AS derived_overtime_hours,
+  CAST(COALESCE(SUM(overtime_hours), 0) - SUM(GREATEST(actual_hours - planned_hours, 0)) AS DOUBLE)
+    AS gap_hours
+FROM payroll GROUP BY period, entity
+"""
+
 PERIOD_LOCATIONS_SQL = """
 WITH l AS (SELECT DISTINCT location FROM payroll_records
            WHERE period IN (2023, 2024) AND location IS NOT NULL)
@@ -728,6 +737,13 @@ def efficiency_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hours.efficiency_ratios(load_payroll(spark, tables_dir))
 
 
+def overtime_gap_by_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period and entity: recorded overtime beside overtime derived from actual
+    minus planned hours, and their gap, to flag entities whose recorded overtime
+    disagrees with their hours."""
+    return hours.overtime_gap(load_payroll(spark, tables_dir))
+
+
 def period_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted locations found in either compared period."""
     raw = read_payroll_records(spark, tables_dir).select("period", "location")

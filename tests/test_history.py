@@ -192,3 +192,24 @@ def test_retain_flags(spark):
     assert h.history_retain(hist, keep_month_end=False, keep_latest=False).count() == 4
     assert [r[1] for r in h.history_retain(hist, keep_latest=False).collect()] == [JAN]
     assert sorted(r[1] for r in h.history_retain(hist, keep_month_end=False).collect()) == [MAR]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_roster_turnover_matches_reference_sql(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = hj.roster_turnover(spark, tables)
+    assert_matches(got, duckdb_connection(tables), hj.ROSTER_TURNOVER_SQL)
+    # headcounts balance: start + joiners + moved in = end + leavers + moved out
+    for r in got.collect():
+        assert (r["headcount_start"] + r["joiners"] + r["moved_in"]
+                == r["headcount_end"] + r["leavers"] + r["moved_out"])
+
+
+def test_roster_turnover_small_case(spark):
+    # Made-up roster: 1 stays in A, 2 moves A->B, 3 leaves B, 4 joins B.
+    before = spark.createDataFrame([("1", "A"), ("2", "A"), ("3", "B")], "Employee_ID string, dept string")
+    after = spark.createDataFrame([("1", "A"), ("2", "B"), ("4", "B")], "Employee_ID string, dept string")
+    rows = {r["dept"]: r for r in h.roster_turnover(before, after, FEB, "dept").collect()}
+    assert (rows["A"]["headcount_start"], rows["A"]["headcount_end"], rows["A"]["moved_out"]) == (2, 1, 1)
+    assert (rows["B"]["joiners"], rows["B"]["leavers"], rows["B"]["moved_in"]) == (1, 1, 1)
+    assert rows["B"]["leaver_rate_pct"] == 100.0

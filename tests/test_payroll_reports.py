@@ -91,3 +91,11 @@ def test_approx_median_is_a_record_cost_near_the_middle(spark, folder):
         assert v in costs
         ranks = [i + 1 for i, c in enumerate(costs) if c == v]
         assert any(abs(rk - n / 2) <= 0.01 * n + 1 for rk in ranks)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_overtime_gap_matches_reference_sql(spark, folder):
+    import os
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_matches(pr.overtime_gap_by_entity(spark, tables), duckdb_connection(tables),
+                   pr.OVERTIME_GAP_BY_ENTITY_SQL)
