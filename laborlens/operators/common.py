@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.expressions import to_double
-from laborlens.sources.payroll import ABSENCE_PARTS, COST_COMPONENTS, HOUR_MEASURES, with_record_cost
+from laborlens.sources.payroll import ABSENCE_PARTS, COST_COMPONENTS, HOUR_MEASURES
 
 # FTE is summed through a fixed-scale decimal so totals are exact and do not
 # depend on how partitions are combined.
@@ -38,45 +38,65 @@ def expand_dimensions(df: DataFrame, dimensions: dict[str, str | Column]) -> Dat
     return df.select("*", F.inline(pairs))
 
 
+def _cents(c: str) -> Column:
+    # Exact: cleaned amounts and hours have two decimals.
+    return (F.col(c) * 100).cast("long")
+
+
+def _from_cents(c: Column) -> Column:
+    return c.cast("decimal(20,0)") / 100
+
+
 def labor_sums(payroll: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
     """Exact sums of every payroll measure per group, in one aggregation.
 
     Returns the group columns, the 8 cost components, ``fte``, the 6 hour measures,
     ``premiums``, ``bonuses``, ``cost``, ``absence_hours``, ``absence_cost`` and
     ``records``, plus ``absence_pay``, ``derived_overtime_hours`` and
-    ``overtime_estimate``. Amounts stay decimal so sums are exact; ``absence_cost``
-    is ``absence_pay / 2080`` where ``absence_pay = sum(base_salary * absence)``,
-    i.e. each record's daily base pay (annual / 260) times its absence days
-    (hours / 8).
+    ``overtime_estimate``. Amounts and hours are summed as integer cents in longs
+    (several times faster than wide decimals) and returned as exact decimals, so
+    sums do not depend on partitioning. ``absence_cost`` is ``absence_pay /
+    2080`` where ``absence_pay = sum(base_salary * absence)``, i.e. each record's
+    daily base pay (annual / 260) times its absence days (hours / 8).
 
     The overtime estimate of a record is its recorded overtime hours at time and a
     half of its hourly base rate (``base_salary / planned_hours``, 0 without
     planned hours), fixed to 6 decimals before summing.
     """
-    p = with_record_cost(payroll).withColumn(
-        "_absence", sum((F.col(c) for c in ABSENCE_PARTS[1:]), F.col(ABSENCE_PARTS[0]))
-    )
+    cents = {c: _cents(c) for c in [*COST_COMPONENTS, *HOUR_MEASURES]}
+    premiums = cents["work_conditions_premium"] + cents["overtime_premium"] + cents["other_premiums"]
+    bonuses = cents["annual_bonus"] + cents["profit_sharing"]
+    cost = sum((cents[c] for c in COST_COMPONENTS[1:]), cents[COST_COMPONENTS[0]])
+    absence_cents = sum((cents[c] for c in ABSENCE_PARTS[1:]), cents[ABSENCE_PARTS[0]])
+    absence = sum((F.col(c) for c in ABSENCE_PARTS[1:]), F.col(ABSENCE_PARTS[0]))
     hourly = F.when(
         F.col("planned_hours") != 0, to_double("base_salary") / to_double("planned_hours")
     ).otherwise(F.lit(0.0))
     estimate = (F.coalesce(to_double("overtime_hours"), F.lit(0.0)) * hourly
                 * F.lit(OVERTIME_MULTIPLIER)).cast(ESTIMATE_EXACT)
-    aggs: list[Column] = [F.sum(c).alias(c) for c in COST_COMPONENTS]
-    aggs += [F.coalesce(F.sum(F.col("fte").cast(FTE_EXACT)), F.lit(0)).alias("fte")]
-    aggs += [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in HOUR_MEASURES]
-    aggs += [
-        F.sum("premiums").alias("premiums"),
-        F.sum("bonuses").alias("bonuses"),
-        F.sum("cost").alias("cost"),
-        F.sum("_absence").alias("absence_hours"),
-        F.sum(F.col("base_salary") * F.col("_absence")).alias("absence_pay"),
-        F.sum(F.greatest(F.col("actual_hours") - F.col("planned_hours"), F.lit(0)))
-        .alias("derived_overtime_hours"),
+    summed_cents = {
+        **{c: cents[c] for c in COST_COMPONENTS},
+        **{c: cents[c] for c in HOUR_MEASURES},
+        "premiums": premiums, "bonuses": bonuses, "cost": cost, "absence_hours": absence_cents,
+        "derived_overtime_hours": F.greatest(cents["actual_hours"] - cents["planned_hours"],
+                                             F.lit(0).cast("long")),
+    }
+    sums = payroll.groupBy(*by).agg(
+        *[F.coalesce(F.sum(v), F.lit(0).cast("long")).alias(f"_c_{k}")
+          for k, v in summed_cents.items()],
+        F.coalesce(F.sum(F.col("fte").cast(FTE_EXACT)), F.lit(0)).alias("fte"),
+        F.sum(F.col("base_salary") * absence).alias("absence_pay"),
         F.sum(estimate).alias("overtime_estimate"),
         F.count(F.lit(1)).alias("records"),
-    ]
-    sums = p.groupBy(*by).agg(*aggs)
-    return sums.withColumn("absence_cost", to_double("absence_pay") / (DAYS_PER_YEAR * HOURS_PER_DAY))
+    )
+    order = [*COST_COMPONENTS, "fte", *HOUR_MEASURES, "premiums", "bonuses", "cost",
+             "absence_hours", "absence_pay", "derived_overtime_hours", "overtime_estimate",
+             "records"]
+    return sums.select(
+        *by,
+        *[_from_cents(F.col(f"_c_{c}")).alias(c) if c in summed_cents else F.col(c)
+          for c in order],
+    ).withColumn("absence_cost", to_double("absence_pay") / (DAYS_PER_YEAR * HOURS_PER_DAY))
 
 
 def rank_within(partition: Sequence[str], *order: Column) -> Column:
