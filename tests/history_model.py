@@ -91,7 +91,9 @@ def append_job(snapshots: list[tuple[list[dict], list[str], object]]) -> tuple[l
         snap = prepare(rows, cols)
         data = set(cols) - {KEY}
         if not store:
+            # nothing stored yet (or only empty snapshots so far): a first run
             delta = [{**r, DATE: as_of, NOTE: "Original/1"} for r in snap.values()]
+            seen_cols = set()
         elif data - seen_cols:
             note = "Original/2 - Added columns: " + ", ".join(sorted(data - seen_cols))
             delta = [{**r, DATE: as_of, NOTE: note} for r in snap.values()]
