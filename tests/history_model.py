@@ -104,8 +104,10 @@ def append_job(snapshots: list[tuple[list[dict], list[str], object]]) -> tuple[l
                 if k not in latest or (rn, r[DATE]) > latest[k][0]:
                     latest[k] = ((rn, r[DATE]), r)
             delta = _changes(snap, {k: v[1] for k, v in latest.items()}, data | seen_cols, as_of)
-        seen_cols |= data
-        delta = _dedupe(delta, [KEY, *sorted(seen_cols), DATE, NOTE])
+        delta = _dedupe(delta, [KEY, *sorted(seen_cols | data), DATE, NOTE])
+        if delta:
+            # the stored columns grow only when rows are stored
+            seen_cols |= data
         store += [(run, r) for r in delta]
     cols = [KEY, *sorted(seen_cols), DATE, NOTE]
     return [r for _, r in store], cols
