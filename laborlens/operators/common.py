@@ -47,6 +47,12 @@ def _from_cents(c: Column) -> Column:
     return c.cast("decimal(20,0)") / 100
 
 
+def sum_amount(c: str | Column) -> Column:
+    """Exact sum of a two-decimal amount, added as integer cents in a long."""
+    col = F.col(c) if isinstance(c, str) else c
+    return _from_cents(F.sum((col * 100).cast("long")))
+
+
 def labor_sums(payroll: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
     """Exact sums of every payroll measure per group, in one aggregation.
 

@@ -25,6 +25,7 @@ from laborlens.operators.common import (
     expand_dimensions,
     labor_sums,
     rank_within,
+    sum_amount,
 )
 from laborlens.operators.quantiles import approx_median, exact_median
 from laborlens.sources.payroll import COST_COMPONENTS, HOUR_MEASURES, with_record_cost
@@ -194,7 +195,7 @@ def cost_benchmark(payroll: DataFrame, dimensions: dict[str, str] | None = None,
         *keys, F.col("fte").cast(FTE_EXACT).alias("fte"), "cost")
     if stage is not None:
         records = stage(records)
-    sums = [F.coalesce(F.sum("fte"), F.lit(0)).alias("fte"), F.sum("cost").alias("cost")]
+    sums = [F.coalesce(F.sum("fte"), F.lit(0)).alias("fte"), sum_amount("cost").alias("cost")]
     if approximate:
         med_col = "approx_median_record_cost"
         out = approx_median(records, keys, "cost", med_col, extra=sums)
@@ -339,7 +340,7 @@ def monthly_cost(payroll: DataFrame, periods: DataFrame | None = None) -> DataFr
         F.col("pay_date").isNotNull() & (F.year("pay_date") == F.col("period"))
     )
     monthly = costed.groupBy("period", F.month("pay_date").alias("month")).agg(
-        F.sum("cost").alias("_cost")
+        sum_amount("cost").alias("_cost")
     )
     if periods is None:
         periods = payroll.select("period").distinct()

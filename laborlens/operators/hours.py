@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.expressions import ratio, to_double
-from laborlens.operators.common import labor_sums, rank_within, share_within
+from laborlens.operators.common import labor_sums, rank_within, share_within, sum_amount
 
 HOURS_METRICS = [
     "fte", "planned_hours", "overtime_hours", "sick_hours", "holiday_hours", "other_absences",
@@ -158,7 +158,7 @@ def top_overtime_entities(payroll: DataFrame, k: int = 10,
     Ties are broken by entity, ascending, nulls last.
     """
     sums = payroll.groupBy(*by, "entity").agg(
-        F.coalesce(F.sum("overtime_hours"), F.lit(0)).alias("_ot")
+        F.coalesce(sum_amount("overtime_hours"), F.lit(0)).alias("_ot")
     ).where(F.col("_ot") > 0)
     ranked = sums.select(
         *by, "entity", to_double("_ot").alias("overtime_hours"),
@@ -179,7 +179,7 @@ def overtime_cost_estimate(sums: DataFrame, by: Sequence[str] = ("period",)) ->
 def overtime_by_collar(payroll: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
     """Recorded overtime hours and share by collar, ranked by hours."""
     sums = payroll.groupBy(*by, "collar").agg(
-        F.coalesce(F.sum("overtime_hours"), F.lit(0)).alias("_ot")
+        F.coalesce(sum_amount("overtime_hours"), F.lit(0)).alias("_ot")
     ).select(*by, "collar", to_double("_ot").alias("overtime_hours"))
     return sums.select(
         *by, "collar", "overtime_hours",

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.expressions import pct_change, to_double
-from laborlens.operators.common import labor_sums
+from laborlens.operators.common import labor_sums, sum_amount
 from laborlens.sources.payroll import COST_COMPONENTS
 
 # Rate card measure of each projected payroll column.
@@ -53,7 +53,7 @@ def build_rate_card(payroll: DataFrame, hiring_costs: DataFrame) -> DataFrame:
                           & F.col("location").isNotNull())
     sums = keyed.groupBy(*RATE_KEYS).agg(
         F.count(F.lit(1)).alias("records"),
-        *[F.sum(c).alias(c) for c in RATE_OF],
+        *[sum_amount(c).alias(c) for c in RATE_OF],
     )
     card = sums.select(
         *RATE_KEYS, "records",
