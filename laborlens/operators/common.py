@@ -69,30 +69,37 @@ def labor_sums(payroll: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame
     half of its hourly base rate (``base_salary / planned_hours``, 0 without
     planned hours), fixed to 6 decimals before summing.
     """
-    cents = {c: _cents(c) for c in [*COST_COMPONENTS, *HOUR_MEASURES]}
-    premiums = cents["work_conditions_premium"] + cents["overtime_premium"] + cents["other_premiums"]
-    bonuses = cents["annual_bonus"] + cents["profit_sharing"]
-    cost = sum((cents[c] for c in COST_COMPONENTS[1:]), cents[COST_COMPONENTS[0]])
-    absence_cents = sum((cents[c] for c in ABSENCE_PARTS[1:]), cents[ABSENCE_PARTS[0]])
+    measures = [*COST_COMPONENTS, *HOUR_MEASURES]
     absence = sum((F.col(c) for c in ABSENCE_PARTS[1:]), F.col(ABSENCE_PARTS[0]))
     hourly = F.when(
         F.col("planned_hours") != 0, to_double("base_salary") / to_double("planned_hours")
     ).otherwise(F.lit(0.0))
     estimate = (F.coalesce(to_double("overtime_hours"), F.lit(0.0)) * hourly
                 * F.lit(OVERTIME_MULTIPLIER)).cast(ESTIMATE_EXACT)
+    # Each measure becomes integer cents once, in a projection; the derived
+    # amounts are then long additions.
+    staged = payroll.select(
+        *by, *[_cents(c).alias(f"_c_{c}") for c in measures],
+        F.col("fte").cast(FTE_EXACT).alias("_fte"),
+        (F.col("base_salary") * absence).alias("_absence_pay"),
+        estimate.alias("_estimate"),
+    )
+    c = {m: F.col(f"_c_{m}") for m in measures}
     summed_cents = {
-        **{c: cents[c] for c in COST_COMPONENTS},
-        **{c: cents[c] for c in HOUR_MEASURES},
-        "premiums": premiums, "bonuses": bonuses, "cost": cost, "absence_hours": absence_cents,
-        "derived_overtime_hours": F.greatest(cents["actual_hours"] - cents["planned_hours"],
+        **c,
+        "premiums": c["work_conditions_premium"] + c["overtime_premium"] + c["other_premiums"],
+        "bonuses": c["annual_bonus"] + c["profit_sharing"],
+        "cost": sum((c[m] for m in COST_COMPONENTS[1:]), c[COST_COMPONENTS[0]]),
+        "absence_hours": sum((c[m] for m in ABSENCE_PARTS[1:]), c[ABSENCE_PARTS[0]]),
+        "derived_overtime_hours": F.greatest(c["actual_hours"] - c["planned_hours"],
                                              F.lit(0).cast("long")),
     }
-    sums = payroll.groupBy(*by).agg(
-        *[F.coalesce(F.sum(v), F.lit(0).cast("long")).alias(f"_c_{k}")
+    sums = staged.groupBy(*by).agg(
+        *[F.coalesce(F.sum(v), F.lit(0).cast("long")).alias(f"_s_{k}")
           for k, v in summed_cents.items()],
-        F.coalesce(F.sum(F.col("fte").cast(FTE_EXACT)), F.lit(0)).alias("fte"),
-        F.sum(F.col("base_salary") * absence).alias("absence_pay"),
-        F.sum(estimate).alias("overtime_estimate"),
+        F.coalesce(F.sum("_fte"), F.lit(0)).alias("fte"),
+        F.sum("_absence_pay").alias("absence_pay"),
+        F.sum("_estimate").alias("overtime_estimate"),
         F.count(F.lit(1)).alias("records"),
     )
     order = [*COST_COMPONENTS, "fte", *HOUR_MEASURES, "premiums", "bonuses", "cost",
@@ -100,8 +107,8 @@ def labor_sums(payroll: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame
              "records"]
     return sums.select(
         *by,
-        *[_from_cents(F.col(f"_c_{c}")).alias(c) if c in summed_cents else F.col(c)
-          for c in order],
+        *[_from_cents(F.col(f"_s_{k}")).alias(k) if k in summed_cents else F.col(k)
+          for k in order],
     ).withColumn("absence_cost", to_double("absence_pay") / (DAYS_PER_YEAR * HOURS_PER_DAY))
 
 
