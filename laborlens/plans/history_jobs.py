@@ -34,10 +34,20 @@ def _check_tracking(history: DataFrame, layout: h.Layout) -> None:
         raise ValueError(f"stored table is not a history: lacks {', '.join(missing)}")
 
 
-def _check_as_of(history: DataFrame, as_of: date, layout: h.Layout) -> None:
-    newest = history.agg(F.max(layout.date)).first()[0]
-    if newest is not None and as_of < newest:
+def _stored_history(stored: DataFrame | None, as_of: date, layout: h.Layout
+                    ) -> DataFrame | None:
+    """The stored history to build on, or None for a first run (nothing stored,
+    or an empty table). One aggregate answers both emptiness and whether the
+    snapshot is older than the history, which is rejected."""
+    if stored is None:
+        return None
+    _check_tracking(stored, layout)
+    newest = stored.agg(F.max(layout.date)).first()[0]
+    if newest is None:
+        return None
+    if as_of < newest:
         raise ValueError(f"snapshot dated {as_of} is older than the history ({newest})")
+    return stored
 
 
 def rewrite_history(previous: DataFrame, snapshot: DataFrame, as_of: date,
@@ -66,12 +76,10 @@ def apply_rewrite(spark: SparkSession, snapshot: DataFrame, store_path: str, as_
     """One run of the rewrite job; returns the committed version number."""
     good, set_aside = h.prepare_snapshot(snapshot, layout)
     store = VersionedStore(spark, store_path)
-    previous = store.read()
+    previous = _stored_history(store.read(check_empty=False), as_of, layout)
     if previous is None:
         history = h.history_init(good, as_of, layout)
     else:
-        _check_tracking(previous, layout)
-        _check_as_of(previous, as_of, layout)
         history = rewrite_history(previous, good, as_of, layout)
     history = h.history_retain(history, per_key=True, layout=layout)
     write_set_aside(set_aside, store_path, f"rewrite_{as_of.isoformat()}")
@@ -99,12 +107,10 @@ def apply_append(spark: SparkSession, snapshot: DataFrame, store_path: str, as_o
     there was nothing to append."""
     good, set_aside = h.prepare_snapshot(snapshot, layout)
     store = RunStore(spark, store_path)
-    previous = store.read()
+    previous = _stored_history(store.read(check_empty=False), as_of, layout)
     if previous is None:
         delta = h.history_init(good, as_of, layout).dropDuplicates()
     else:
-        _check_tracking(previous, layout)
-        _check_as_of(previous, as_of, layout)
         delta = append_delta(previous, good, as_of, layout)
     write_set_aside(set_aside, store_path, f"append_{as_of.isoformat()}")
     return store.append(delta)

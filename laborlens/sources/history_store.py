@@ -91,13 +91,14 @@ class VersionedStore:
         return [(v, n) for v, n in _numbered(self.fs.child_dirs(), _VERSION)
                 if self.fs.exists(n, "_SUCCESS")]
 
-    def read(self) -> DataFrame | None:
-        """The newest committed version, or None when there is none or it is empty."""
+    def read(self, check_empty: bool = True) -> DataFrame | None:
+        """The newest committed version, or None when there is none (or, with
+        ``check_empty``, when it is empty)."""
         versions = self.versions()
         if not versions:
             return None
         df = self.spark.read.parquet(f"{self.fs.root}/{versions[-1][1]}")
-        return None if df.isEmpty() else df
+        return None if check_empty and df.isEmpty() else df
 
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next version; readers switch to it atomically."""
@@ -116,12 +117,12 @@ class RunStore:
     def runs(self) -> list[tuple[int, str]]:
         return _numbered(self.fs.child_dirs(), _RUN)
 
-    def read(self) -> DataFrame | None:
+    def read(self, check_empty: bool = True) -> DataFrame | None:
         """All stored rows with a ``run`` column, or None when nothing is stored."""
         if not self.runs():
             return None
         df = self.spark.read.option("mergeSchema", "true").parquet(self.fs.root)
-        return None if df.isEmpty() else df
+        return None if check_empty and df.isEmpty() else df
 
     def append(self, df: DataFrame) -> int | None:
         """Store ``df`` as the next run; an empty ``df`` stores nothing."""
