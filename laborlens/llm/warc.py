@@ -166,6 +166,12 @@ def read_archives(files: DataFrame) -> DataFrame:
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
+
+        def table(rows: list[tuple]) -> pd.DataFrame:
+            # Ids stay whole numbers beside nulls.
+            return pd.DataFrame({name: pd.array([r[i] for r in rows], "Int64")
+                                 if name == "refers_to" else [r[i] for r in rows] for i, name in enumerate(columns)})
+
         for uri in (uri for batch in batches for uri in batch["file"]):
             with _open(uri, write=False) as source:
                 rows, size = [], 0
@@ -181,9 +187,9 @@ def read_archives(files: DataFrame) -> DataFrame:
                                  headers["warc-type"], kept, payload if whole else None))
                     size += len(payload)
                     if size > SAMPLE_BYTES:
-                        yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                        yield table(rows)
                         rows, size = [], 0
-                yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                yield table(rows)
 
     # One task per archive.
     dealt = files.select("file").repartitionByRange(max(1, files.count()), "file")
