@@ -47,6 +47,20 @@ def test_daily_hours_dedupes_counts_late_entries_and_survives_restart(spark):
     assert got == {("E1", d1): (8.5, 3), ("E2", d1): (7.5, 1), ("E1", d2): (4.0, 1)}
 
 
+def test_late_files_and_new_streams_change_no_total_wrongly(spark):
+    root = work_path(spark, "test_stream", uuid.uuid4().hex)
+    landing, table = f"{root}/landing", f"{root}/table"
+    day = date(2024, 3, 1)
+    newest = [(i, "E1", day, 8.0, datetime(2024, 6, 1, i)) for i in range(1, 5)]
+    delayed = [(5, "E1", day, 8.0, datetime(2024, 3, 1, 18)), newest[0]]
+    for rows in (newest, delayed):
+        _entries(spark, rows).write.mode("append").parquet(landing)
+        start_daily_hours(spark, landing, table, f"{root}/ckpt").awaitTermination()
+    for checkpoint in ("ckpt", "another"):
+        start_daily_hours(spark, landing, table, f"{root}/{checkpoint}").awaitTermination()
+        assert [tuple(r) for r in read_daily_hours(spark, table).collect()] == [("E1", day, 40.0, 5)]
+
+
 def test_history_stream_applies_arrivals_in_date_order(spark):
     root = work_path(spark, "test_hstream", uuid.uuid4().hex)
     landing, store, ckpt = f"{root}/landing", f"{root}/store", f"{root}/ckpt"
