@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # Stored money and hour amounts are exact to the cent.
 AMOUNT = "decimal(18,2)"
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

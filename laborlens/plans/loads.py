@@ -10,12 +10,23 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laborlens.plans.payroll_reports import CLEAN_PAYROLL
-from laborlens.sources.payroll import load_payroll, read_clean_payroll, write_payroll
-from laborlens.sources.staff import load_staff, write_employees
-from laborlens.sources.tables import ROSTER_TABLES, read_table, table_row_counts
-from laborlens.sources.workspace import work_path
+from laborlens.sources.payroll import (
+    load_payroll,
+    load_payroll_by_year,
+    read_clean_payroll,
+    write_payroll,
+)
+from laborlens.sources.staff import (
+    employees_from_uploads,
+    load_staff,
+    parse_staff_uploads,
+    write_employees,
+)
+from laborlens.sources.tables import ROSTER_TABLES, read_table, table_path, table_row_counts
+from laborlens.sources.workspace import materialize, work_path
 
 # Tables checked after a load, in report order.
 LOADED_TABLES = [
@@ -31,6 +42,13 @@ def payroll_load(spark: SparkSession, tables_dir: str, target: str | None = None
     return read_clean_payroll(spark, target)
 
 
+def payroll_load_by_year(spark: SparkSession, exports_dir: str, target: str | None = None) -> DataFrame:
+    """As ``payroll_load``, from a folder that holds one export per year."""
+    target = target or work_path(spark, "payroll", uuid.uuid4().hex)
+    write_payroll(load_payroll_by_year(spark, exports_dir), target)
+    return read_clean_payroll(spark, target)
+
+
 def staff_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write the typed employee table (one row per employee); return the table."""
     target = target or work_path(spark, "employees", uuid.uuid4().hex)
@@ -38,6 +56,24 @@ def staff_ingest(spark: SparkSession, tables_dir: str, target: str | None = None
     return spark.read.parquet(target)
 
 
+def staff_csv_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load the staff master from uploaded CSV files; return the employee table.
+
+    Beside ``employees`` the target folder gets ``malformed`` (rows set aside, with their
+    upload and text) and ``upload_counts`` (loaded and malformed rows per upload).
+    """
+    target = target or work_path(spark, "staff_uploads", uuid.uuid4().hex)
+    rows = materialize(parse_staff_uploads(spark.read.parquet(table_path(tables_dir, "staff_uploads"))),
+                       "staff-rows")
+    write_employees(employees_from_uploads(rows), f"{target}/employees")
+    (rows.where("malformed").select("upload_id", "row_text")
+     .write.mode("overwrite").parquet(f"{target}/malformed"))
+    (rows.groupBy("upload_id").agg(F.count_if(~F.col("malformed")).alias("loaded"),
+                                   F.count_if("malformed").alias("malformed"))
+     .write.mode("overwrite").parquet(f"{target}/upload_counts"))
+    return spark.read.parquet(f"{target}/employees")
+
+
 def load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows of each loaded table, repeated rows included."""
     return table_row_counts({t: read_table(spark, tables_dir, t) for t in LOADED_TABLES})

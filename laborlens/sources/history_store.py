@@ -47,6 +47,10 @@ class FileSystemAt:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.path()) if s.isDirectory()]
 
+    def children(self) -> list[str]:
+        """Names of the files and folders at the path."""
+        return [s.getPath().getName() for s in self.fs.listStatus(self.path())]
+
     def rename(self, src: str, dst: str) -> None:
         if self.exists(dst):
             raise FileExistsError(f"{self.root}/{dst} already exists (concurrent writer?)")

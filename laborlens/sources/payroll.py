@@ -7,6 +7,8 @@ record per employee and pay period; summing FTE over records assumes that grain.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from laborlens.functions.expressions import (
     parse_plain_decimal,
 )
 from laborlens.sources import schemas
-from laborlens.sources.tables import read_table
+from laborlens.sources.history_store import FileSystemAt
+from laborlens.sources.tables import read_table, table_path
 
 COST_COMPONENTS = [
     "base_salary", "work_conditions_premium", "overtime_premium", "other_premiums",
@@ -36,6 +39,13 @@ CLEAN_COLUMNS = [
 ]
 
 
+def require_columns(raw: DataFrame) -> None:
+    """Reject an export without ``fte`` or ``overtime_hours``."""
+    missing = [c for c in schemas.PAYROLL_REQUIRED if c not in raw.columns]
+    if missing:
+        raise ValueError(f"payroll export lacks required column(s): {', '.join(missing)}")
+
+
 def normalize_payroll(raw: DataFrame) -> DataFrame:
     """Typed, cleaned payroll records.
 
@@ -49,9 +59,7 @@ def normalize_payroll(raw: DataFrame) -> DataFrame:
     - Dimensions keep their exact text; ``entity_function`` is renamed ``entity``
       and ``Blue_White_Collar`` ``collar``.
     """
-    missing = [c for c in schemas.PAYROLL_REQUIRED if c not in raw.columns]
-    if missing:
-        raise ValueError(f"payroll export lacks required column(s): {', '.join(missing)}")
+    require_columns(raw)
     cols = set(raw.columns)
 
     def measure(name: str):
@@ -92,6 +100,9 @@ def dedupe_records(raw: DataFrame) -> DataFrame:
 
 
 def read_payroll_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payroll export with its declared types; its own columns are checked first,
+    because reading with a schema would show a missing column as null."""
+    require_columns(spark.read.parquet(table_path(tables_dir, "payroll_records")))
     return read_table(spark, tables_dir, "payroll_records")
 
 
@@ -101,10 +112,11 @@ def read_periods(spark: SparkSession, sources: dict[int, str]) -> DataFrame:
     Each export gets its period as a column; columns an export lacks read null,
     so normalization can still zero-fill missing measures.
     """
-    frames = [
-        spark.read.parquet(path).withColumn("period", F.lit(int(period)))
-        for period, path in sorted(sources.items())
-    ]
+    frames = []
+    for period, path in sorted(sources.items()):
+        export = spark.read.parquet(path)
+        require_columns(export)
+        frames.append(export.withColumn("period", F.lit(int(period))))
     if not frames:
         raise ValueError("no payroll exports given")
     out = frames[0]
@@ -127,6 +139,18 @@ def load_payroll(spark: SparkSession, tables_dir: str,
     return normalize_payroll(dedupe_records(raw))
 
 
+def load_payroll_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct, cleaned payroll records of a folder with one export per year.
+
+    Every entry named by a year (``2023.parquet``, ``2024``) is that year's export;
+    their number is open and their columns may differ.
+    """
+    names = FileSystemAt(spark, folder).children()
+    years = {int(m.group(1)): f"{folder.rstrip('/')}/{n}"
+             for n in names if (m := re.match(r"^(\d{4})(\.parquet)?\Z", n))}
+    return normalize_payroll(dedupe_records(read_periods(spark, years)))
+
+
 def write_payroll(payroll: DataFrame, path: str) -> None:
     """Write a clean payroll table partitioned by period, replacing what is there.
 

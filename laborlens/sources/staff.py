@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterator
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlens.functions.expressions import parse_iso_date
+from laborlens.functions.expressions import parse_iso_date, parse_plain_decimal
 from laborlens.sources.tables import read_table
 
 EMPLOYEE_COLUMNS = [
@@ -41,6 +44,52 @@ def load_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_staff(read_table(spark, tables_dir, "staff"))
 
 
+def csv_rows(content: str) -> Iterator[tuple[list[str], str]]:
+    """Fields and text of each row of a CSV text; quoted fields may hold line breaks."""
+    lines = content.split("\n")
+    reader, begin = csv.reader(f"{line}\n" for line in lines), 0
+    for fields in reader:
+        text = "\n".join(lines[begin:reader.line_num]).rstrip("\r")
+        begin = reader.line_num
+        if text:
+            yield fields, text
+
+
+def parse_staff_uploads(uploads: DataFrame) -> DataFrame:
+    """One row per staff row of the uploaded files (``upload_id``, ``content``).
+
+    Returns ``upload_id``, ``row_text``, the staff columns as text (an empty field is
+    null) and ``malformed``: true where the number of fields differs from the header's, an
+    age is no whole number, or a salary no plain decimal number.
+    """
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for upload_id, content in zip(batch["upload_id"], batch["content"]):
+                rows = csv_rows(content or "")
+                header = next(rows, ([], ""))[0]
+                yield pd.DataFrame(
+                    [(upload_id, text, len(fields) != len(header),
+                      *map((lambda named: lambda c: named.get(c) or None)(dict(zip(header, fields))),
+                           EMPLOYEE_COLUMNS)) for fields, text in rows],
+                    columns=["upload_id", "row_text", "uneven", *EMPLOYEE_COLUMNS])
+
+    columns = ", ".join(f"{c} string" for c in EMPLOYEE_COLUMNS)
+    rows = uploads.select("upload_id", "content").mapInPandas(
+        parse, f"upload_id long, row_text string, uneven boolean, {columns}")
+    bad_age = F.col("age").isNotNull() & F.col("age").try_cast("int").isNull() | ~F.coalesce(
+        F.col("age").rlike(r"^[+-]?[0-9]+\z"), F.lit(True))
+    bad_salary = F.col("salary").isNotNull() & parse_plain_decimal("salary", None).isNull()
+    return rows.withColumn("malformed", F.col("uneven") | bad_age | bad_salary).drop("uneven")
+
+
+def employees_from_uploads(rows: DataFrame) -> DataFrame:
+    """Typed employees from the well-formed rows, exact repeats once."""
+    return (rows.where(~F.col("malformed")).select(*EMPLOYEE_COLUMNS).distinct()
+            .withColumn("age", F.col("age").cast("int"))
+            .withColumn("hire_date", parse_iso_date("hire_date"))
+            .withColumn("salary", parse_plain_decimal("salary", None)))
+
+
 def write_employees(employees: DataFrame, path: str) -> None:
     """Write the employee table, replacing any previous load."""
     employees.write.mode("overwrite").parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laborlens.sources import schemas
+from laborlens.sources.workspace import materialize
 
 # Roster snapshot tables are named by their effective date.
 ROSTER_TABLES = ["roster_2025_01_31", "roster_2025_02_14", "roster_2025_03_31"]
@@ -52,22 +53,43 @@ def read_snapshot(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     ])
 
 
+MALFORMED = "_malformed"
+
+
 def read_csv_upload(spark: SparkSession, path: str, schema: T.StructType | None = None
                     ) -> DataFrame:
-    """Read an uploaded CSV with a header row.
+    """Read an uploaded CSV with a header row; values belong to the column the header names.
 
-    With a declared ``schema`` nothing is inferred (the production path); without
-    one, column types are inferred from the data, which reads it twice.
+    With a declared ``schema`` its columns are returned in its order, whatever the order in
+    the file, plus ``_malformed``: the text of a row whose number of fields is not the
+    header's or whose values don't fit their types, else null. Without a schema, types are
+    inferred from the data, which reads it twice.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    declared = {f.name: f for f in schema.fields}
+    named = reader.csv(path).columns
+    in_file = T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in named]
+                           + [T.StructField(MALFORMED, T.StringType())])
+    rows = reader.schema(in_file).option("columnNameOfCorruptRecord", MALFORMED).csv(path)
+    return rows.select(*[F.col(f"`{f.name}`") if f.name in named else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in schema.fields], MALFORMED)
 
 
 def ingest_csv(spark: SparkSession, path: str, target: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Load a CSV upload into a Parquet table at ``target`` (replacing it)."""
-    read_csv_upload(spark, path, schema).write.mode("overwrite").parquet(target)
+    """Load a CSV upload into a Parquet table at ``target`` (replacing it).
+
+    Malformed rows are kept as text in the table ``<target>_malformed``.
+    """
+    rows = read_csv_upload(spark, path, schema)
+    if schema is not None:
+        rows = materialize(rows, "upload")  # both tables come from one reading
+        (rows.select(MALFORMED, F.lit(path).alias("file")).where(F.col(MALFORMED).isNotNull())
+         .write.mode("overwrite").parquet(f"{target.rstrip('/')}{MALFORMED}"))
+        rows = rows.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
+    rows.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -1,22 +1,24 @@
 """Where jobs write their own tables when the caller gives no path.
 
 On a cluster this is the shared folder named by ``spark.checkpoint.dir``, read
-from the session, never a machine-local temporary folder.
+from the session. Where it names none, a new folder on the default file system is
+used and set, which all executors of a cluster share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no output path given and spark.checkpoint.dir is not set; "
-            "set it to a folder shared by the cluster")
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        files = hadoop.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+        root = files.makeQualified(hadoop.Path(f"/tmp/laborlens-{uuid.uuid4().hex}")).toString()
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -24,7 +26,7 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), "laborlens", *parts])
 
 
-def materialize(df, name: str):
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table under the work folder and read it back.
 
     Used for small intermediates that feed several branches of one report: each
@@ -32,8 +34,6 @@ def materialize(df, name: str):
     this the inputs would be scanned once per branch. The written table also cuts
     the lineage, so a lost executor does not recompute it.
     """
-    import uuid
-
     spark = df.sparkSession
     path = work_path(spark, "materialized", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
