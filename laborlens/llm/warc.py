@@ -146,7 +146,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     record out or twice.
     """
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        records = (record(p.page_id, p.url, p.payload, None if pd.isna(p.refers_to) else int(p.refers_to), date)
+        records = (record(p.page_id, p.url, p.payload, None if p.refers_to is None else int(p.refers_to), date)
                    for batch in batches for p in batch.itertuples())
         for first in records:
             uri = f"{folder}/{uuid.uuid4().hex}.warc.zst"
@@ -154,8 +154,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                 count = write_archive(out, chain([first], records))
             yield pd.DataFrame({"file": [uri], "n_records": [count]})
 
-    return materialize(with_repeats(pages, min_bytes)
-                       .mapInPandas(write, "file string, n_records long"), "warc-files")
+    # As text, since a column of ids and nulls would reach Python as inexact floats.
+    rows = with_repeats(pages, min_bytes).withColumn("refers_to", F.col("refers_to").cast("string"))
+    return materialize(rows.mapInPandas(write, "file string, n_records long"), "warc-files")
 
 
 def read_archives(files: DataFrame) -> DataFrame:
