@@ -22,6 +22,11 @@ HOURS_PER_DAY = 8
 OVERTIME_MULTIPLIER = 1.5
 
 
+# What labor_sums adds up, in order.
+LABOR_SUMS = [*COST_COMPONENTS, "fte", *HOUR_MEASURES, "premiums", "bonuses", "cost", "absence_hours",
+              "absence_pay", "derived_overtime_hours", "overtime_estimate", "records"]
+
+
 def expand_dimensions(df: DataFrame, dimensions: dict[str, str | Column]) -> DataFrame:
     """One row per input row and dimension, with ``dimension`` and ``value`` columns.
 
@@ -102,13 +107,17 @@ def labor_sums(payroll: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame
         F.sum("_estimate").alias("overtime_estimate"),
         F.count(F.lit(1)).alias("records"),
     )
-    order = [*COST_COMPONENTS, "fte", *HOUR_MEASURES, "premiums", "bonuses", "cost",
-             "absence_hours", "absence_pay", "derived_overtime_hours", "overtime_estimate",
-             "records"]
     return sums.select(
         *by,
         *[_from_cents(F.col(f"_s_{k}")).alias(k) if k in summed_cents else F.col(k)
-          for k in order],
+          for k in LABOR_SUMS],
+    ).withColumn("absence_cost", to_double("absence_pay") / (DAYS_PER_YEAR * HOURS_PER_DAY))
+
+
+def roll_up(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``labor_sums`` of coarser groups, from those of finer ones."""
+    return sums.groupBy(*by).agg(
+        *[F.sum(c).cast(sums.schema[c].dataType).alias(c) for c in LABOR_SUMS]
     ).withColumn("absence_cost", to_double("absence_pay") / (DAYS_PER_YEAR * HOURS_PER_DAY))
 
 

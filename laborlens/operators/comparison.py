@@ -99,7 +99,8 @@ def kpi_verdicts(growth_rows: DataFrame) -> DataFrame:
     direction = (F.when(F.col("change") > 0, "up").when(F.col("change") < 0, "down")
                  .when(F.col("change") == 0, "flat"))
     verdict = (
-        F.when(F.col("change") == 0, "unchanged")
+        F.when(F.col("change").isNull(), None)  # a period without records
+        .when(F.col("change") == 0, "unchanged")
         .when(better.isNull(), "neutral")
         .when((F.col("change") > 0) == better, "good")
         .otherwise("bad")

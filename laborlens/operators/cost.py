@@ -46,25 +46,35 @@ def _is_all(values: Sequence[str] | str | None) -> bool:
     return len(values) == 0 or ALL in values
 
 
-def filter_payroll(payroll: DataFrame, entities: Sequence[str] | None = None,
-                   band_group: str | None = None, collar: str | None = None,
-                   location: str | None = None) -> DataFrame:
-    """Records matching every given filter (exact text; null matches nothing).
+def payroll_condition(entities: Sequence[str] | None = None, band_group: str | None = None,
+                      collar: str | None = None, location: str | None = None,
+                      exported: bool = False) -> Column:
+    """What records match every given filter (exact text; null matches nothing).
 
-    An empty or missing filter, or one holding ``All``, does not filter.
+    An empty or missing filter, or one holding ``All``, does not filter. With ``exported``
+    the columns have the export's names, so the condition can be applied at the scan.
     """
+    entity_column, collar_column = (("entity_function", "Blue_White_Collar") if exported
+                                    else ("entity", "collar"))
     cond = F.lit(True)
     if not _is_all(entities):
-        cond = cond & F.col("entity").isin(list(entities))
+        cond = cond & F.col(entity_column).isin(list(entities))
     if not _is_all(band_group):
         if band_group not in BAND_GROUPS:
             raise ValueError(f"unknown band group {band_group!r}")
         cond = cond & F.col("band").isin(BAND_GROUPS[band_group])
     if not _is_all(collar):
-        cond = cond & (F.col("collar") == F.lit(collar))
+        cond = cond & (F.col(collar_column) == F.lit(collar))
     if not _is_all(location):
         cond = cond & (F.col("location") == F.lit(location))
-    return payroll.where(F.coalesce(cond, F.lit(False)))
+    return cond
+
+
+def filter_payroll(payroll: DataFrame, entities: Sequence[str] | None = None,
+                   band_group: str | None = None, collar: str | None = None,
+                   location: str | None = None) -> DataFrame:
+    """Clean payroll records matching every given filter (see ``payroll_condition``)."""
+    return payroll.where(payroll_condition(entities, band_group, collar, location))
 
 
 def record_cost(payroll: DataFrame) -> DataFrame:
@@ -336,18 +346,14 @@ def monthly_cost(payroll: DataFrame, periods: DataFrame | None = None) -> DataFr
     with a missing or invalid date, or dated in another year, are left out one by
     one. ``periods`` (a ``period`` column) defaults to the periods in ``payroll``.
     """
-    costed = with_record_cost(payroll).where(
-        F.col("pay_date").isNotNull() & (F.year("pay_date") == F.col("period"))
-    )
-    monthly = costed.groupBy("period", F.month("pay_date").alias("month")).agg(
-        sum_amount("cost").alias("_cost")
-    )
-    if periods is None:
-        periods = payroll.select("period").distinct()
-    spine = periods.select("period", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    return spine.join(monthly, ["period", "month"], "left").select(
-        "period", "month", F.coalesce(to_double("_cost"), F.lit(0.0)).alias("cost"),
-    )
+    in_year = F.year("pay_date") == F.col("period")
+    months = range(1, 13)
+    wide = with_record_cost(payroll).groupBy("period").agg(*[
+        sum_amount(F.when(in_year & (F.month("pay_date") == m), F.col("cost"))).alias(f"_{m}") for m in months])
+    if periods is not None:
+        wide = periods.select("period").distinct().join(wide, "period", "left")
+    return wide.select("period", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("month"), F.coalesce(to_double(f"_{m}"), F.lit(0.0)).alias("cost")) for m in months])))
 
 
 def dimension_values(payroll: DataFrame, dimensions: dict[str, str] | None = None) -> DataFrame:

@@ -155,10 +155,10 @@ GROWTH_COMPONENTS = [
 ]
 
 
-def projected_growth(payroll: DataFrame, projection: DataFrame) -> DataFrame:
+def projected_growth(baseline: Column, projection: DataFrame) -> DataFrame:
     """Percent change from the baseline to each scenario's projection, to 2
     decimals (half-even); null when the baseline is 0."""
-    out = _with_baseline(projection, baseline_row(payroll))
+    out = _with_baseline(projection, baseline)
     rows = []
     for name, cols in GROWTH_COMPONENTS:
         base = sum((_b(c) for c in cols[1:]), _b(cols[0]))

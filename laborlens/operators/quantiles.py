@@ -7,12 +7,12 @@ scale, so the exact median here is a two-pass selection:
 1. Per group, the count ``n`` and approximate quantiles just below and above the
    middle (``percentile_approx``, a mergeable sketch with rank error at most
    ``n / accuracy``).
-2. Count the rows below the lower bound, and rank only the rows between the two
-   bounds, a band of about ``2 * margin * n / accuracy`` rows, to pick the exact
-   middle values.
+2. Count the rows below the lower bound and, between the two bounds (a band of about
+   ``2 * margin * n / accuracy`` rows), the rows of each distinct value. Running
+   counts over the distinct values give the exact middle ones, so many equal values
+   are no burden on one task.
 
-Groups whose band misses the middle (not expected from the sketch's guarantee)
-fall back to Spark's exact ``median`` for those groups only.
+The margin is several times the sketch's rank error, so the middle is in the band.
 """
 
 from __future__ import annotations
@@ -69,20 +69,13 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str,
         F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below")
     )
     band = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    ranked = join_on_keys(band, below, keys).withColumn(
-        "_rank",
-        F.col("_below") + F.row_number().over(Window.partitionBy(*keys).orderBy("_v")),
-    )
-    picked = ranked.where((F.col("_rank") == F.col("_k1")) | (F.col("_rank") == F.col("_k2")))
-    found = picked.groupBy(*keys).agg(
-        F.sum(F.when(F.col("_rank") == F.col("_k1"), F.col("_v"))).alias("_m1"),
-        F.sum(F.when(F.col("_rank") == F.col("_k2"), F.col("_v"))).alias("_m2"),
-    ).select(*keys, ((F.col("_m1") + F.col("_m2")) / 2).alias(out))
-    missed = join_on_keys(bounds.select(*keys), found.where(F.col(out).isNotNull()), keys,
-                          "left_anti")
-    fallback = (
-        join_on_keys(rows, missed, keys, "left_semi")
-        .groupBy(*keys).agg(F.median("_v").alias(out))
-    )
-    medians = found.where(F.col(out).isNotNull()).unionByName(fallback)
+    counts = band.groupBy(*keys, "_v", "_k1", "_k2").agg(F.count(F.lit(1)).alias("_same"))
+    upto = F.col("_below") + F.sum("_same").over(Window.partitionBy(*keys).orderBy("_v"))
+    placed = join_on_keys(counts, below, keys).withColumn("_last", upto)
+
+    def value_at(rank: str) -> Column:
+        here = (F.col(rank) <= F.col("_last")) & (F.col(rank) > F.col("_last") - F.col("_same"))
+        return F.max(F.when(here, F.col("_v")))
+
+    medians = placed.groupBy(*keys).agg(((value_at("_k1") + value_at("_k2")) / 2).alias(out))
     return join_on_keys(stats.select(*keys, *extras), medians, keys, "left")

@@ -2,8 +2,8 @@
 projection figure for all pay periods, as long rows
 ``(section, period, scenario_id, item, metric, value)``.
 
-The payroll is aggregated once, in one ``Expand``: per period for the whole
-payroll and per entity, collar, location, band and pay month. That small result
+The payroll is aggregated once, by period, entity, collar, location, band and pay
+month, and rolled up to each of these. That small result
 is written once to the work folder, and every figure (totals, breakdowns,
 bridges, hours metrics, overtime, premiums, year-over-year growth and verdicts,
 dimension tables, monthly cost and the hiring projections) derives from it.
@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from laborlens.functions.expressions import ratio, to_double
 from laborlens.operators import comparison, cost, hours, projection
-from laborlens.operators.common import expand_dimensions, labor_sums, rank_within, share_within
+from laborlens.operators.common import (
+    expand_dimensions,
+    labor_sums,
+    rank_within,
+    roll_up,
+    share_within,
+)
 from laborlens.plans.payroll_reports import BASE_PERIOD, CURRENT_PERIOD
 from laborlens.plans.projections import REFERENCE_PERIOD
 from laborlens.sources.payroll import load_payroll
@@ -45,18 +51,27 @@ def dashboard_sums(payroll: DataFrame) -> DataFrame:
     """Exact sums per period and ``(dimension, value)``: ``all`` (the whole
     period), entity, collar, location, band, and ``month`` (pay month of records
     dated in their own period's year; other records have a null month)."""
-    in_year = F.col("pay_date").isNotNull() & (F.year("pay_date") == F.col("period"))
+    in_year = F.year("pay_date") == F.col("period")
+    # Records are added up once, per combination; only those few sums are copied per dimension.
+    fine = labor_sums(payroll.withColumn("month", F.when(in_year, F.month("pay_date"))),
+                      ["period", *DIMENSIONS, "month"])
     dims: dict[str, str | Column] = {"all": F.lit(None).cast("string")}
     dims.update({d: d for d in DIMENSIONS})
-    dims["month"] = F.when(in_year, F.month("pay_date"))
-    return labor_sums(expand_dimensions(payroll, dims), ["period", "dimension", "value"])
+    dims["month"] = "month"
+    return roll_up(expand_dimensions(fine, dims), ["period", "dimension", "value"])
 
 
-def labor_cost_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every figure of the cost dashboard, for all periods, in one run."""
+def labor_cost_dashboard(spark: SparkSession, tables_dir: str, entities: list[str] | None = None,
+                         band_group: str | None = None, collar: str | None = None) -> DataFrame:
+    """Every figure of the cost dashboard, for all periods, in one run.
+
+    ``entities``, ``band_group`` and ``collar`` filter the payroll behind all figures, as in
+    ``operators.cost.payroll_condition``.
+    """
+    chosen = cost.payroll_condition(entities, band_group, collar, exported=True)
     # The sums have one row per period and dimension value; read as a single
     # partition, every window and regrouping over them needs no shuffle.
-    sums_all = materialize(dashboard_sums(load_payroll(spark, tables_dir)),
+    sums_all = materialize(dashboard_sums(load_payroll(spark, tables_dir, where=chosen)),
                            "dashboard_sums").coalesce(1)
     sums = sums_all.where(F.col("dimension") == "all").drop("dimension", "value")
     dims = sums_all.where(F.col("dimension").isin(DIMENSIONS))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from laborlens.operators import history as h
 from laborlens.sources.history_store import RunStore, VersionedStore, write_set_aside
-from laborlens.sources.tables import ROSTER_TABLES, read_snapshot, snapshot_date
+from laborlens.sources.tables import read_snapshot, roster_tables, snapshot_date
 from laborlens.sources.workspace import work_path
 
 RUN = "run"
@@ -129,8 +129,8 @@ def canonical(history: DataFrame, layout: h.Layout = h.DEFAULT) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, tables_dir: str) -> list[tuple[DataFrame, date]]:
-    named = sorted(ROSTER_TABLES, key=snapshot_date)
-    return [(read_snapshot(spark, tables_dir, t), snapshot_date(t)) for t in named]
+    return [(read_snapshot(spark, tables_dir, t), snapshot_date(t))
+            for t in roster_tables(spark, tables_dir)]
 
 
 def history_rewrite_job(spark: SparkSession, tables_dir: str, store_path: str | None = None

@@ -25,13 +25,13 @@ from laborlens.sources.staff import (
     parse_staff_uploads,
     write_employees,
 )
-from laborlens.sources.tables import ROSTER_TABLES, read_table, table_path, table_row_counts
+from laborlens.sources.tables import read_table, roster_tables, table_path, table_row_counts
 from laborlens.sources.workspace import materialize, work_path
 
-# Tables checked after a load, in report order.
+# Tables checked after a load, beside all roster snapshots.
 LOADED_TABLES = [
-    "staff", "timesheets", "payroll_records", *ROSTER_TABLES, "hire_rates",
-    "band_hiring_costs", "hiring_plans", "report_requests",
+    "staff", "timesheets", "payroll_records", "hire_rates", "band_hiring_costs", "hiring_plans",
+    "report_requests",
 ]
 
 
@@ -76,7 +76,8 @@ def staff_csv_ingest(spark: SparkSession, tables_dir: str, target: str | None =
 
 def load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows of each loaded table, repeated rows included."""
-    return table_row_counts({t: read_table(spark, tables_dir, t) for t in LOADED_TABLES})
+    names = [*LOADED_TABLES, *roster_tables(spark, tables_dir)]
+    return table_row_counts({t: read_table(spark, tables_dir, t) for t in names})
 
 
 PAYROLL_LOAD_SQL = CLEAN_PAYROLL + """
@@ -87,5 +88,6 @@ SELECT record_id, employee_id, period, pay_date, entity, collar, band, location,
 FROM payroll
 """
 LOAD_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in LOADED_TABLES
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
+    for t in [*LOADED_TABLES, "roster_2025_01_31", "roster_2025_02_14", "roster_2025_03_31"]
 )

@@ -580,8 +580,8 @@ def _sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filtered_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the selected entities, band group and collar."""
-    p = cost.filter_payroll(load_payroll(spark, tables_dir), SELECTED_ENTITIES,
-                            SELECTED_BAND_GROUP, SELECTED_COLLAR)
+    p = load_payroll(spark, tables_dir, where=cost.payroll_condition(
+        SELECTED_ENTITIES, SELECTED_BAND_GROUP, SELECTED_COLLAR, exported=True))
     return p.select("record_id", "period", "entity", "band", "collar", "location")
 
 

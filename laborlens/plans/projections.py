@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.operators import cost, projection
+from laborlens.operators.common import labor_sums
 from laborlens.plans.payroll_reports import CLEAN_PAYROLL
 from laborlens.sources.payroll import load_payroll
 from laborlens.sources.tables import read_table
-from laborlens.sources.workspace import work_path
+from laborlens.sources.workspace import materialize, work_path
 
 # Pay period whose payroll is the projection baseline.
 REFERENCE_PERIOD = 2024
@@ -61,9 +62,11 @@ def hire_cost_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def projected_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Percent change from the baseline to each scenario's projection, per component."""
-    payroll = _baseline_payroll(spark, tables_dir)
-    proj = projection.project_hires(payroll, _priced_plan(spark, tables_dir))
-    return projection.projected_growth(payroll, proj)
+    # One row, written once: both steps compare with it.
+    sums = materialize(labor_sums(_baseline_payroll(spark, tables_dir), []), "baseline")
+    baseline = projection.baseline_from_sums(sums)
+    proj = projection.project_hires(None, _priced_plan(spark, tables_dir), baseline=baseline)
+    return projection.projected_growth(baseline, proj)
 
 
 def hiring_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,8 +101,8 @@ def projection_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
 def scoped_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projection over the selected entities and band group; only hires in the
     selected entities count, and every scenario is reported."""
-    payroll = cost.filter_payroll(_baseline_payroll(spark, tables_dir), SCOPED_ENTITIES,
-                                  SCOPED_BAND_GROUP)
+    payroll = load_payroll(spark, tables_dir, [REFERENCE_PERIOD], cost.payroll_condition(
+        SCOPED_ENTITIES, SCOPED_BAND_GROUP, exported=True))
     plan = _priced_plan(spark, tables_dir)
     counted = plan.where(F.col("entity").isin(SCOPED_ENTITIES))
     return projection.project_hires(payroll, counted, scenarios=plan)

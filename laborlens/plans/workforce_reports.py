@@ -9,6 +9,7 @@ dialect, used by the test suite.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from laborlens.operators.workforce_report import workforce_report as answer_requ
 from laborlens.sources.requests import parse_requests
 from laborlens.sources.staff import load_staff, load_timesheets
 from laborlens.sources.tables import read_table
+from laborlens.sources.workspace import work_path
 
 # Date tenure is measured to.
 AS_OF = date(2025, 4, 30)
@@ -69,8 +71,13 @@ def workday_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def workforce_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Panels answering every parsable request in ``report_requests``."""
-    requests, _set_aside = parse_requests(read_table(spark, tables_dir, "report_requests"))
+    """Panels answering every parsable request in ``report_requests``.
+
+    Requests that do not parse are written beside the report, with their id, as
+    ``rejected_requests`` in a folder of its own under the work folder.
+    """
+    requests, set_aside = parse_requests(read_table(spark, tables_dir, "report_requests"))
+    set_aside.write.parquet(work_path(spark, "workforce_report", uuid.uuid4().hex, "rejected_requests"))
     return answer_requests(requests, load_staff(spark, tables_dir),
                            load_timesheets(spark, tables_dir), AS_OF)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.functions.expressions import (
@@ -126,16 +126,18 @@ def read_periods(spark: SparkSession, sources: dict[int, str]) -> DataFrame:
 
 
 def load_payroll(spark: SparkSession, tables_dir: str,
-                 periods: list[int] | None = None) -> DataFrame:
+                 periods: list[int] | None = None, where: Column | None = None) -> DataFrame:
     """Distinct, cleaned payroll records of a tables folder.
 
-    ``periods`` restricts the load before deduplication (copies of a record
-    share its period), so the predicate reaches the Parquet scan and skips row
-    groups or partitions of other periods.
+    ``periods`` and ``where`` (a condition on the export's columns) restrict the load
+    before deduplication, since copies of a record are equal. So they reach the Parquet
+    scan and skip row groups or partitions.
     """
     raw = read_payroll_records(spark, tables_dir)
     if periods is not None:
         raw = raw.where(F.col("period").isin(list(periods)))
+    if where is not None:
+        raw = raw.where(where)
     return normalize_payroll(dedupe_records(raw))
 
 

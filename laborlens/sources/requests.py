@@ -29,8 +29,12 @@ def parse_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     body = strip_code_fence(F.col("request_json"))
     staged = requests.select("request_id", "request_json", body.alias("_body"))
-    # json_object_keys is null unless the text is a valid JSON object
-    is_object = F.json_object_keys("_body").isNotNull()
+    # json_object_keys is null unless the text begins with a JSON object. Nothing may follow
+    # it: in brackets it has to be an array of one. Filters, where given, are an object too.
+    filters = F.get_json_object("_body", "$.filters")
+    is_object = (F.json_object_keys("_body").isNotNull() & (F.json_array_length(F.concat(F.lit("["), "_body", F.lit("]"))) == 1)
+                 & (filters.isNull() | F.json_object_keys(filters).isNotNull()))
+    is_object = F.coalesce(is_object, F.lit(False))
     parsed = staged.where(is_object).select(
         "request_id", F.from_json("_body", REPORT_REQUEST_BODY).alias("_r"))
     ok = parsed.select(

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laborlens.sources import schemas
+from laborlens.sources.history_store import FileSystemAt
 from laborlens.sources.workspace import materialize
 
 # Roster snapshot tables are named by their effective date.
-ROSTER_TABLES = ["roster_2025_01_31", "roster_2025_02_14", "roster_2025_03_31"]
+_ROSTER = re.compile(r"^(roster_\d{4}_\d{2}_\d{2})(\.parquet)?\Z")
 _DATED_NAME = re.compile(r"(\d{4})_(\d{2})_(\d{2})")
 
 
@@ -39,6 +40,12 @@ def snapshot_date(name: str) -> date:
     return date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
 
 
+def roster_tables(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Names of the roster snapshots in a folder, oldest first, however many there are."""
+    names = {m.group(1) for n in FileSystemAt(spark, tables_dir).children() if (m := _ROSTER.match(n))}
+    return sorted(names, key=snapshot_date)
+
+
 def read_snapshot(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a roster snapshot with its own columns, typed as declared.
 

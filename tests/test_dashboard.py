@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from laborlens.operators.cost import TOTALS_COLUMNS
+from laborlens.operators.cost import TOTALS_COLUMNS, filter_payroll, labor_totals
 from laborlens.plans import dashboard, payroll_reports, projections
+from laborlens.sources.payroll import load_payroll
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -58,3 +59,13 @@ def test_dashboard_dimension_and_month_sections_match_reports(spark, folder):
     got = dash.where((F.col("section") == "top_overtime_entities") & (F.col("metric") == "rank"))
     assert got.count() == top.count()
     dash.unpersist()
+
+
+def test_dashboard_filters_reach_every_payroll_figure(spark, sf001):
+    dash = dashboard.labor_cost_dashboard(spark, sf001, entities=["Propulsion"], band_group="below BIII")
+    got = {r["period"]: r["value"] for r in dash.where("section = 'totals' and metric = 'cost'").collect()}
+    chosen = filter_payroll(load_payroll(spark, sf001), ["Propulsion"], "below BIII")
+    want = {r["period"]: r["cost"] for r in labor_totals(chosen).collect()}
+    assert got == want and want
+    entities = dash.where("section = 'by_dimension' and item like 'entity:%'").select("item").distinct()
+    assert [r[0] for r in entities.collect()] == ["entity:Propulsion"]

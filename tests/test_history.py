@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from laborlens.operators import history as h
 from laborlens.plans import history_jobs as hj
 from laborlens.sources.history_store import RunStore, VersionedStore
-from laborlens.sources.tables import ROSTER_TABLES, read_snapshot, snapshot_date
+from laborlens.sources.tables import read_snapshot, roster_tables, snapshot_date
 from tests import history_model as model
 from tests.oracle import assert_matches, duckdb_connection
 

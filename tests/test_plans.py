@@ -54,3 +54,15 @@ def test_dimension_windows_are_partitioned(spark, tables):
 def test_timesheet_dedupe_shuffles_on_entry_id(spark, tables):
     plan = _plan(workforce_reports.hours_by_work_type(spark, tables))
     assert "hashpartitioning(entry_id" in plan
+
+
+def test_selections_reach_the_scan(spark, tables):
+    for query in (payroll_reports.filtered_payroll, projections.scoped_projection):
+        scans = [line for line in _plan(query(spark, tables)).splitlines()
+                 if "FileScan parquet" in line and "entity_function" in line and "record_id" in line]
+        assert scans and all("In(entity_function" in s and "In(band" in s for s in scans)
+
+
+def test_payroll_is_read_once(spark, tables):
+    for query in (payroll_reports.monthly_cost, payroll_reports.filtered_payroll):
+        assert _plan(query(spark, tables)).count("payroll_records.parquet") == 1
