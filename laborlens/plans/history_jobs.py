@@ -151,6 +151,21 @@ def history_append_job(spark: SparkSession, tables_dir: str, store_path: str | N
     return canonical(read_appended_history(spark, store_path))
 
 
+def history_catch_up(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Apply every snapshot of a folder that is newer than the stored history, oldest first.
+
+    Each is one run of the append job, whole, however many files hold it. With nothing
+    waiting the history stays as it is.
+    """
+    store_path = store_path or work_path(spark, "history_append", uuid.uuid4().hex)
+    stored = read_appended_history(spark, store_path)
+    newest = None if stored is None else stored.agg(F.max(h.DATE)).first()[0]
+    for snap, as_of in _snapshots(spark, tables_dir):
+        if newest is None or as_of > newest:
+            apply_append(spark, snap, store_path, as_of)
+    return canonical(read_appended_history(spark, store_path))
+
+
 def _stand_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.stamp_snapshots(_snapshots(spark, tables_dir))
 

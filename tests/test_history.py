@@ -125,7 +125,7 @@ def test_matches_reference_sql(spark, query, sql, folder):
 
 def _model_input(spark, tables):
     out = []
-    for t in sorted(ROSTER_TABLES, key=snapshot_date):
+    for t in roster_tables(spark, tables):
         df = read_snapshot(spark, tables, t)
         out.append(([r.asDict() for r in df.collect()], df.columns, snapshot_date(t)))
     return out
@@ -151,7 +151,7 @@ def test_rerun_of_last_snapshot_adds_nothing(spark, folder, store):
     hj.history_rewrite_job(spark, tables, store + "_rw")
     before_a = hj.read_appended_history(spark, store).count()
     before_r = VersionedStore(spark, store + "_rw").read().count()
-    last = sorted(ROSTER_TABLES, key=snapshot_date)[-1]
+    last = roster_tables(spark, tables)[-1]
     snap = read_snapshot(spark, tables, last)
     assert hj.apply_append(spark, snap, store, snapshot_date(last)) is None
     assert hj.read_appended_history(spark, store).count() == before_a
@@ -213,3 +213,20 @@ def test_roster_turnover_small_case(spark):
     assert (rows["A"]["headcount_start"], rows["A"]["headcount_end"], rows["A"]["moved_out"]) == (2, 1, 1)
     assert (rows["B"]["joiners"], rows["B"]["leavers"], rows["B"]["moved_in"]) == (1, 1, 1)
     assert rows["B"]["leaver_rate_pct"] == 100.0
+
+
+def test_catch_up_applies_waiting_snapshots_once_in_date_order(spark, store):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    folder = f"{store}_waiting"
+    names = roster_tables(spark, tables)
+    # January's and February's rows come back under later dates, as several files.
+    again = {"roster_2025_04_30": names[0], "roster_2025_05_31": names[1]}
+    for name, source in ({n: n for n in names} | again).items():
+        read_snapshot(spark, tables, source).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+        if name == names[0]:
+            assert hj.history_catch_up(spark, folder, store).count() > 0
+    got = hj.history_catch_up(spark, folder, store)
+    expected, cols = model.append_job(_model_input(spark, folder))
+    assert got.columns == cols
+    assert _rows(got, cols) == sorted((tuple(r.get(c) for c in cols) for r in expected), key=_key)
+    assert hj.history_catch_up(spark, folder, store).count() == len(expected)
