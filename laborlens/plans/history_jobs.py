@@ -151,18 +151,24 @@ def history_append_job(spark: SparkSession, tables_dir: str, store_path: str | N
     return canonical(read_appended_history(spark, store_path))
 
 
+def apply_waiting(spark: SparkSession, tables_dir: str, store_path: str, through: date | None = None,
+                  layout: h.Layout = h.DEFAULT) -> None:
+    """Append every snapshot of a folder that is newer than the stored history, oldest
+    first, each whole; with ``through``, only those up to that date."""
+    stored = RunStore(spark, store_path).read()
+    newest = None if stored is None else stored.agg(F.max(layout.date)).first()[0]
+    for snap, as_of in _snapshots(spark, tables_dir):
+        if (newest is None or as_of > newest) and (through is None or as_of <= through):
+            apply_append(spark, snap, store_path, as_of, layout)
+
+
 def history_catch_up(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
-    """Apply every snapshot of a folder that is newer than the stored history, oldest first.
+    """Bring the stored history up to date with the snapshots waiting in a folder.
 
-    Each is one run of the append job, whole, however many files hold it. With nothing
-    waiting the history stays as it is.
+    Each is one run of the append job. With nothing waiting the history stays as it is.
     """
     store_path = store_path or work_path(spark, "history_append", uuid.uuid4().hex)
-    stored = read_appended_history(spark, store_path)
-    newest = None if stored is None else stored.agg(F.max(h.DATE)).first()[0]
-    for snap, as_of in _snapshots(spark, tables_dir):
-        if newest is None or as_of > newest:
-            apply_append(spark, snap, store_path, as_of)
+    apply_waiting(spark, tables_dir, store_path)
     return canonical(read_appended_history(spark, store_path))
 
 

@@ -1,17 +1,17 @@
-"""The appended roster history, maintained as snapshot files arrive in a folder.
-
-Each arriving Parquet file is one snapshot, dated by the ``YYYY_MM_DD`` in its
-name. The file stream source tracks which files were processed (checkpointed),
-and each micro-batch applies its snapshots in date order with the append job
-(``plans.history_jobs.apply_append``). Only file names reach the driver, never
-rows. A batch replayed after a failure finds its snapshots already applied:
-a snapshot older than the stored history is skipped, and one with the stored
-date appends nothing, so no snapshot is applied twice.
+"""The appended roster history, maintained as snapshots arrive in a folder.
+
+A snapshot is one Parquet file or a folder of any number of them, dated by the
+``YYYY_MM_DD`` in its name. It has to be moved into the landing folder complete, by a
+rename. The file stream source tells which files are new (checkpointed); a
+micro-batch then applies, whole and in date order, every snapshot up to the newest
+one it has files of that is newer than the stored history. So the history does not
+depend on how a snapshot is split into files or batches, and no snapshot is applied
+twice. Only file names reach the driver, never rows.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,49 +19,32 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from laborlens.operators.history import DEFAULT, Layout
-from laborlens.plans.history_jobs import RUN, apply_append
+from laborlens.plans.history_jobs import RUN, apply_waiting
 from laborlens.sources.history_store import RunStore
-from laborlens.sources.schemas import ROSTER_COLUMNS
 from laborlens.sources.tables import snapshot_date
 
 
-def _read_snapshot_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    declared = {f.name: f.dataType for f in ROSTER_COLUMNS.fields}
-    df = spark.read.parquet(*paths)
-    return df.select([F.col(c).cast(declared[c]).alias(c) if c in declared else F.col(c)
-                      for c in df.columns])
-
-
-def apply_arrived(spark: SparkSession, paths: list[str], store_path: str,
-                  layout: Layout = DEFAULT) -> None:
-    """Apply arrived snapshot files to the history, oldest date first."""
-    by_date = defaultdict(list)
-    for p in paths:
-        by_date[snapshot_date(p.rstrip("/").rsplit("/", 1)[-1])].append(p)
-    for as_of in sorted(by_date):
-        stored = RunStore(spark, store_path).read()
-        if stored is not None:
-            newest = stored.agg(F.max(layout.date)).first()[0]
-            if newest is not None and as_of < newest:
-                continue  # applied before a restart
-        apply_append(spark, _read_snapshot_files(spark, by_date[as_of]), store_path, as_of, layout)
+def _arrival_date(file: str, landing_dir: str) -> date:
+    """Date of the snapshot that a file belongs to: the file's own or its folder's."""
+    folder = landing_dir.rstrip("/").rpartition("/")[2]
+    return snapshot_date(file.rpartition(f"/{folder}/")[2].split("/")[0])
 
 
 def start_history_stream(spark: SparkSession, landing_dir: str, store_path: str,
                          checkpoint_path: str, available_now: bool = True,
                          max_files_per_trigger: int | None = 1,
                          layout: Layout = DEFAULT) -> StreamingQuery:
-    """Start applying snapshot files that arrive in ``landing_dir``."""
+    """Start applying snapshots that arrive in ``landing_dir``."""
     key_only = T.StructType([T.StructField(layout.key, T.StringType(), True)])
-    reader = spark.readStream.schema(key_only)
+    reader = spark.readStream.schema(key_only).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.parquet(landing_dir).select(F.input_file_name().alias("file"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        paths = sorted(r["file"] for r in batch.select("file").distinct().collect())
-        if paths:
-            apply_arrived(batch.sparkSession, paths, store_path, layout)
+        dates = [_arrival_date(r["file"], landing_dir) for r in batch.select("file").distinct().collect()]
+        if dates:
+            apply_waiting(batch.sparkSession, landing_dir, store_path, max(dates), layout)
 
     writer = (files.writeStream.foreachBatch(apply_batch)
               .option("checkpointLocation", checkpoint_path))

@@ -96,3 +96,17 @@ def test_history_stream_applies_arrivals_in_date_order(spark):
         ("3", date(2024, 2, 29)): "New Employee",
     }
     assert read_history(spark, store).where(F.col("Employee_ID") == "1").count() == 1
+
+
+def test_snapshots_in_several_files_give_the_same_history(spark):
+    root = work_path(spark, "test_hstream", uuid.uuid4().hex)
+    landing, store = f"{root}/landing", f"{root}/store"
+    schema = "Employee_ID string, Department string"
+    first = [("1", "A"), ("2", "B"), ("3", "C"), ("3", "X")]  # conflicting rows of 3 are set aside
+    second = [("1", "A"), ("2", "C"), ("4", "D")]
+    for name, rows in (("roster_2024_01_31", first), ("roster_2024_02_29", second)):
+        spark.createDataFrame(rows, schema).repartition(4).write.parquet(f"{landing}/{name}.parquet")
+        start_history_stream(spark, landing, store, f"{root}/ckpt").awaitTermination()
+    got = {(r["Employee_ID"], r["Effective_Date"].month): r["Note"] for r in read_history(spark, store).collect()}
+    assert got == {("1", 1): "Original/1", ("2", 1): "Original/1", ("2", 2): "Changed Department",
+                   ("4", 2): "New Employee"}
