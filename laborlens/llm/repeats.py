@@ -26,7 +26,7 @@ LENGTH = 400
 GRAM = 100  # bytes per hashed k-gram
 # Bytes indexed together, and different stretches of one hash from which its windows are
 # counted one by one instead, spread over all tasks.
-INDEX_BYTES, CROWDED = 4 << 20, 2_000
+INDEX_BYTES, CROWDED = 64 << 10, 2_000
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -58,21 +58,27 @@ def stretches(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Suffixes in order, by sorting pairs of ranks of doubling length; all must differ."""
+    """Suffixes in order, by sorting pairs of ranks of doubling length; all must differ.
+
+    A rank is the place of the first suffix that is equal so far, so only suffixes that
+    still share theirs are sorted again.
+    """
     n = len(symbols)
     padded = np.append(symbols + 1, [0, 0]).astype(np.int64)
     key = (padded[:n] << 42) | (padded[1:n + 1] << 21) | padded[2:n + 2]
-    step = 3
+    order = np.argsort(key)
+    places, key, step = np.arange(n), key[order], 3
+    rank = np.zeros(n + 1, np.int64)
     while True:
-        order = np.argsort(key, kind="stable")
-        new = np.append(True, key[order][1:] != key[order][:-1])
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(new)
-        if new.all():
+        new = np.append(True, key[1:] != key[:-1])
+        rank[order[places]] = np.maximum.accumulate(np.where(new, places, 0))
+        places = places[~(new & np.append(new[1:], True))]
+        if not len(places):
             return order
-        key = rank << 32
-        key[:max(0, n - step)] |= rank[step:]
-        step *= 2
+        tied = order[places]
+        key = (rank[tied] << 32) | rank[np.minimum(tied + step, n)]
+        again = np.argsort(key)
+        order[places], key, step = tied[again], key[again], 2 * step
 
 
 def matching_lengths(texts: list[np.ndarray]) -> np.ndarray:
