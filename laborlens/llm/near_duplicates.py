@@ -36,6 +36,8 @@ SIMILARITY = 80  # percent
 # rare ones whose shingles fill too few cells, use each shingle as a cell of its own.
 CELLS, SINGLE = 0.6, 32
 OWN_CELLS = 64  # added to a band's number where each shingle is its own cell
+# Rounds of comparing one node per cell, before all remaining pairs between groups are compared.
+MOST_TURNS = 3
 ROWS = 500_000  # rows that a task hands on at a time
 
 
@@ -128,26 +130,28 @@ def _hamming(a: Column, b: Column) -> Column:
                        F.lit(0), lambda total, x: total + x)
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, similarity: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose sets are similar enough."""
-    def side(name: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
-                            F.col("bits").alias(f"bits_{name}"), F.col("doc_id").alias(f"doc_{name}"))
+def _may_be_similar(similarity: int) -> Column:
+    """What sizes and bit sketches of the nodes ``a`` and ``b`` allow."""
+    return ((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * similarity)
+            & (_hamming(F.col("bits_a"), F.col("bits_b")) * (100 + similarity)
+               <= (F.col("n_a") + F.col("n_b")) * (100 - similarity)))
 
-    both = F.col("n_a") + F.col("n_b")
-    likely = materialize(
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * similarity)
-        .filter(_hamming(F.col("bits_a"), F.col("bits_b")) * (100 + similarity) <= both * (100 - similarity))
-        .select("a", "b", "doc_a", "doc_b"), "likely-pairs")
 
+def _side(nodes: DataFrame, name: str, *more: Column) -> DataFrame:
+    return nodes.select(*more, F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                        F.col("bits").alias(f"bits_{name}"), F.col("doc_id").alias(f"doc_{name}"))
+
+
+def _links(likely: DataFrame, docs: DataFrame, words: int, similarity: int) -> DataFrame:
+    """Those of the pairs (``a``, ``b`` with ``doc_a``, ``doc_b``) whose sets are similar enough."""
     @F.pandas_udf("array<long>")
     def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield batch.map(lambda text: shingle_hashes(text, words).view(np.int64))
 
     needed = likely.select(F.col("doc_a").alias("doc_id")).union(likely.select("doc_b")).distinct()
-    sets = materialize(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
+    # A merge join at every size: how many texts are needed grows with the corpus.
+    sets = materialize(docs.select("doc_id", "text").join(needed.hint("merge"), "doc_id", "left_semi")
                        .select("doc_id", shingles(F.col("text")).alias("shingles")), "candidate-sets")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (likely.join(sets.select(F.col("doc_id").alias("doc_a"), F.col("shingles").alias("set_a")), "doc_a")
@@ -176,29 +180,68 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, similarity: int =
     by_key = Window.partitionBy("key")
     frequent_first = Window.partitionBy("node", "band").orderBy(F.desc("n"), "key")
     shared = materialize(
-        _keys(docs, words, similarity).dropDuplicates(["key", "node"])
+        _keys(docs, words, similarity)
+        .repartition("key").dropDuplicates(["key", "node"])  # one shuffle serves both this and the count
         .withColumn("n", F.count("*").over(by_key)).filter("n > 1")
+        .withColumn("weight", F.sum("n").over(Window.partitionBy("node", "band")))
         .withColumn("place", F.row_number().over(frequent_first)).filter("place > spare")
-        .select("key", "node"), "shared-cells")
-
-    first = shared.groupBy("key").agg(F.min("node").alias("a"))
-    star = materialize(shared.join(first, "key").filter("node != a")
-                       .select("a", F.col("node").alias("b")).distinct(), "pairs")
-    links = materialize(_links(star, nodes, docs, words, similarity), "similar")
-    groups = connected_components(links)
-
-    placed = (shared.join(groups, "node", "left")
-              .select("key", "node", F.coalesce("component", "node").alias("part")))
-    parts = placed.select("key", "part").distinct()
-    split = parts.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    split = materialize(placed.join(split, "key", "left_semi"), "split-cells")
-    parts = split.select("key", "part").distinct()
-    across = (parts.withColumnRenamed("part", "p").join(parts.withColumnRenamed("part", "q"), "key").filter("p < q")
-              .join(split.select("key", F.col("part").alias("p"), F.col("node").alias("x")), ["key", "p"])
-              .join(split.select("key", F.col("part").alias("q"), F.col("node").alias("y")), ["key", "q"])
-              .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-              .join(star, ["a", "b"], "left_anti"))
-    more = materialize(_links(across, nodes, docs, words, similarity), "similar")
+        .select("key", "node", "weight"), "shared-cells")
+
+    # One node per cell is compared with the others there, a different one each time, as
+    # long as that joins groups. Cells whose nodes are all in one group are done. The first
+    # is the node whose cells are the most common ones: the original among its edited copies.
+    links, tried, split = None, None, shared.withColumn("part", F.col("node")).join(nodes, "node")
+    for turn in range(MOST_TURNS):
+        order = F.struct(F.xxhash64("node", F.lit(turn)) if turn else -F.col("weight"),
+                         F.col("node").alias("a"), F.col("part").alias("of"))
+        leader = split.groupBy("key").agg(F.min(order).alias("first")).select("key", "first.a", "first.of")
+        pairs = (split.join(leader, "key").filter("part != of")
+                 .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "pairs")
+        likely = materialize(pairs.join(_side(nodes, "a"), "a").join(_side(nodes, "b"), "b")
+                             .filter(_may_be_similar(similarity)).select("a", "b", "doc_a", "doc_b"), "likely-pairs")
+        new = materialize(_links(likely, docs, words, similarity), "similar")
+        joined = not new.isEmpty()
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        links = new if links is None else links.unionByName(new)
+        if joined or turn == 0:
+            groups = connected_components(links)
+            placed = (split.drop("part").join(groups, "node", "left")
+                      .withColumn("part", F.coalesce("component", "node")).drop("component"))
+            split = materialize(placed.withColumn("several", F.min("part").over(by_key) != F.max("part").over(by_key))
+                                .filter("several").drop("several"), "split-cells")
+        if not joined:
+            break
+
+    def parts(name: str, part: str) -> DataFrame:
+        return split.groupBy("key", F.col("part").alias(part)).agg(
+            F.count("*").alias(f"size_{name}"), F.min("n_shingles").alias(f"low_{name}"),
+            F.max("n_shingles").alias(f"n_{name}"), F.first("bits").alias(f"bits_{name}"))
+
+    def members(name: str, part: str) -> DataFrame:
+        return _side(split, name, F.col("key"), F.col("part").alias(part))
+
+    # Sizes and sketches are compared inside the joins, which hand on likely pairs only. Of
+    # groups with several members only the range of sizes is compared at first; the members
+    # of the larger group then meet the other group, or its only member.
+    larger = F.struct("size_a", "p") > F.struct("size_b", "q")
+    meeting = (parts("a", "p").join(parts("b", "q"), "key").filter(larger)
+               .filter((F.col("low_a") * similarity <= F.col("n_b") * 100)
+                       & (F.col("low_b") * similarity <= F.col("n_a") * 100)
+                       & ((F.col("size_a") > 1) | _may_be_similar(similarity)))
+               .select("key", "p", "q", "size_b", "n_b", "bits_b"))
+    across = (meeting.join(members("a", "p"), ["key", "p"])
+              .filter((F.col("size_b") > 1) | _may_be_similar(similarity)).drop("n_b", "bits_b")
+              .join(members("b", "q"), ["key", "q"])
+              .filter(_may_be_similar(similarity))
+              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                      F.when(F.col("a") < F.col("b"), F.col("doc_a")).otherwise(F.col("doc_b")).alias("doc_a"),
+                      F.when(F.col("a") < F.col("b"), F.col("doc_b")).otherwise(F.col("doc_a")).alias("doc_b"))
+              .distinct().join(tried, ["a", "b"], "left_anti"))
+    across = materialize(across, "pairs")
+    more = materialize(_links(across, docs, words, similarity), "similar")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
