@@ -54,8 +54,8 @@ ENTITY = re.compile(
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?!\w|\.\d)|(?<!\w)\+\d{8,15}(?!\d))"
     rf"|(?P<woman>\b(?:{TITLES_F})\b\.? {NAME}(?: [^\W\d_a-zà-ÿа-я][\w'’-]+)?)"
     rf"|(?P<man>\b(?:{TITLES_M})\b\.? {NAME}(?: [^\W\d_a-zà-ÿа-я][\w'’-]+)?)")
-# What any of these begins with or holds; most texts have none of it.
-ANCHOR = re.compile(rf"@|\d\d|\b(?:{TITLES_F}|{TITLES_M})\b|(?i:passw|pwd|secret|token|api.?key)")
+# Every match of ENTITY holds a match of this; most texts have none.
+ANCHOR = re.compile(rf"@|\d[ .-]?\d|AKIA|ASIA|\b(?:{TITLES_F}|{TITLES_M})\b|(?i:passw|pwd|secret|token|api[_-]?key)")
 
 
 def luhn_digit(digits: str) -> int:
