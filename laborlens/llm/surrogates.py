@@ -8,6 +8,9 @@ script, case and place; check digits stay right where they were right. First nam
 are permuted within a list of their own gender and script; other names change vowels
 for vowels and consonants for consonants, and are moved on while they collide with a
 listed name.
+
+Persons are found by a title before the name. All names and initials that follow it are
+replaced, and so is every other mention of those names in the same text.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ FIRST_NAMES = {
     ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга Софья Юлия".split(),
     ("cyrillic", "m"): "Антон Борис Иван Игорь Максим Николай Олег Павел Пётр Юрий".split(),
 }
+LISTED = {name.lower(): group for group, names in FIRST_NAMES.items() for name in names}
 TITLES_F = r"Mrs|Ms|Miss|Mme|Mlle|Frau|Sra|Señora|Г-жа"
 TITLES_M = r"Mr|Herr|Hr|Sr|Señor|Monsieur|Г-н"
 # Sets of characters that are exchanged among themselves: (lower-case characters).
@@ -42,7 +46,21 @@ LETTERS = VOWELS + CONSONANTS
 BLOCKS = [(0x3B1, 0x3C9), (0x5D0, 0x5EA), (0x627, 0x63A), (0x3041, 0x3093), (0x30A1, 0x30F3), (0x4E00, 0x9FA5),
           (0xAC00, 0xD7A3)]
 
-NAME = r"[^\W\d_][\w'’-]+"
+# Words between title and name, and between names, which stay.
+RANKS = r"Dr|Prof|Ing|Lic"
+PARTICLES = "al bin da das de del della den der di do dos du el ibn la le ten ter van von y zu zum zur".split()
+# Words that are no name when they stand alone.
+PLAIN_WORDS = set("a an and are as at but by et for from had has he her his i in is it not of on or our she so that the "
+                  "their they this to und was we were who with you и".split() + PARTICLES)
+LOWER = "".join(c for c in map(chr, range(0x10000)) if c.islower())
+CAPITAL = rf"[^\W\d_{LOWER}]"  # or a letter of a script without case
+TAIL = r"(?:\w|['’-](?!s\b)(?=\w))+"
+INITIAL = rf"{CAPITAL}\.|{CAPITAL}(?=[ \xa0]{CAPITAL})"
+HEAD = rf"\.?[ \xa0](?:(?:{RANKS})\b\.?[ \xa0]?)*"
+NAMES = (rf"(?!(?:{'|'.join(PLAIN_WORDS - set(PARTICLES))})\b)(?:{INITIAL}|[^\W\d_]{TAIL})"
+         rf"(?:(?:[ \xa0]|(?<=\.)-?)(?:(?:{'|'.join(PARTICLES)})[ \xa0-]|[dl]['’])*"
+         rf"(?!(?:{TITLES_F}|{TITLES_M})\b)(?:{CAPITAL}{TAIL}|{INITIAL}))*")
+NAME_PART = re.compile(r"[^\W\d_]\w*")
 ENTITY = re.compile(
     r"(?P<email>[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
@@ -52,8 +70,9 @@ ENTITY = re.compile(
     r"|(?P<account>(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w|\.\d))"
     r"|(?P<national_id>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?!\w|\.\d)|(?<!\w)\+\d{8,15}(?!\d))"
-    rf"|(?P<woman>\b(?:{TITLES_F})\b\.? {NAME}(?: [^\W\d_a-zà-ÿа-я][\w'’-]+)?)"
-    rf"|(?P<man>\b(?:{TITLES_M})\b\.? {NAME}(?: [^\W\d_a-zà-ÿа-я][\w'’-]+)?)")
+    rf"|(?P<woman>\b(?:{TITLES_F})\b{HEAD}{NAMES})"
+    rf"|(?P<man>\b(?:{TITLES_M})\b{HEAD}{NAMES})")
+TITLE = re.compile(rf"(?:{TITLES_F}|{TITLES_M})\b{HEAD}")
 # Every match of ENTITY holds a match of this; most texts have none.
 ANCHOR = re.compile(rf"@|\d[ .-]?\d|AKIA|ASIA|\b(?:{TITLES_F}|{TITLES_M})\b|(?i:passw|pwd|secret|token|api[_-]?key)")
 
@@ -121,23 +140,25 @@ class Surrogates:
             out[i] = char.upper() if upper else char
         return "".join(out)
 
-    def _first_name(self, name: str, gender: str) -> str | None:
-        for (script, of), names in FIRST_NAMES.items():
-            if name in names and of == gender:
-                return names[self._move(f"first|{script}|{of}", names.index(name), len(names))]
-        return None
-
     def name(self, name: str) -> str:
-        listed = {n.lower() for names in FIRST_NAMES.values() for n in names}
+        """The surrogate of one name or initial, the same wherever it stands and in any case."""
+        listed = LISTED.get(name.lower())
+        if listed:
+            names = FIRST_NAMES[listed]
+            place = [n.lower() for n in names].index(name.lower())
+            new = names[self._move("first|" + "|".join(listed), place, len(names))]
+            return new.upper() if name.isupper() else new.lower() if name.islower() else new
         while True:
             name = self.cipher("name", name, [VOWELS, CONSONANTS, CYRILLIC_VOWELS, CYRILLIC_CONSONANTS, ACCENTED])
-            if name.lower() not in listed:
+            if name.lower() not in LISTED:
                 return name
 
-    def person(self, text: str, gender: str) -> str:
-        title, *names = text.split(" ")
-        first = self._first_name(names[0], gender)
-        return " ".join([title, first or self.name(names[0]), *map(self.name, names[1:])])
+    def person(self, text: str) -> tuple[str, set[str]]:
+        """The text with its names replaced, and those that may stand alone elsewhere, lower-case."""
+        start = TITLE.match(text).end()
+        names = {n for n in NAME_PART.findall(text[start:]) if n not in PARTICLES and n not in ("d", "l")}
+        new = NAME_PART.sub(lambda m: self.name(m[0]) if m[0] in names else m[0], text[start:])
+        return text[:start] + new, {n.lower() for n in names if len(n) > 1 and not n[0].islower()} - PLAIN_WORDS
 
     def email(self, text: str) -> str:
         name, _, domain = text.rpartition("@")
@@ -175,25 +196,44 @@ class Surrogates:
         return label + self.cipher("secret", value, [HEX] if re.fullmatch(r"[0-9a-fA-F]+", value) else [LETTERS, DIGITS])
 
     def replace(self, text: str) -> tuple[str, dict[str, int]]:
-        """The text with every detected value replaced, and how many of each kind there were."""
+        """The text with every detected value replaced, and how many of each kind there were.
+
+        Names of titled persons that stand elsewhere without the title count as ``name``.
+        """
         if not ANCHOR.search(text):
             return text, {}
         found: Counter[str] = Counter()
+        pieces, names, at = [], set(), 0  # text between the values and surrogates in turn
 
-        def swap(match: re.Match) -> str:
-            kind, value = match.lastgroup, match.group()
-            if kind == "phone" and value[0] not in "+(" and len(re.sub(r"\D", "", value)) < 9:
-                return value  # as short as a date
-            found[kind] += 1
+        def swap(kind: str, value: str) -> str:
             if kind in ("woman", "man"):
-                return self.person(value, "f" if kind == "woman" else "m")
+                new, more = self.person(value)
+                names.update(more)
+                return new
             if kind == "cloud_key":
                 return value[:4] + self.cipher(kind, value[4:].lower(), [LETTERS + DIGITS]).upper()
             if kind == "national_id":
                 return self.cipher(kind, value, [DIGITS])
             return getattr(self, kind)(value)
 
-        return ENTITY.sub(swap, text), dict(found)
+        def mention(match: re.Match) -> str:
+            word = match[0]
+            if word[0].islower() or word.lower() not in names:
+                return word
+            found["name"] += 1
+            return self.name(word)
+
+        for match in ENTITY.finditer(text):
+            kind, value = match.lastgroup, match.group()
+            if kind == "phone" and value[0] not in "+(" and len(re.sub(r"\D", "", value)) < 9:
+                continue  # as short as a date
+            found[kind] += 1
+            pieces += [text[at:match.start()], swap(kind, value)]
+            at = match.end()
+        pieces.append(text[at:])
+        if names:
+            pieces[::2] = [NAME_PART.sub(mention, piece) for piece in pieces[::2]]
+        return "".join(pieces), dict(found)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
