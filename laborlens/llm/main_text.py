@@ -2,8 +2,8 @@
 
 Markup is stripped to one line per block of text. Menus, adverts, forms and the like
 count as lines without text. Text lengths are summed over a sliding window of lines:
-where the sum surges the article begins, where it dives to nothing the article ends,
-and every line between is kept.
+a region lasts until the sum dives to nothing, and it is kept whole. In a page without an
+article element, regions of nothing but links are left out unless the sum surges there.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines summed at a time
-# In a page without an article element: text in a window that begins a surge, as a
-# share of the fullest window, and the least text of a region, as a share of the largest.
-SURGE, REGION = 0.2, 0.2
+# Text in a window that makes a surge, as a share of the fullest window.
+SURGE = 0.2
 
 # Elements whose content is not text of the page.
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|select|iframe|svg|math|head|title)"
@@ -63,8 +62,8 @@ def _ends(tags: list[re.Match]) -> dict[int, int]:
     return ends
 
 
-def page_lines(page: str) -> tuple[list[str], list[bool]]:
-    """Lines of text, and which lie in the article element if there is one.
+def page_lines(page: str) -> tuple[list[str], list[bool], list[bool]]:
+    """Lines of text, which lie in the article element if there is one, and which are only links.
 
     What is left out leaves empty lines: one inside an article, a window of them elsewhere.
     """
@@ -76,17 +75,24 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
     articles = [i for name in ("article", "main") for i, n in enumerate(names) if n == name and i not in asides]
     articles = [i for i in articles if names[i] == names[articles[0]]]
     inside, until = False, -1
-    lines, within, text, at, i = [], [], [], 0, 0
+    lines, within, linked, text, unlinked, at, i = [], [], [], [], [], 0, 0
+    in_link = False
 
     def end_line() -> None:
         if words := html.unescape("".join(text)).split():
             lines.append(" ".join(words))
             within.append(inside)
+            linked.append(not re.search(r"\w", html.unescape("".join(unlinked))))
         text.clear()
+        unlinked.clear()
 
     while i < len(tags):
         tag, name = tags[i], names[i]
         text.append(page[at:tag.start()])
+        if not in_link:
+            unlinked.append(text[-1])
+        if (tag[2] or "").lower() == "a":
+            in_link = not tag[1]
         at = tag.end()
         if (tag[2] or "").lower() not in INLINE and tag[2]:
             end_line()
@@ -102,28 +108,31 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
             gap = 1 if inside else WINDOW
             lines += [""] * gap
             within += [inside] * gap
+            linked += [True] * gap
+            in_link = False
             i, at = end, tags[end].end()
         i += 1
     text.append(page[at:])
+    unlinked.append(text[-1])
     end_line()
-    return lines, within
+    return lines, within, linked
 
 
 def main_text(page: str | None) -> str:
     """The article's lines joined by line breaks; empty if there is none."""
-    lines, within = page_lines(page or "")
-    lengths = [len(line) if w or not any(within) else 0 for line, w in zip(lines, within)]
+    lines, within, linked = page_lines(page or "")
+    marked = any(within)
+    lengths = [len(line) if w or not marked else 0 for line, w in zip(lines, within)]
     windows = [sum(lengths[max(0, i - WINDOW + 1):i + 1]) for i in range(len(lengths))]
-    surge = 0 if any(within) else SURGE * max(windows, default=0)
+    surge = SURGE * max(windows, default=0)
     regions, start = [], None
     for i, size in enumerate([*windows, 0]):
-        if start is None and size > surge:
+        if start is None and size:
             start = i
-        elif start is not None and size == 0:
+        elif start is not None and not size:
             regions.append((start, i))
             start = None
-    least = 0 if any(within) else REGION * max((sum(lengths[a:b]) for a, b in regions), default=0)
-    return "\n".join(lines[i] for a, b in regions if sum(lengths[a:b]) >= least
+    return "\n".join(lines[i] for a, b in regions if marked or max(windows[a:b]) > surge or not all(linked[a:b])
                      for i in range(a, b) if lengths[i])
 
 

@@ -22,6 +22,13 @@ def test_page_without_article_element():
     assert not {"Other stories", "Imprint", "x"} & set(lines)
 
 
+def test_short_parts_of_a_page_without_article_element():
+    long = "".join(f"<p>{'A long paragraph of the story itself. ' * 20}{i}</p>" for i in range(6))
+    lines = main_text("<div><a href=/>Home</a> | <a href=/n>News</a></div><ul class=menu><li>x</ul><div><h1>Heading</h1>"
+                      f"<p>Short.</p><p>Opening.</p><p>Words.</p>{long}<div class=ad>Buy</div><p>The end.</p></div>").split("\n")
+    assert lines[:4] == ["Heading", "Short.", "Opening.", "Words."] and len(lines) == 11 and lines[-1] == "The end."
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "just text"), (4, "u", "<article></article>"),
              (5, "u", "<p>a < b" + "<" * 5000), (6, "u", "<article><p>" + "word " * 50_000)]
