@@ -29,6 +29,30 @@ def test_short_parts_of_a_page_without_article_element():
     assert lines[:4] == ["Heading", "Short.", "Opening.", "Words."] and len(lines) == 11 and lines[-1] == "The end."
 
 
+def test_names_inside_an_article_are_no_proof():
+    parts = ["<h2 id='share-of-votes'>Share of votes</h2>", "<section id='social-history'><p>Social history.</p></section>",
+             "<div class='notice-period'>Three months.</div>", "<ul id='search-methods'><li>Binary</li></ul>",
+             "<section id=cookies><h2>Cookies</h2><p>Bake them.</p></section>", "<h3 class=menu>Menu</h3>",
+             f"<div class='related'><p>{'A long part about related work. ' * 9}</p></div>"]
+    gone = ["<div class=share><a href=/f>Post</a> <a href=/t>Send</a></div>", "<div class='social-links'>Follow us</div>",
+            "<div id=related><a href=/1>One more story</a></div>", "<div class='ad-box'>Buy</div>", "<div hidden>x</div>",
+            "<div role=navigation>Next</div>", "<div id=comments><p>" + "I do not agree. " * 30 + "</p></div>"]
+    for wrap in ("<article>{}</article>", "<main>{}</main>"):
+        page = wrap.format("".join(a + b for a, b in zip(parts, gone)) + f"<p>{'The story. ' * 20}</p>")
+        assert main_text(f"<nav>Menu</nav>{page}<footer>End</footer>").split("\n") == [
+            "Share of votes", "Social history.", "Three months.", "Binary", "Cookies", "Bake them.", "Menu",
+            ("A long part about related work. " * 9).strip(), ("The story. " * 20).strip()]
+
+
+def test_sums_find_the_text_between_unmarked_parts():
+    story = "".join(f"<p>{'A long paragraph of the story itself. ' * 5}{i}</p><p>Short.</p>" for i in range(3))
+    lines = main_text("<div>Call us now!</div><div><h1>Heading</h1></div><div><div><a href=/>Home</a></div></div>"
+                      f"<div>{story}<p>The end.</p></div><div>All rights reserved 2024.</div>").split("\n")
+    assert lines[0] == "Heading" and lines[-1] == "The end." and len(lines) == 8
+    teasers = "".join(f"<article><h2>Other {i}</h2><p>Read more</p></article>" for i in range(4))
+    assert main_text(f"<div>{story}</div>{teasers}").split("\n")[-1] == "Short."  # the text lies outside these articles
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "just text"), (4, "u", "<article></article>"),
              (5, "u", "<p>a < b" + "<" * 5000), (6, "u", "<article><p>" + "word " * 50_000)]
