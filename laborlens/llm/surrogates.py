@@ -19,11 +19,14 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from secrets import token_hex
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+KEY_SETTING = "spark.laborlens.surrogates.secret"
+
 # First names by script and gender.
 FIRST_NAMES = {
     ("latin", "f"): "Anna Carla Claire Clara Elena Emma Eva Frida Ines Julia Laura Lena Louise Maria Marta Mary Nora "
@@ -61,15 +64,23 @@ NAMES = (rf"(?!(?:{'|'.join(PLAIN_WORDS - set(PARTICLES))})\b)(?:{INITIAL}|[^\W\
          rf"(?:(?:[ \xa0]|(?<=\.)-?)(?:(?:{'|'.join(PARTICLES)})[ \xa0-]|[dl]['’])*"
          rf"(?!(?:{TITLES_F}|{TITLES_M})\b)(?:{CAPITAL}{TAIL}|{INITIAL}))*")
 NAME_PART = re.compile(r"[^\W\d_]\w*")
+# Numbers that name a time and no person, and words before phone numbers of any form.
+YEAR = r"(?:1[5-9]|20)\d\d"
+DATE = (rf"(?:{YEAR}(?P<a>[-./])\d\d?(?P=a)\d\d?|\d\d?(?P<b>[-./])\d\d?(?P=b)(?:{YEAR}|\d\d))")
+CALLS = "phone|telephone|tel|fax|mobile|cell|telefon|handy|móvil|teléfono|téléphone|телефон|тел"
 ENTITY = re.compile(
     r"(?P<email>[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?(?!\w))"
     r"|(?P<cloud_key>(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w))"
     r"|(?P<secret>(?<!\w)(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?[\w+/.-]{6,})"
+    rf"|(?P<plain>(?<![\w.+-])(?:{DATE}(?:[T ,]{{1,2}}\d{{1,2}}[:. ]\d\d(?:[:. ]\d\d)?)?|{YEAR} ?[-–/] ?{YEAR}"
+    rf"|{YEAR}(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])\d{{6}})(?![\w-]|\.\d))"
     r"|(?P<account>(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w|\.\d))"
     r"|(?P<national_id>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?!\w|\.\d)|(?<!\w)\+\d{8,15}(?!\d))"
+    r"|(?P<phone>(?:(?<![\w.])(?:(?:\+\d{1,3}[ .-]?)?\(\d{1,5}\)[ .-]?\d{2,8}(?:[ .-]\d{2,8}){0,4}"
+    r"|\+\d{1,3}(?:[ .-]\d{1,8}){1,5}|\d{3}([ .-])\d{3}[ .-]\d{4}|0\d{1,4}[ /.-]\d{3,8}(?:[ .-]\d{2,8}){0,3})"
+    rf"|(?<!\w)\+\d{{8,15}}|\b(?i:{CALLS})\b[.:]{{0,2}} ?\d{{2,9}}(?:[ /.-]\d{{2,8}}){{0,4}})(?!\w|\.\d))"
     rf"|(?P<woman>\b(?:{TITLES_F})\b{HEAD}{NAMES})"
     rf"|(?P<man>\b(?:{TITLES_M})\b{HEAD}{NAMES})")
 TITLE = re.compile(rf"(?:{TITLES_F}|{TITLES_M})\b{HEAD}")
@@ -82,6 +93,14 @@ def luhn_digit(digits: str) -> int:
     return -sum(d // 10 + d % 10 for d in doubled) % 10
 
 
+def is_account(text: str) -> bool:
+    """Whether a long number looks like that of a card or account: no book number, no list of numbers."""
+    digits = re.sub(r"\D", "", text)
+    if re.match("97[89]", digits) and len(digits) == 13:
+        return sum(int(d) * (1 + i % 2 * 2) for i, d in enumerate(digits)) % 10 != 0
+    return digits == text or luhn_digit(digits[:-1]) == int(digits[-1]) or bool(re.fullmatch(r"\d{4}(?:([ -])\d{4})(?:\1\d{4}){2}", text))
+
+
 def iban_digits(country: str, account: str) -> int:
     """The check digits, from 2 to 98."""
     return 98 - int("".join(str(int(c, 36)) for c in account + country + "00")) % 97
@@ -186,8 +205,7 @@ class Surrogates:
         return re.sub(r"\S", lambda _: next(chars), text)
 
     def phone(self, text: str) -> str:
-        country = re.match(r"\+\d{1,3}(?=[ .(-])", text)
-        kept = country.group() if country else ""
+        kept = re.match(r"(?:\+\d{1,3}(?=[ .(-])|[^\d+(]*)", text).group()  # country code, or the word before
         return kept + self.cipher("phone", text[len(kept):], [DIGITS])
 
     def secret(self, text: str) -> str:
@@ -225,8 +243,8 @@ class Surrogates:
 
         for match in ENTITY.finditer(text):
             kind, value = match.lastgroup, match.group()
-            if kind == "phone" and value[0] not in "+(" and len(re.sub(r"\D", "", value)) < 9:
-                continue  # as short as a date
+            if kind == "plain" or kind == "account" and not is_account(value):
+                continue
             found[kind] += 1
             pieces += [text[at:match.start()], swap(kind, value)]
             at = match.end()
@@ -257,7 +275,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return made.withColumn("text", F.col("replaced.text")).withColumn("replaced", F.col("replaced.replaced"))
 
 
-def document_surrogates(spark: SparkSession, tables_dir: str, key: str = "documents") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The secret key of the session, from its setting ``spark.laborlens.surrogates.secret``.
+
+    Where that is not set, a random one is drawn and holds for the session: nobody can undo the
+    surrogates afterwards, and another session gives other ones.
+    """
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, token_hex(32))
+    return spark.conf.get(KEY_SETTING)
+
+
+def document_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``documents`` with surrogates for personal data: id, new text and counts by kind."""
-    return (replace_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet"), key)
+    return (replace_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet"), session_key(spark))
             .select("doc_id", "text", "replaced"))
