@@ -41,7 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data and ``n_chars`` counted again."""
-    return (surrogates.replace_personal_data(docs, "documents").drop("replaced")
+    return (surrogates.replace_personal_data(docs, surrogates.session_key(spark)).drop("replaced")
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
