@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 
 # Odd multipliers; arithmetic wraps at 64 bits.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+# Sums modulo 2**64 cannot tell apart some pairs of words from 1,024 characters on.
+LONG_WORD = 128
 _powers = np.ones((2, 1), np.uint64)
 
 
@@ -49,6 +53,8 @@ def shingle_hashes(text: str | None, size: int) -> np.ndarray:
     if not len(starts):
         return np.empty(0, np.uint64)
     words = stretch_hashes(data.astype(np.uint64), starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        words[i] = int.from_bytes(blake2b(data[starts[i]:ends[i]], digest_size=8).digest(), "little")
     size = min(size, len(words))
     runs = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):

@@ -15,6 +15,10 @@ Equal sets are one node throughout, so exact copies make no pairs. Pairs are for
 with one node per shared cell first. Only where that leaves a cell's nodes in several
 groups are pairs made between the groups, so no link between different texts is lost
 and a large group of near copies costs about one pair per node and cell.
+
+Texts that share much but not enough (a long template with different contents) crowd the cells of
+what they share. Their sets are looked up again with each shingle as a cell of its own: these leave out
+more of the frequent keys, as a shingle that is replaced changes one of them and not two.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ SIMILARITY = 80  # percent
 # rare ones whose shingles fill too few cells, use each shingle as a cell of its own.
 CELLS, SINGLE = 0.6, 32
 OWN_CELLS = 64  # added to a band's number where each shingle is its own cell
+# Groups in one cell from which its nodes are looked up by their shingles instead.
+CROWDED = 50
 # Rounds of comparing one node per cell, before all remaining pairs between groups are compared.
 MOST_TURNS = 3
 ROWS = 500_000  # rows that a task hands on at a time
@@ -54,13 +60,17 @@ def bit_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def cell_keys(shingles: np.ndarray, similarity: int) -> Iterator[tuple[int, int, np.ndarray]]:
+def cell_keys(shingles: np.ndarray, similarity: int, single: bool = False) -> Iterator[tuple[int, int, np.ndarray]]:
     """(band, keys to leave out, keys) for each size band that the set takes part in.
 
     A similar set agrees in all but ``changes`` keys at most, so of the keys in any
     common order, the first ``changes + 1`` are enough and the rest may be left out.
+    With ``single`` there is one band for all sizes, in which every shingle is a key.
     """
     n = len(shingles)
+    if single:
+        yield -1, n - n * (100 - similarity) // 100 - 1, mixed(shingles)
+        return
     changes = n * (100 - similarity) // similarity
     low = n.bit_length() - 1
     for band in {low, (n * 100 // similarity).bit_length() - 1}:
@@ -89,7 +99,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, node long, bits array<long>")
 
 
-def _keys(docs: DataFrame, words: int, similarity: int) -> DataFrame:
+def _keys(docs: DataFrame, words: int, similarity: int, single: bool = False) -> DataFrame:
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()  # copies met by the same task send their keys once
         parts, size = [], 0
@@ -101,7 +111,7 @@ def _keys(docs: DataFrame, words: int, similarity: int) -> DataFrame:
                 if len(seen) >= ROWS:
                     seen.clear()
                 seen.add(node)
-                for band, spare, keys in cell_keys(found, similarity):
+                for band, spare, keys in cell_keys(found, similarity, single):
                     parts.append((keys.view(np.int64), node, band, spare))
                     size += len(keys)
                 if size >= ROWS:
@@ -119,6 +129,20 @@ def _keys(docs: DataFrame, words: int, similarity: int) -> DataFrame:
     return docs.select("text").mapInPandas(emit, "key long, node long, band int, spare int")
 
 
+def _shared(keys: DataFrame, name: str) -> DataFrame:
+    """The keys that several sets have, without the most frequent ones that each set may leave out.
+
+    Keys that only one set has are the rarest and lead nowhere.
+    """
+    frequent_first = Window.partitionBy("node", "band").orderBy(F.desc("n"), "key")
+    return materialize(
+        keys.repartition("key").dropDuplicates(["key", "node"])  # one shuffle serves both this and the count
+        .withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1")
+        .withColumn("weight", F.sum("n").over(Window.partitionBy("node", "band")))
+        .withColumn("place", F.row_number().over(frequent_first)).filter("place > spare")
+        .select("key", "node", "weight"), name)
+
+
 def _hamming(a: Column, b: Column) -> Column:
     """Distance of two bit sketches; the wider one is folded, which keeps parities."""
     def fold(bits: Column, to: Column) -> Column:
@@ -175,17 +199,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, similarity: int =
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("bits").alias("bits")), "nodes")
 
-    # Keys that only one set has are the rarest and lead nowhere; of the others each set
-    # leaves out its most frequent ones.
+    shared = _shared(_keys(docs, words, similarity), "shared-cells")
     by_key = Window.partitionBy("key")
-    frequent_first = Window.partitionBy("node", "band").orderBy(F.desc("n"), "key")
-    shared = materialize(
-        _keys(docs, words, similarity)
-        .repartition("key").dropDuplicates(["key", "node"])  # one shuffle serves both this and the count
-        .withColumn("n", F.count("*").over(by_key)).filter("n > 1")
-        .withColumn("weight", F.sum("n").over(Window.partitionBy("node", "band")))
-        .withColumn("place", F.row_number().over(frequent_first)).filter("place > spare")
-        .select("key", "node", "weight"), "shared-cells")
+
+    def with_parts(cells: DataFrame) -> DataFrame:
+        """Those cells whose nodes are in several groups; ``part`` names the group of a node."""
+        placed = (cells.join(groups, "node", "left")
+                  .withColumn("part", F.coalesce("component", "node")).drop("component"))
+        return materialize(placed.withColumn("several", F.min("part").over(by_key) != F.max("part").over(by_key))
+                           .filter("several").drop("several"), "split-cells")
 
     # One node per cell is compared with the others there, a different one each time, as
     # long as that joins groups. Cells whose nodes are all in one group are done. The first
@@ -208,13 +230,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, similarity: int =
         links = new if links is None else links.unionByName(new)
         if joined or turn == 0:
             groups = connected_components(links)
-            placed = (split.drop("part").join(groups, "node", "left")
-                      .withColumn("part", F.coalesce("component", "node")).drop("component"))
-            split = materialize(placed.withColumn("several", F.min("part").over(by_key) != F.max("part").over(by_key))
-                                .filter("several").drop("several"), "split-cells")
+            split = with_parts(split.drop("part"))
         if not joined:
             break
 
+    crowded = materialize(split.groupBy("key").agg(F.count_distinct("part").alias("parts"))
+                          .filter(F.col("parts") > CROWDED).select("key"), "crowded-cells")
+    if not crowded.isEmpty():
+        again = split.join(crowded, "key", "left_semi").select("doc_id").distinct()
+        texts = docs.select("doc_id", "text").join(again, "doc_id", "left_semi")
+        finer = _shared(_keys(texts, words, similarity, single=True), "shared-shingles").join(nodes, "node")
+        split = split.join(crowded, "key", "left_anti").unionByName(with_parts(finer))
+
     def parts(name: str, part: str) -> DataFrame:
         return split.groupBy("key", F.col("part").alias(part)).agg(
             F.count("*").alias(f"size_{name}"), F.min("n_shingles").alias(f"low_{name}"),

@@ -3,6 +3,10 @@
 import random
 import re
 
+import pytest
+
+from laborlens.llm import near_duplicates
+from laborlens.llm.hashing import shingle_hashes
 from laborlens.llm.near_duplicates import near_duplicate_groups
 
 
@@ -23,7 +27,9 @@ def compare_all(rows):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_matches_a_comparison_of_all_pairs(texts):
+@pytest.mark.parametrize("crowded", [near_duplicates.CROWDED, 1])
+def test_matches_a_comparison_of_all_pairs(texts, monkeypatch, crowded):
+    monkeypatch.setattr(near_duplicates, "CROWDED", crowded)
     rnd = random.Random(7)
     rows = [(1000, None), (1001, ""), (1002, " \n"), (1003, "One two"), (1004, "one  TWO"), (1005, "one two")]
     passage = [f"p{i}" for i in range(60)]
@@ -39,5 +45,12 @@ def test_matches_a_comparison_of_all_pairs(texts):
     assert {r[0]: tuple(r)[1:] for r in near_duplicate_groups(texts(rows)).collect()} == compare_all(rows)
 
 
+def test_long_words_that_differ_everywhere():
+    word = "a"
+    for _ in range(11):  # each half is the other one with a and b exchanged
+        word += word.translate({97: "b", 98: "a"})
+    assert shingle_hashes(word, 5) != shingle_hashes(word.translate({97: "b", 98: "a"}), 5)
+
+
 def test_no_documents(texts):
     assert near_duplicate_groups(texts([])).count() == 0
