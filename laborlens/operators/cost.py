@@ -25,6 +25,7 @@ from laborlens.operators.common import (
     expand_dimensions,
     labor_sums,
     rank_within,
+    roll_up,
     sum_amount,
 )
 from laborlens.operators.quantiles import approx_median, exact_median
@@ -113,6 +114,43 @@ def totals_from_sums(sums: DataFrame, by: Sequence[str] = ("period",)) -> DataFr
     )
 
 
+# What the dashboard's filters offer beside the values found in payroll.
+ALL_ENTITIES, ALL_BANDS, ALL_COLLARS = "All Entity/Function", "All Bands", "All Job Types"
+BAND_CHOICES = {"Below BIII (BZ, BV, BIV)": BAND_GROUPS["below BIII"],
+                "BIII+ (BIII, BII, Undefined)": BAND_GROUPS["BIII+"]}
+
+
+def totals_by_filter(sums: DataFrame) -> DataFrame:
+    """``labor_totals`` for every period and combination of the filters entity, band group and collar.
+
+    ``sums`` are ``labor_sums`` by period, entity, band and collar; both uses of it read it anew, so it should
+    be written before. Each of its rows counts for up to eight combinations: every filter set to its
+    own value or to all. Combinations without records have zeros.
+    """
+    keys = ["period", "entity", "band_group", "collar"]
+    group = F.lit(None).cast("string")
+    for label, bands in BAND_CHOICES.items():
+        group = F.when(F.col("band").isin(bands), label).otherwise(group)
+
+    def choices(everything: str, own: Column) -> Column:
+        return F.explode(F.array_compact(F.array(F.lit(everything), own)))
+
+    measures = [c for c in sums.columns if c not in ("period", "entity", "band", "collar")]
+    counted = (sums.select("period", "entity", "collar", choices(ALL_BANDS, group).alias("band_group"), *measures)
+               .withColumn("entity", choices(ALL_ENTITIES, F.col("entity")))
+               .withColumn("collar", choices(ALL_COLLARS, F.col("collar"))))
+    totals = totals_from_sums(roll_up(counted, keys), keys)
+    # One row of the values that the filters list, unfolded into the combinations that the result has anyway.
+    grid = sums.agg(F.collect_set("period").alias("period"), F.collect_set("entity").alias("entity"),
+                    F.collect_set("collar").alias("collar"))
+    grid = (grid.withColumn("period", F.explode("period"))
+            .withColumn("entity", F.explode(F.concat(F.array(F.lit(ALL_ENTITIES)), "entity")))
+            .withColumn("collar", F.explode(F.concat(F.array(F.lit(ALL_COLLARS)), "collar")))
+            .withColumn("band_group", F.explode(F.array(*map(F.lit, [ALL_BANDS, *BAND_CHOICES])))))
+    return grid.join(totals, keys, "left").select(
+        *keys, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in TOTALS_COLUMNS])
+
+
 def cost_breakdown(totals: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
     """The 8 components as rows with percent of their sum, ranked largest first."""
     long = totals.select(

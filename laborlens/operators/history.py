@@ -310,3 +310,42 @@ def roster_turnover(earlier: DataFrame, later: DataFrame, as_of: date, group: st
         F.when(F.col("headcount_start") > 0,
                F.lit(100.0) * F.col("leavers") / F.col("headcount_start")).alias("leaver_rate_pct"),
     )
+
+
+def history_versions(history: DataFrame, snapshots: Sequence[tuple[DataFrame, date]],
+                     layout: Layout = DEFAULT) -> DataFrame:
+    """Each history row with the period in which it holds: ``valid_from``, ``valid_to``, ``is_current``.
+
+    A row ends (exclusively) where its key has the next row, or at the first later snapshot that does not
+    list the key at all; ``valid_to`` is null while neither has happened. A key counts as listed even where
+    its rows were set aside. While a key is away it has no valid row.
+
+    Rows and absences are ordered together in one window on the key. Only the first snapshot after a
+    listing can begin an absence, so snapshots that go on lacking a key add no rows.
+    """
+    key, day = _q(layout.key), F.datediff(F.col("_at"), F.lit(date(1970, 1, 1)))
+    by_date = sorted(snapshots, key=lambda s: s[1])
+    listings = [s.where(key.isNotNull()).select(key.alias("_key"), F.lit(as_of).alias("_at"),
+                                                F.lit(following).cast("date").alias("_next"))
+                for (s, as_of), following in zip(by_date, [*[d for _, d in by_date[1:]], None])]
+    listed = listings[0]
+    for more in listings[1:]:
+        listed = listed.unionByName(more)
+    listed = listed.dropDuplicates(["_key", "_at"])
+    next_listing = F.lead("_at").over(Window.partitionBy("_key").orderBy("_at"))
+    absences = (listed.withColumn("_listed", next_listing)
+                .where(F.col("_next").isNotNull() & ~F.col("_next").eqNullSafe(F.col("_listed")))
+                .select("_key", F.col("_next").alias("_at")))
+    rows = history.select(key.alias("_key"), _q(layout.date).alias("_at"), F.struct("*").alias("_row"))
+    later = Window.partitionBy("_key").orderBy(day).rangeBetween(1, Window.unboundedFollowing)
+    events = rows.unionByName(absences, allowMissingColumns=True).withColumn("valid_to", F.min("_at").over(later))
+    return events.where(F.col("_row").isNotNull()).select(
+        F.col("_key").alias(layout.key), F.col("_at").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+        *[F.col(f"_row.`{c}`") for c in [*data_columns(history, layout), layout.note]])
+
+
+def valid_on(versions: DataFrame, day: date) -> DataFrame:
+    """The table as it was on a day, from ``history_versions``: one row per key present then."""
+    return versions.where((F.col("valid_from") <= F.lit(day))
+                          & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(day))))

@@ -172,6 +172,11 @@ def history_catch_up(spark: SparkSession, tables_dir: str, store_path: str | Non
     return canonical(read_appended_history(spark, store_path))
 
 
+def history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The appended roster history with each row's period of validity; leavers' rows end when they left."""
+    return h.history_versions(history_append_job(spark, tables_dir), _snapshots(spark, tables_dir))
+
+
 def _stand_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.stamp_snapshots(_snapshots(spark, tables_dir))
 
@@ -311,6 +316,26 @@ SELECT DISTINCT """ + _HISTORY_COLUMNS + """ FROM (
 )
 """
 
+HISTORY_VERSIONS_SQL = """
+WITH history AS (""" + HISTORY_APPEND_JOB_SQL + """
+), listed AS (
+  SELECT DISTINCT Employee_ID, DATE '2025-01-31' AS listed_on FROM roster_2025_01_31
+  UNION SELECT Employee_ID, DATE '2025-02-14' FROM roster_2025_02_14
+  UNION SELECT Employee_ID, DATE '2025-03-31' FROM roster_2025_03_31
+), ends AS (
+  SELECT Employee_ID, Effective_Date AS listed_on FROM history
+  UNION
+  SELECT k.Employee_ID, d.listed_on FROM (SELECT DISTINCT Employee_ID FROM history) k
+  CROSS JOIN (SELECT DISTINCT listed_on FROM listed) d
+  ANTI JOIN listed l ON l.Employee_ID = k.Employee_ID AND l.listed_on = d.listed_on
+), periods AS (
+  SELECT h.*, (SELECT MIN(listed_on) FROM ends e WHERE e.Employee_ID = h.Employee_ID AND e.listed_on > h.Effective_Date) AS valid_to
+  FROM history h
+)
+SELECT Employee_ID, Effective_Date AS valid_from, valid_to, valid_to IS NULL AS is_current,
+  """ + ", ".join(_ROSTER_DATA) + """, Note FROM periods
+"""
+
 HISTORY_REWRITE_JOB_SQL = _RUNS_1_2 + """, latest AS (
   SELECT * FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY Employee_ID ORDER BY Effective_Date DESC,

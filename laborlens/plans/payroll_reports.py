@@ -113,6 +113,35 @@ SELECT period,
 FROM sums
 """
 
+COST_DASHBOARD_BY_FILTER_SQL = CLEAN_PAYROLL + """, choices AS (
+  SELECT p.period, e.entity, b.band_group, c.collar
+  FROM (SELECT DISTINCT period FROM payroll) p
+  CROSS JOIN (SELECT DISTINCT entity FROM payroll WHERE entity IS NOT NULL
+              UNION ALL SELECT 'All Entity/Function') e
+  CROSS JOIN (VALUES ('All Bands'), ('Below BIII (BZ, BV, BIV)'), ('BIII+ (BIII, BII, Undefined)')) b(band_group)
+  CROSS JOIN (SELECT DISTINCT collar FROM payroll WHERE collar IS NOT NULL UNION ALL SELECT 'All Job Types') c
+), matched AS (
+  SELECT c.period, c.entity, c.band_group, c.collar,
+    """ + ", ".join(f"COALESCE(SUM(r.{c}), 0) AS {c}" for c in [
+        *cost.COST_COMPONENTS, *cost.HOUR_MEASURES, "absence", "premiums", "cost"]) + """,
+    COALESCE(SUM(CAST(r.fte AS DECIMAL(20,8))), 0) AS fte,
+    COALESCE(CAST(SUM(r.base_salary * r.absence) AS DOUBLE) / 2080, 0) AS absence_cost
+  FROM choices c LEFT JOIN costed r ON r.period = c.period
+    AND (c.entity = 'All Entity/Function' OR c.entity = r.entity)
+    AND (c.band_group = 'All Bands'
+      OR c.band_group LIKE 'Below%' AND r.band IN ('BZ', 'BV', 'BIV')
+      OR c.band_group LIKE 'BIII+%' AND r.band IN ('BIII', 'BII', 'undefined'))
+    AND (c.collar = 'All Job Types' OR c.collar = r.collar)
+  GROUP BY ALL
+)
+SELECT period, entity, band_group, collar,
+  """ + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in [*cost.COST_COMPONENTS, "fte", *cost.HOUR_MEASURES]) + """,
+  CAST(absence AS DOUBLE) AS absence_hours, absence_cost,
+  CAST(premiums AS DOUBLE) AS premiums, CAST(cost AS DOUBLE) AS cost,
+  CASE WHEN fte > 0 THEN CAST(cost AS DOUBLE) / CAST(fte AS DOUBLE) ELSE 0 END AS cost_per_fte
+FROM matched
+"""
+
 COST_BREAKDOWN_SQL = _PERIOD_SUMS + """, long AS (
   SELECT period, component, CAST(amount AS DOUBLE) AS amount, CAST(cost AS DOUBLE) AS total
   FROM sums UNPIVOT (amount FOR component IN (base_salary, work_conditions_premium,
@@ -596,6 +625,12 @@ def period_labor_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cost.totals_from_sums(_sums(spark, tables_dir))
 
 
+def cost_dashboard_by_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The period totals for every entity, band group and collar that the dashboard's filters offer."""
+    finest = labor_sums(load_payroll(spark, tables_dir), ["period", "entity", "band", "collar"])
+    return cost.totals_by_filter(materialize(finest, "filter-sums"))
+
+
 def period_cost_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight cost components per period with percent of their sum, ranked largest first."""
     return cost.cost_breakdown(period_labor_totals(spark, tables_dir))
