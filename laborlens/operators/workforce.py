@@ -185,3 +185,50 @@ def workday_grid(employees: DataFrame, timesheets: DataFrame, start: date | str,
         F.coalesce(F.element_at(F.col("_logged"), F.col("work_date")), F.lit(0.0))
         .alias("logged_hours"),
     )
+
+
+def logged_time_runs(employees: DataFrame, timesheets: DataFrame, start: date | str,
+                     end: date | str) -> DataFrame:
+    """Each employee's workdays in ``[start, end]`` as unbroken runs with and without logged time.
+
+    Weekends neither break a run nor count. A workday is logged if its hours exceed 0; NaN hours add 0.
+    A run begins where a day differs from the workday before. The grid of workdays is spread by employee
+    already, so runs are found and summed without another shuffle.
+    """
+    entries = timesheets.withColumn("hours", F.nanvl("hours", F.lit(0.0)))
+    days = workday_grid(employees, entries, start, end).withColumn("logged", F.col("logged_hours") > 0)
+    by_day = Window.partitionBy("employee_id").orderBy("work_date")
+    turns = ~F.col("logged").eqNullSafe(F.lag("logged").over(by_day))
+    return (days.withColumn("_turn", turns.cast("int")).withColumn("_run", F.sum("_turn").over(by_day))
+            .groupBy("employee_id", "_run", "logged")
+            .agg(F.min("work_date").alias("from_date"), F.max("work_date").alias("to_date"),
+                 F.count("*").cast("int").alias("workdays"), F.sum("logged_hours").alias("hours"))
+            .select("employee_id", "from_date", "to_date", "logged", "workdays", "hours"))
+
+
+def weekly_hours(timesheets: DataFrame) -> DataFrame:
+    """Hours per employee and week from Monday to Sunday; null and NaN hours add 0."""
+    return timesheets.groupBy("employee_id", F.date_trunc("week", "work_date").cast("date").alias("week_start")).agg(
+        F.sum(F.coalesce(F.nanvl("hours", F.lit(0.0)), F.lit(0.0))).alias("hours"))
+
+
+def weeks_over(timesheets: DataFrame, employees: DataFrame, hours: float = 40) -> DataFrame:
+    """Weeks in which an employee logged more than ``hours``, with their name, org unit and office."""
+    return (weekly_hours(timesheets).where(F.col("hours") > hours)
+            .join(employees.select("employee_id", "name", "siglum", "office"), "employee_id")
+            .select("employee_id", "week_start", "hours", "name", "siglum", "office"))
+
+
+def office_comparison(employees: DataFrame, timesheets: DataFrame, as_of: date | str) -> DataFrame:
+    """Offices side by side: headcount, departments, mean salary and tenure, and logged hours.
+
+    Hours are summed per employee before they meet the staff, so a busy shared account is one row there.
+    """
+    per_person = employees.join(hours_per_employee(timesheets), "employee_id", "left")
+    days = F.datediff(_as_of(as_of), F.col("hire_date"))
+    return per_person.groupBy("office").agg(
+        F.count("*").alias("headcount"), F.count_distinct("department").alias("departments"),
+        (F.sum("salary").cast("double") / F.count("salary")).alias("avg_salary"),
+        (F.sum(days).cast("double") / F.count(days) / DAYS_PER_YEAR).alias("avg_tenure_years"),
+        F.coalesce(F.sum("total_hours"), F.lit(0.0)).alias("hours"),
+    ).withColumn("hours_per_employee", F.col("hours") / F.col("headcount"))

@@ -20,6 +20,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laborlens.operators import hierarchy
 from laborlens.operators import history as h
 from laborlens.sources.history_store import RunStore, VersionedStore, write_set_aside
 from laborlens.sources.tables import read_snapshot, roster_tables, snapshot_date
@@ -403,3 +404,27 @@ ROSTER_TURNOVER_SQL = (
     + "\nUNION ALL\n"
     + _turnover_pair("roster_2025_02_14", "roster_2025_03_31", "2025-03-31") + "\n"
 )
+
+
+def org_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount and pay of everyone under each manager, at any depth, in the newest roster."""
+    newest = roster_tables(spark, tables_dir)[-1]
+    employees, _ = h.prepare_snapshot(read_snapshot(spark, tables_dir, newest))
+    return hierarchy.org_rollup(employees)
+
+
+ORG_ROLLUP_SQL = """
+WITH RECURSIVE employees AS (
+  SELECT Employee_ID, Full_Name, Salary, CASE WHEN Manager_ID <> Employee_ID THEN Manager_ID END AS boss
+  FROM """ + _prepared("roster_2025_03_31", ["Employee_ID", *_MAR]) + """
+), under(boss, Employee_ID) AS (
+  SELECT boss, Employee_ID FROM employees WHERE boss IS NOT NULL
+  UNION
+  SELECT e.boss, u.Employee_ID FROM under u JOIN employees e ON e.Employee_ID = u.boss WHERE e.boss IS NOT NULL
+)
+SELECT u.boss AS manager_id, ANY_VALUE(m.Full_Name) AS name,
+  COUNT(*) FILTER (e.boss = u.boss) AS direct_reports, COUNT(*) AS headcount,
+  CAST(SUM(COALESCE(e.Salary, 0)) AS BIGINT) AS salary
+FROM under u JOIN employees e USING (Employee_ID) LEFT JOIN employees m ON m.Employee_ID = u.boss
+WHERE u.boss <> u.Employee_ID GROUP BY u.boss
+"""

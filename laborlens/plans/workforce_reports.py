@@ -70,6 +70,22 @@ def workday_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
                            GRID_START, GRID_END)
 
 
+def logged_time_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every employee's workdays of the grid year as runs with and without logged time."""
+    return wf.logged_time_runs(load_staff(spark, tables_dir), load_timesheets(spark, tables_dir, (GRID_START, GRID_END)),
+                               GRID_START, GRID_END)
+
+
+def weeks_over_40_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees and weeks with more than 40 logged hours."""
+    return wf.weeks_over(load_timesheets(spark, tables_dir), load_staff(spark, tables_dir))
+
+
+def office_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount, departments, pay, tenure and logged hours of each office."""
+    return wf.office_comparison(load_staff(spark, tables_dir), load_timesheets(spark, tables_dir), AS_OF)
+
+
 def workforce_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Panels answering every parsable request in ``report_requests``.
 
@@ -167,6 +183,34 @@ FROM emp e CROSS JOIN days d
 LEFT JOIN logged l ON l.employee_id = e.employee_id AND l.work_date = d.work_date
 """
 
+LOGGED_TIME_RUNS_SQL = "WITH grid AS (" + WORKDAY_GRID_SQL + """
+), turns AS (
+  SELECT *, logged_hours > 0 AS logged,
+    (logged_hours > 0) IS DISTINCT FROM (LAG(logged_hours) OVER w > 0) AS turn
+  FROM grid WINDOW w AS (PARTITION BY employee_id ORDER BY work_date)
+), runs AS (SELECT *, SUM(CAST(turn AS INTEGER)) OVER (PARTITION BY employee_id ORDER BY work_date) AS run FROM turns)
+SELECT employee_id, MIN(work_date) AS from_date, MAX(work_date) AS to_date, logged,
+  CAST(COUNT(*) AS INTEGER) AS workdays, SUM(logged_hours) AS hours
+FROM runs GROUP BY employee_id, run, logged
+"""
+
+WEEKS_OVER_40_HOURS_SQL = STAFF + """, weeks AS (
+  SELECT employee_id, CAST(date_trunc('week', work_date) AS DATE) AS week_start, SUM(COALESCE(hours, 0)) AS hours
+  FROM ts GROUP BY ALL HAVING SUM(COALESCE(hours, 0)) > 40
+)
+SELECT employee_id, week_start, hours, name, siglum, office FROM weeks JOIN emp USING (employee_id)
+"""
+
+OFFICE_COMPARISON_SQL = STAFF + """, logged AS (
+  SELECT employee_id, SUM(COALESCE(hours, 0)) AS h FROM ts GROUP BY employee_id
+)
+SELECT office, COUNT(*) AS headcount, COUNT(DISTINCT department) AS departments,
+  CAST(SUM(salary) AS DOUBLE) / COUNT(salary) AS avg_salary,
+  AVG(date_diff('day', hire_date, DATE '2025-04-30')) / 365.25 AS avg_tenure_years,
+  COALESCE(SUM(h), 0) AS hours, COALESCE(SUM(h), 0) / COUNT(*) AS hours_per_employee
+FROM emp LEFT JOIN logged USING (employee_id) GROUP BY office
+"""
+
 WORKFORCE_REPORT_SQL = STAFF + """, req AS (
   SELECT request_id,
     CASE WHEN regexp_matches(request_json, '(?s)^\\s*```[^\\n]*\\n(.*?)\\n?\\s*```\\s*$')
