@@ -79,6 +79,19 @@ def cost_growth(sums: DataFrame, base: int, current: int) -> DataFrame:
     )
 
 
+def cost_outlook(growth_table: DataFrame, projection: DataFrame, base: int, current: int) -> DataFrame:
+    """``cost_growth`` continued by the projected year of every scenario, per component.
+
+    The projected year is the current one plus a full year of the scenario's priced hires (``project_hires``).
+    """
+    planned = projection.select("scenario_id", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("component"), F.col(c).alias("_projected")) for c in [*COST_COMPONENTS, "cost"]])))
+    return planned.join(growth_table, "component").select(
+        "scenario_id", "component", F.col("base_amount").alias(f"amount_{base}"), F.col("current_amount").alias(f"amount_{current}"),
+        F.col("_projected").alias(f"amount_{current + 1}"), F.col("growth_pct").alias(f"growth_{current}_pct"),
+        _round_growth(growth("_projected", "current_amount"), 1).alias(f"growth_{current + 1}_pct"))
+
+
 def hours_growth(sums: DataFrame, main: int, compare: int) -> DataFrame:
     """The ten hours metrics of the main period beside the compared period, with
     unrounded growth, in totals and per FTE."""

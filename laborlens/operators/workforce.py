@@ -12,8 +12,10 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from laborlens.operators.common import expand_dimensions, rank_within
+from laborlens.functions.expressions import growth, to_double
+from laborlens.operators.common import expand_dimensions, rank_within, sum_amount
 
 DAYS_PER_YEAR = 365.25
 HEADCOUNT_DIMENSIONS = {"office": "office", "siglum": "siglum", "department": "department"}
@@ -23,15 +25,27 @@ def _as_of(as_of: date | str) -> Column:
     return F.lit(as_of if isinstance(as_of, date) else date.fromisoformat(as_of))
 
 
+def as_column_text(table: DataFrame, column: str, value: Column) -> Column:
+    """The text that a numeric column has for a value given as text; null if it can have none.
+
+    Text for other columns stays as it is.
+    """
+    kind = table.schema[column].dataType
+    if not isinstance(kind, NumericType):
+        return value
+    number = value.try_cast("decimal(38,10)")
+    return F.when(number.try_cast(kind).cast("decimal(38,10)") == number, number.try_cast(kind).cast("string"))
+
+
 def filter_employees(employees: DataFrame, filters: dict[str, str]) -> DataFrame:
-    """Employees whose columns equal every filter value (compared as exact text).
+    """Employees whose columns equal every filter value: text exactly, numbers by value (``50000`` is ``50000.00``).
 
     Filters naming a column the table lacks are ignored.
     """
     cond = F.lit(True)
     for column, value in filters.items():
         if column in employees.columns:
-            cond = cond & (F.col(column).cast("string") == F.lit(value))
+            cond = cond & (F.col(column).cast("string") == as_column_text(employees, column, F.lit(value)))
     return employees.where(F.coalesce(cond, F.lit(False)))
 
 
@@ -232,3 +246,59 @@ def office_comparison(employees: DataFrame, timesheets: DataFrame, as_of: date |
         (F.sum(days).cast("double") / F.count(days) / DAYS_PER_YEAR).alias("avg_tenure_years"),
         F.coalesce(F.sum("total_hours"), F.lit(0.0)).alias("hours"),
     ).withColumn("hours_per_employee", F.col("hours") / F.col("headcount"))
+
+
+SKETCH_SIZE = 12  # log2 of its registers; the standard error is about 1.6%
+
+
+def monthly_people(timesheets: DataFrame) -> DataFrame:
+    """Per project and month a sketch of the different employees with an entry; sketches can be united later."""
+    return timesheets.groupBy("project_code", F.month("work_date").alias("month")).agg(
+        F.hll_sketch_agg("employee_id", SKETCH_SIZE).alias("people"))
+
+
+def people_in_spans(months: DataFrame) -> DataFrame:
+    """Different people per project in every span of months of a year, estimated from ``monthly_people`` alone.
+
+    A project has at most twelve sketches of bounded size; they are gathered once and united per span. Spans
+    without entries have 0.
+    """
+    projects = months.groupBy("project_code").agg(F.collect_list(F.struct("month", "people")).alias("months"))
+    year = F.sequence(F.lit(1), F.lit(12))
+    spans = (projects.withColumn("from_month", F.explode(year))
+             .withColumn("to_month", F.explode(F.sequence("from_month", F.lit(12)))))
+    inside = F.transform(F.filter("months", lambda m: m["month"].between(F.col("from_month"), F.col("to_month"))),
+                         lambda m: m["people"])
+    united = F.aggregate(F.slice("inside", 2, 12), F.element_at("inside", 1), lambda a, b: F.hll_union(a, b))
+    return spans.withColumn("inside", inside).select(
+        "project_code", "from_month", "to_month",
+        F.when(F.size("inside") == 0, F.lit(0.0)).otherwise(F.hll_sketch_estimate(united).cast("double")).alias("people"))
+
+
+def hours_trend(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
+    """Logged hours per month by office, org unit, department and work type, with growth against the month before.
+
+    Entries are summed per employee, month and work type before they meet the staff. Entries of people not in staff
+    have null office, org unit and department. Growth is null where the month before has no entries.
+    """
+    work = timesheets.groupBy("employee_id", "work_type", F.trunc("work_date", "month").alias("month")).agg(
+        F.sum(F.coalesce(F.nanvl("hours", F.lit(0.0)), F.lit(0.0))).alias("hours"))
+    placed = work.join(employees.select("employee_id", *HEADCOUNT_DIMENSIONS), "employee_id", "left")
+    by_person = expand_dimensions(placed, {**HEADCOUNT_DIMENSIONS, "work_type": "work_type"}).groupBy(
+        "dimension", "value", "month", "employee_id").agg(F.sum("hours").alias("hours"))
+    sums = by_person.groupBy("dimension", "value", "month").agg(
+        F.sum("hours").alias("hours"), F.count("*").alias("employees"))
+    earlier = Window.partitionBy("dimension", "value").orderBy("month")
+    before = F.when(F.lag("month").over(earlier) == F.add_months("month", -1), F.lag("hours").over(earlier))
+    return sums.select("dimension", "value", "month", "hours", "employees",
+                       (F.col("hours") / F.col("employees")).alias("hours_per_employee"),
+                       growth("hours", before).alias("growth_pct"))
+
+
+def paid_and_logged_hours(payroll: DataFrame, timesheets: DataFrame) -> DataFrame:
+    """Each employee's paid and logged hours side by side, and logged minus paid; a side without records is null."""
+    paid = payroll.groupBy("employee_id").agg(to_double(sum_amount("actual_hours")).alias("payroll_hours"))
+    logged = hours_per_employee(timesheets).withColumnRenamed("total_hours", "logged_hours")
+    return paid.join(logged, "employee_id", "full_outer").select(
+        "employee_id", "payroll_hours", "logged_hours",
+        (F.coalesce("logged_hours", F.lit(0.0)) - F.coalesce("payroll_hours", F.lit(0.0))).alias("difference"))

@@ -42,11 +42,17 @@ def _panels_of(dashboard_type: Column) -> Column:
     return F.concat(F.array(F.lit(SUMMARY)), out)
 
 
-def _scopes(requests: DataFrame, filter_columns: list[str]) -> DataFrame:
-    """``request_id``, ``scope_key`` and the scope's known filters (sorted)."""
+def _scopes(requests: DataFrame, filter_columns: list[str], employees: DataFrame) -> DataFrame:
+    """``request_id``, ``scope_key`` and the scope's known filters (sorted), numbers in the form of their column."""
+    def typed(e: Column) -> Column:
+        value = e["value"]
+        for column in filter_columns:
+            value = F.when(e["key"] == column, wf.as_column_text(employees, column, e["value"])).otherwise(value)
+        return F.struct(e["key"].alias("key"), value.alias("value"))
+
     known = F.filter(F.map_entries("filters"),
                      lambda e: e["key"].isin(filter_columns))
-    sorted_filters = F.array_sort(known)
+    sorted_filters = F.array_sort(F.transform(known, typed))
     key = F.array_join(F.transform(sorted_filters,
                                    lambda e: F.concat_ws("\u0000", e["key"], e["value"])),
                        "\u0001")
@@ -169,7 +175,7 @@ def workforce_report(requests: DataFrame, employees: DataFrame, timesheets: Data
     """
     filter_columns = list(employees.columns)
     # The request side is tiny and feeds every branch: materialize it once.
-    scopes = materialize(_scopes(requests, filter_columns), "request_scopes")
+    scopes = materialize(_scopes(requests, filter_columns, employees), "request_scopes")
     wanted_panels = scopes.select("request_id", "scope_key",
                                   F.explode(_panels_of(F.col("dashboard_type"))).alias("panel"))
     # One pass over staff for all scopes; the small profile feeds every staff panel.

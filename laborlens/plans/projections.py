@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlens.operators import cost, projection
+from laborlens.operators import comparison, cost, projection
 from laborlens.operators.common import labor_sums
-from laborlens.plans.payroll_reports import CLEAN_PAYROLL
+from laborlens.plans.payroll_reports import BASE_PERIOD, CLEAN_PAYROLL, COST_GROWTH_SQL
 from laborlens.sources.payroll import load_payroll
 from laborlens.sources.tables import read_table
 from laborlens.sources.workspace import materialize, work_path
@@ -55,6 +55,15 @@ def projected_hires(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     _priced_plan(spark, tables_dir))
 
 
+def cost_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labor cost by component in two actual years and the year each hiring scenario leads to."""
+    sums = materialize(labor_sums(load_payroll(spark, tables_dir, [BASE_PERIOD, REFERENCE_PERIOD])), "period-sums")
+    baseline = projection.baseline_from_sums(sums.where(F.col("period") == REFERENCE_PERIOD))
+    projected = projection.project_hires(None, _priced_plan(spark, tables_dir), baseline=baseline)
+    return comparison.cost_outlook(comparison.cost_growth(sums, BASE_PERIOD, REFERENCE_PERIOD), projected,
+                                   BASE_PERIOD, REFERENCE_PERIOD)
+
+
 def hire_cost_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost of one hire on each plan line by component, and the line's total."""
     return projection.hire_cost_breakdown(_priced_plan(spark, tables_dir))
@@ -181,6 +190,18 @@ PROJECT_HIRES_SQL = (_BASELINE + _LINES
                                        scenarios="(SELECT DISTINCT scenario_id FROM hiring_plans)")
                      + _PROJECTION_SELECT)
 
+COST_OUTLOOK_SQL = "WITH past AS (" + COST_GROWTH_SQL + "), planned AS (" + PROJECT_HIRES_SQL + """
+), next_year AS (
+  UNPIVOT (SELECT scenario_id, """ + ", ".join([*cost.COST_COMPONENTS, "cost"]) + """ FROM planned)
+  ON """ + ", ".join([*cost.COST_COMPONENTS, "cost"]) + """ INTO NAME component VALUE amount
+)
+SELECT scenario_id, component, base_amount AS amount_2023, current_amount AS amount_2024, amount AS amount_2025,
+  growth_pct AS growth_2024_pct,
+  CASE WHEN current_amount = 0 THEN CASE WHEN amount = 0 THEN 0 ELSE CAST('inf' AS DOUBLE) END
+    ELSE round_even((amount - current_amount) / current_amount * 100, 1) END AS growth_2025_pct
+FROM next_year JOIN past USING (component)
+"""
+
 SCOPED_PROJECTION_SQL = (
     _BASELINE.replace("WHERE period = 2024",
                       "WHERE period = 2024 AND entity IN ('Propulsion', 'Supply Chain')"

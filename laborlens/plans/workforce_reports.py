@@ -13,13 +13,17 @@ import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laborlens.operators import workforce as wf
+from laborlens.operators.repairs import propose_repairs, value_counts
 from laborlens.operators.workforce_report import workforce_report as answer_requests
+from laborlens.plans.payroll_reports import CLEAN_PAYROLL
+from laborlens.sources.payroll import dedupe_records, load_payroll, read_payroll_records
 from laborlens.sources.requests import parse_requests
 from laborlens.sources.staff import load_staff, load_timesheets
 from laborlens.sources.tables import read_table
-from laborlens.sources.workspace import work_path
+from laborlens.sources.workspace import materialize, work_path
 
 # Date tenure is measured to.
 AS_OF = date(2025, 4, 30)
@@ -86,6 +90,34 @@ def office_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wf.office_comparison(load_staff(spark, tables_dir), load_timesheets(spark, tables_dir), AS_OF)
 
 
+def project_people(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Estimated people per project and span of months; the monthly sketches behind it are stored at ``target``."""
+    target = target or work_path(spark, "project_people", uuid.uuid4().hex)
+    entries = read_table(spark, tables_dir, "timesheets").where(F.col("work_date").between(F.lit(GRID_START), F.lit(GRID_END)))
+    wf.monthly_people(entries).write.mode("overwrite").parquet(target)
+    return wf.people_in_spans(spark.read.parquet(target))
+
+
+def hours_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly logged hours by office, org unit, department and work type, with growth."""
+    return wf.hours_trend(load_staff(spark, tables_dir), load_timesheets(spark, tables_dir))
+
+
+def payroll_timesheet_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours paid and hours logged in the grid year, per employee found on either side."""
+    return wf.paid_and_logged_hours(load_payroll(spark, tables_dir, [GRID_START.year]),
+                                    load_timesheets(spark, tables_dir, (GRID_START, GRID_END)))
+
+
+def value_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misspelt values of staff, timesheets and payroll with the value that may repair them."""
+    return propose_repairs(materialize(value_counts({
+        "staff": (load_staff(spark, tables_dir), ["office", "department"]),
+        "timesheets": (load_timesheets(spark, tables_dir), ["work_type"]),
+        "payroll": (dedupe_records(read_payroll_records(spark, tables_dir)),
+                    ["entity_function", "Blue_White_Collar", "location", "band"])}), "value-counts"))
+
+
 def workforce_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Panels answering every parsable request in ``report_requests``.
 
@@ -211,6 +243,53 @@ SELECT office, COUNT(*) AS headcount, COUNT(DISTINCT department) AS departments,
 FROM emp LEFT JOIN logged USING (employee_id) GROUP BY office
 """
 
+HOURS_TREND_SQL = STAFF + """, placed AS (
+  SELECT t.*, e.office, e.siglum, e.department FROM ts t LEFT JOIN emp e USING (employee_id)
+), long AS (
+  SELECT 'office' AS dimension, office AS value, * FROM placed UNION ALL SELECT 'siglum', siglum, * FROM placed
+  UNION ALL SELECT 'department', department, * FROM placed UNION ALL SELECT 'work_type', work_type, * FROM placed
+), sums AS (
+  SELECT dimension, value, CAST(date_trunc('month', work_date) AS DATE) AS month, SUM(COALESCE(hours, 0)) AS hours,
+    COUNT(DISTINCT employee_id) AS employees
+  FROM long GROUP BY ALL
+)
+SELECT s.*, s.hours / s.employees AS hours_per_employee,
+  CASE WHEN b.hours = 0 THEN CASE WHEN s.hours = 0 THEN 0 ELSE CAST('inf' AS DOUBLE) END
+    ELSE (s.hours - b.hours) / b.hours * 100 END AS growth_pct
+FROM sums s LEFT JOIN sums b ON b.dimension = s.dimension AND b.value IS NOT DISTINCT FROM s.value
+  AND b.month = s.month - INTERVAL 1 MONTH
+"""
+
+PAYROLL_TIMESHEET_RECONCILIATION_SQL = CLEAN_PAYROLL + """, paid AS (
+  SELECT employee_id, CAST(SUM(actual_hours) AS DOUBLE) AS payroll_hours FROM payroll WHERE period = 2024 GROUP BY employee_id
+), logged AS (
+  SELECT employee_id, SUM(COALESCE(hours, 0)) AS logged_hours FROM (SELECT DISTINCT * FROM timesheets)
+  WHERE year(work_date) = 2024 GROUP BY employee_id
+)
+SELECT employee_id, payroll_hours, logged_hours, COALESCE(logged_hours, 0) - COALESCE(payroll_hours, 0) AS difference
+FROM paid FULL JOIN logged USING (employee_id)
+"""
+
+VALUE_REPAIRS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM staff), t AS (SELECT DISTINCT * FROM timesheets), p AS (SELECT DISTINCT * FROM payroll_records),
+long AS (
+  SELECT 'office' AS dimension, office AS value FROM s UNION ALL SELECT 'department', department FROM s
+  UNION ALL SELECT 'work_type', work_type FROM t UNION ALL SELECT 'entity_function', entity_function FROM p
+  UNION ALL SELECT 'Blue_White_Collar', Blue_White_Collar FROM p UNION ALL SELECT 'location', location FROM p
+  UNION ALL SELECT 'band', band FROM p
+), counts AS (
+  SELECT dimension, value, regexp_replace(lower(value), '\\s', '', 'g') AS plain, COUNT(*) AS n
+  FROM long WHERE value IS NOT NULL GROUP BY ALL
+), pairs AS (
+  SELECT a.dimension, a.value, a.n AS value_rows, b.value AS proposed, b.n AS proposed_rows,
+    CAST(levenshtein(a.plain, b.plain) AS INTEGER) AS distance
+  FROM counts a JOIN counts b ON a.dimension = b.dimension AND b.n > a.n
+  WHERE a.plain = b.plain OR levenshtein(a.plain, b.plain) <= 2 AND length(a.plain) >= 8 AND length(b.plain) >= 8
+)
+SELECT * FROM pairs
+QUALIFY ROW_NUMBER() OVER (PARTITION BY dimension, value ORDER BY proposed_rows DESC, distance, proposed) = 1
+"""
+
 WORKFORCE_REPORT_SQL = STAFF + """, req AS (
   SELECT request_id,
     CASE WHEN regexp_matches(request_json, '(?s)^\\s*```[^\\n]*\\n(.*?)\\n?\\s*```\\s*$')

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import csv
+import re
 from collections.abc import Iterator
 from datetime import date
 
@@ -44,33 +44,47 @@ def load_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_staff(read_table(spark, tables_dir, "staff"))
 
 
-def csv_rows(content: str) -> Iterator[tuple[list[str], str]]:
-    """Fields and text of each row of a CSV text; quoted fields may hold line breaks."""
-    lines = content.split("\n")
-    reader, begin = csv.reader(f"{line}\n" for line in lines), 0
-    for fields in reader:
-        text = "\n".join(lines[begin:reader.line_num]).rstrip("\r")
-        begin = reader.line_num
-        if text:
-            yield fields, text
+# A field in quotes, which may hold line breaks and doubled quotes, or one without; then what ends it.
+CSV_FIELD = re.compile(r'''(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\r?\n|\r?\Z)|((?:[^,\r\n]|\r(?!\n|\Z))*+))(,|\r?\n|\r?\Z)''')
+
+
+def csv_rows(content: str) -> Iterator[tuple[list[str], str, bool]]:
+    """Fields and text of each row of a CSV text, and whether its quotes are sound.
+
+    Any text has rows: a quote that is never closed is text up to the next comma and makes its row unsound, but
+    not the rows after it. A carriage return alone is text. Empty lines are left out.
+    """
+    fields: list[str] = []
+    at = begin = 0
+    sound = True
+    while at < len(content) or fields:
+        field = CSV_FIELD.match(content, at)
+        quoted, plain, end = field.groups()
+        fields.append(plain if quoted is None else quoted.replace('""', '"'))
+        sound = sound and not (plain or "").startswith('"')
+        at = field.end()
+        if end != ",":
+            if text := content[begin:field.start(3)]:
+                yield fields, text, sound
+            fields, begin, sound = [], at, True
 
 
 def parse_staff_uploads(uploads: DataFrame) -> DataFrame:
     """One row per staff row of the uploaded files (``upload_id``, ``content``).
 
     Returns ``upload_id``, ``row_text``, the staff columns as text (an empty field is
-    null) and ``malformed``: true where the number of fields differs from the header's, an
-    age is no whole number, or a salary no plain decimal number.
+    null) and ``malformed``: true where a quote is not closed, the number of fields differs from the
+    header's, an age is no whole number, or a salary no plain decimal number. No content ends the load.
     """
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for upload_id, content in zip(batch["upload_id"], batch["content"]):
                 rows = csv_rows(content or "")
-                header = next(rows, ([], ""))[0]
+                header = next(rows, ([],))[0]
                 yield pd.DataFrame(
-                    [(upload_id, text, len(fields) != len(header),
+                    [(upload_id, text, not sound or len(fields) != len(header),
                       *map((lambda named: lambda c: named.get(c) or None)(dict(zip(header, fields))),
-                           EMPLOYEE_COLUMNS)) for fields, text in rows],
+                           EMPLOYEE_COLUMNS)) for fields, text, sound in rows],
                     columns=["upload_id", "row_text", "uneven", *EMPLOYEE_COLUMNS])
 
     columns = ", ".join(f"{c} string" for c in EMPLOYEE_COLUMNS)

@@ -59,3 +59,17 @@ def test_staff_uploads_with_quotes_line_breaks_and_malformed_rows(spark, folder)
     counts = spark.read.parquet(f"{folder}/out/upload_counts").orderBy("upload_id").collect()
     assert [tuple(r) for r in counts] == [(1, 1, 2), (2, 2, 1)]
     assert spark.read.parquet(f"{folder}/out/malformed").where("row_text = 'Cy,E3'").count() == 1
+
+
+def test_no_upload_can_end_the_load(spark):
+    folder = work_path(spark, "test_uploads", uuid.uuid4().hex)
+    head = "employee_id,name,age\n"
+    contents = [head + "E1,An\rn,30\r\nE2,Bo,31", head + f'E3,"{"x" * 1_000_000}",32\nE4,{"y" * 1_000_000},33\n',
+                head + 'E5,"Never closed,34\nE6,"Ann ""A"" Lee",35\nE7,"a"b,36\nE8,5" pipe,37', '"', "", "\r", head + "E9,,"]
+    spark.createDataFrame(list(enumerate(contents)), "upload_id long, content string").write.parquet(
+        f"{folder}/staff_uploads.parquet")
+    got = {r.employee_id: r.name for r in loads.staff_csv_ingest(spark, folder, f"{folder}/out").collect()}
+    assert got == {"E1": "An\rn", "E2": "Bo", "E3": "x" * 1_000_000, "E4": "y" * 1_000_000, "E6": 'Ann "A" Lee',
+                   "E8": '5" pipe', "E9": None}
+    aside = spark.read.parquet(f"{folder}/out/malformed").collect()
+    assert sorted(map(tuple, aside)) == [(2, 'E5,"Never closed,34'), (2, 'E7,"a"b,36')]

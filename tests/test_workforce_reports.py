@@ -1,6 +1,7 @@
 """Workforce reports and loads against their reference SQL."""
 
 import os
+from decimal import Decimal
 
 import pytest
 
@@ -51,3 +52,16 @@ def test_loads_replace_on_rerun_and_partition_by_period(spark, sf001):
     assert parts == ["period=2023", "period=2024"]
     staff = loads.staff_ingest(spark, sf001, f"{root}/staff").count()
     assert loads.staff_ingest(spark, sf001, f"{root}/staff").count() == staff
+
+
+def test_numeric_filters_compare_values(spark):
+    from laborlens.operators.workforce import filter_employees
+    from laborlens.operators.workforce_report import _scopes
+    staff = spark.createDataFrame([("a", 30, Decimal("50000.00")), ("b", 31, None)], "name string, age int, salary decimal(18,2)")
+    for filters, names in (({"salary": "50000"}, ["a"]), ({"salary": "50000.001"}, []), ({"age": "31.0"}, ["b"]),
+                           ({"age": "many"}, []), ({"name": "a", "other": "x"}, ["a"])):
+        assert [r.name for r in filter_employees(staff, filters).collect()] == names
+        requests = spark.createDataFrame([(1, "general", filters)], "request_id long, dashboard_type string, filters map<string,string>")
+        scope = _scopes(requests, staff.columns, staff).first().scope_filters
+        assert len(scope) == len([f for f in filters if f in staff.columns])
+    assert _scopes(requests, ["salary"], staff).first().scope_key == ""
