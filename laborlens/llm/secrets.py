@@ -283,8 +283,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(found, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in PATTERNS]
+    def count(kind):
+        return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return find_secrets(docs, train(docs)).select(
-        "doc_id", *counts, F.sha2(listed(F.filter(found, lambda s: s["kind"] != TAGGED)), 256).alias("base_sha256"),
+        "doc_id", *map(count, PATTERNS), F.sha2(listed(F.filter(found, lambda s: s["kind"] != TAGGED)), 256).alias("base_sha256"),
         listed(found).alias("spans"))

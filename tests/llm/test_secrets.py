@@ -71,3 +71,6 @@ def test_clean_documents_stay_clean(spark, small_tables):
     clean = ~F.coalesce(F.col("text"), F.lit("")).rlike("(?i)token|AKIA|secret|passw|api_?key|[0-9a-f]{24}")
     assert digests.join(docs.filter(clean), "doc_id").filter("spans != ''").count() == 0
     assert digests.count() == docs.count()
+    for row in digests.where("spans != ''").collect():
+        kinds = [span.split(":")[0] for span in row.spans.split(",")]
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(kinds.count, secrets.PATTERNS))
