@@ -24,9 +24,10 @@ from laborlens.sources.workspace import materialize
 
 LENGTH = 400
 GRAM = 100  # bytes per hashed k-gram
-# Bytes indexed together, and different stretches of one hash from which its windows are
-# counted one by one instead, spread over all tasks.
-INDEX_BYTES, CROWDED = 64 << 10, 2_000
+PIECE = 4_096  # windows of a stretch; longer ones, such as runs of one character, are cut
+# Bytes indexed together, and bytes of different stretches of one hash from which its windows
+# are counted one by one instead, spread over all tasks.
+INDEX_BYTES, CROWDED = 64 << 10, 1 << 20
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -50,6 +51,10 @@ def stretches(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...
     least = sliding(grams, width, np.minimum)
     first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     last = np.append(first[1:], len(least)) - 1
+    parts = (last - first) // PIECE + 1
+    place = np.arange(parts.sum()) - np.repeat(parts.cumsum() - parts, parts)
+    first, last = np.repeat(first, parts) + place * PIECE, np.repeat(last, parts)
+    last = np.minimum(last, first + PIECE - 1)
     edge = np.full(width - 1, least.min(), np.uint64)
     chosen = grams[grams == sliding(np.concatenate([edge, least, edge]), width, np.maximum)]
     values, counts = np.unique(chosen, return_counts=True)
@@ -190,23 +195,24 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
     copied = contents.filter("copies > 1").select("key", "content")
     whole = pieces.join(copied, ["key", "content"], "left_semi").select("doc_id", "start", "end")
 
-    keys = (contents.groupBy("key").agg(F.count("*").alias("n"), F.max("twice").alias("any"))
-            .filter("n > 1 or any").select("key", "n"))
+    keys = (contents.groupBy("key").agg(F.count("*").alias("n"), F.max("twice").alias("any"),
+                                        F.sum(F.col("one.end") - F.col("one.start")).alias("size"))
+            .filter("n > 1 or any").select("key", "n", "size"))
     wanted = (contents.join(keys, "key").filter("copies = 1 or n > 1")
-              .select("key", "n", "one.*").groupBy("doc_id").agg(F.collect_list(F.struct("key", "n", "start", "end"))
-                                                                 .alias("parts")))
+              .select("key", "size", "one.*").groupBy("doc_id").agg(F.collect_list(F.struct("key", "size", "start", "end"))
+                                                                    .alias("parts")))
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc in batch.itertuples(index=False):
                 data = (doc.text or "").encode("utf-8")
-                yield pd.DataFrame([(p["key"], p["n"], doc.doc_id, p["start"], data[p["start"]:p["end"]])
-                                    for p in doc.parts], columns=["key", "n", "doc_id", "start", "bytes"])
+                yield pd.DataFrame([(p["key"], p["size"], doc.doc_id, p["start"], data[p["start"]:p["end"]])
+                                    for p in doc.parts], columns=["key", "size", "doc_id", "start", "bytes"])
 
     texts = materialize(docs.select("doc_id", "text").join(wanted, "doc_id")
-                        .mapInPandas(take, "key long, n long, doc_id long, start int, bytes binary"), "passages")
-    runs = whole.unionByName(_index(texts.filter(F.col("n") < CROWDED), length))
-    crowded = texts.filter(F.col("n") >= CROWDED)
+                        .mapInPandas(take, "key long, size long, doc_id long, start int, bytes binary"), "passages")
+    runs = whole.unionByName(_index(texts.filter(F.col("size") < CROWDED), length))
+    crowded = texts.filter(F.col("size") >= CROWDED)
     return runs if crowded.isEmpty() else runs.unionByName(_count_windows(crowded, length))
 
 

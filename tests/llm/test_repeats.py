@@ -23,9 +23,10 @@ def test_longest_matches():
             next(got)
 
 
-@pytest.mark.parametrize("crowded", [2000, 3])
-def test_removal_matches_counting_every_string(texts, monkeypatch, crowded):
+@pytest.mark.parametrize("crowded,piece", [(repeats.CROWDED, repeats.PIECE), (60, 7)])
+def test_removal_matches_counting_every_string(texts, monkeypatch, crowded, piece):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
+    monkeypatch.setattr(repeats, "PIECE", piece)
     rnd = random.Random(6)
 
     def text(n):
@@ -44,5 +45,12 @@ def test_removal_matches_counting_every_string(texts, monkeypatch, crowded):
         assert row.n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_long_runs_of_one_character(texts):
+    run = " " * (1 << 20)
+    rows = [(i, f"{chr(65 + i)}{run}{chr(97 + i)}") for i in range(26)]
+    got = repeats.remove_repeats(texts(rows)).collect()
+    assert all(r.n_removed == len(run) and r.kept.decode() == rows[r.doc_id][1][::len(run) + 1] for r in got) and len(got) == 26
+
+
 def test_no_documents(texts):
     assert repeats.remove_repeats(texts([])).count() == 0
