@@ -254,12 +254,12 @@ class Surrogates:
         return "".join(pieces), dict(found)
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with surrogates in ``text``, and ``replaced`` map<kind, count>.
+def replace_personal_data(docs: DataFrame, key: str, counts: str = "replaced") -> DataFrame:
+    """``docs`` with surrogates in ``text``, and a column ``counts``: map<kind, count>.
 
     Only ``text`` is read. A null text stays null with an empty map; texts without
     personal data stay as they are. The same ``key`` gives the same surrogates in every run.
-    An earlier column ``replaced`` is overwritten.
+    An earlier column of the name ``counts`` is overwritten.
     """
     secret = hashlib.blake2b(key.encode()).digest()[:32]
 
@@ -271,8 +271,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             yield pd.DataFrame({"text": pd.Series([r[0] for r in rows], dtype=object),
                                 "replaced": pd.Series([r[1] for r in rows], dtype=object)})
 
-    made = docs.withColumn("replaced", replaced(F.col("text")))
-    return made.withColumn("text", F.col("replaced.text")).withColumn("replaced", F.col("replaced.replaced"))
+    made = docs.withColumn(counts, replaced(F.col("text")))
+    return made.withColumn("text", F.col(f"{counts}.text")).withColumn(counts, F.col(f"{counts}.replaced"))
 
 
 def session_key(spark: SparkSession) -> str:
