@@ -3,6 +3,10 @@
 Toxic documents are dropped, one document of each group of near duplicates is kept,
 documents that repeat benchmark items are dropped, personal data is replaced by
 surrogates, and the remaining texts are encoded.
+
+Every stage takes a table with ``doc_id`` and ``text``; all but the last return its columns, further ones included. Null, empty
+and blank texts are kept by all stages: they are not toxic, repeat nothing and have no tokens. Rows that repeat an
+id are kept or dropped together. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -22,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold; learned from ``labels``."""
     labels = (spark.read.parquet(f"{sf_dir}/labels.parquet")
               .filter(~toxicity.in_held_out_fold(F.col("doc_id"))))
-    scored = toxicity.score(docs, toxicity.train(docs, labels), "toxicity")
-    return scored.filter(F.col("toxicity") < TOXIC_FROM).drop("toxicity")
+    scored = toxicity.score(docs, toxicity.train(docs, labels), "_toxicity")
+    return scored.filter(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data and ``n_chars`` counted again."""
-    return (surrogates.replace_personal_data(docs, surrogates.session_key(spark)).drop("replaced")
+    return (surrogates.replace_personal_data(docs, surrogates.session_key(spark), "_replaced").drop("_replaced")
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

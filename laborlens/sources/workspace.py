@@ -12,6 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+_written: list[str] = []  # intermediates of this process
+
+
 def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
@@ -36,5 +39,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_path(spark, "materialized", f"{name}-{uuid.uuid4().hex}")
+    _written.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def release_intermediates(spark: SparkSession) -> int:
+    """Delete the intermediates that this process wrote so far, and return their number.
+
+    Call it when the results built on them have been written; frames that still read them fail afterwards.
+    Tables and stores that jobs write as their results stay.
+    """
+    hadoop, count = spark.sparkContext._jvm.org.apache.hadoop.fs, len(_written)
+    while _written:
+        path = hadoop.Path(_written.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return count

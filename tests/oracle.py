@@ -19,7 +19,7 @@ TABLES = [
 SPARK_TO_DUCKDB = {
     "int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR",
     "date": "DATE", "boolean": "BOOLEAN", "array<string>": "VARCHAR[]",
-    "decimal(18,2)": "DECIMAL(18,2)",
+    "decimal(18,2)": "DECIMAL(18,2)", "timestamp": "TIMESTAMP WITH TIME ZONE",
 }
 
 
