@@ -242,9 +242,12 @@ def _examples(text: str, secret: list[tuple[int, int]]) -> Iterator[tuple[list[n
 
 
 def train(docs: DataFrame, sample: int = SAMPLE, lines: int = MADE_UP, seed: int = 5) -> Tagger:
-    """Fit the field to ``lines`` made-up lines and to ``sample`` texts of ``docs`` picked by a hash of their id."""
-    picked = (docs.select("doc_id", "text").filter("length(text) between 1 and 100000")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample).collect())
+    """Fit the field to ``lines`` made-up lines and to up to ``sample`` texts of ``docs`` picked by a hash of their id."""
+    # About twice as many pass the first filter, so no more than that reach the driver from all tasks together.
+    share = min(1.0, 2 * sample / max(1, docs.count()))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    picked = (docs.select("doc_id", "text").filter("length(text) between 1 and 100000").filter(chance < share)
+              .orderBy(chance, "doc_id", "text").limit(sample).collect())
     draw = random.Random(seed)
     labelled = [made_up_line(draw) for _ in range(lines)]
     labelled += [(row.text, [(a, b) for _, a, b in pattern_spans(row.text)]) for row in picked]
