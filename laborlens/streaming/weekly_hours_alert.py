@@ -38,21 +38,22 @@ def weekly_hours_alerts(entries: DataFrame, limit: float = LIMIT, delay: str = D
             state.remove()
             return
         raised, total, counted = state.get if state.exists else (False, 0.0, [])
-        ahead = None
+        ahead: list[tuple] = []  # plain rows: most weeks have a handful of entries
         for chunk in chunks:
             if raised:
                 continue
-            new = chunk[(chunk["hours"] > 0) & ~chunk["entry_id"].isin(counted)]
-            ahead = pd.concat([ahead, new]) if ahead is not None else new
-            ahead = ahead.drop_duplicates("entry_id").sort_values(["entered_at", "entry_id"])
-            passed = (total + ahead["hours"].cumsum()).round(6) > limit
-            ahead = ahead[~passed.shift(fill_value=False)]  # what follows the alert cannot matter
-        if ahead is not None and len(ahead):
-            total, counted = round(total + float(ahead["hours"].sum()), 6), [*counted, *map(int, ahead["entry_id"])]
+            new = {row for row in zip(chunk["entered_at"], chunk["entry_id"], chunk["hours"]) if row[2] > 0 and row[1] not in counted}
+            ahead, so_far = sorted(new.union(ahead)), total
+            for i, row in enumerate(ahead):
+                so_far = round(so_far + row[2], 6)
+                if so_far > limit:
+                    ahead = ahead[:i + 1]  # what follows the alert cannot matter
+                    break
+        if ahead:
+            total, counted = float(so_far), [*counted, *[int(row[1]) for row in ahead]]
             if total > limit:
                 raised, counted = True, []
-                yield pd.DataFrame({"employee_id": [key[0]], "week_start": [key[1]],
-                                    "alerted_at": [ahead["entered_at"].iloc[-1]], "hours": [total]})
+                yield pd.DataFrame({"employee_id": [key[0]], "week_start": [key[1]], "alerted_at": [ahead[-1][0]], "hours": [total]})
         state.update((raised, total, counted))
         end = pd.Timestamp(key[1]) + LATEST
         state.setTimeoutTimestamp(max(int(end.timestamp() * 1000), state.getCurrentWatermarkMs() + 1))
