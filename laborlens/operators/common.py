@@ -73,7 +73,12 @@ def labor_sums(payroll: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame
     The overtime estimate of a record is its recorded overtime hours at time and a
     half of its hourly base rate (``base_salary / planned_hours``, 0 without
     planned hours), fixed to 6 decimals before summing.
+
+    Instead of records, ``payroll`` may hold the ``labor_sums`` of finer groups, which are
+    rolled up; so every operator that starts from these sums takes either.
     """
+    if "absence_pay" in payroll.columns:
+        return roll_up(payroll, by)
     measures = [*COST_COMPONENTS, *HOUR_MEASURES]
     absence = sum((F.col(c) for c in ABSENCE_PARTS[1:]), F.col(ABSENCE_PARTS[0]))
     hourly = F.when(

@@ -190,17 +190,18 @@ def hire_cost_breakdown(priced_plan: DataFrame) -> DataFrame:
         "line_total", F.col("per_hire_total") * F.col("hires"))
 
 
-def hiring_sweep(payroll: DataFrame, priced_plan: DataFrame,
-                 counts: Sequence[int] = SWEEP_COUNTS) -> DataFrame:
+def hiring_sweep(payroll: DataFrame | None, priced_plan: DataFrame,
+                 counts: Sequence[int] = SWEEP_COUNTS, baseline: Column | None = None) -> DataFrame:
     """Total cost of each line taken alone at several hire counts (and its planned
-    count): the increase over 0 hires, also in percent to 2 decimals."""
+    count): the increase over 0 hires, also in percent to 2 decimals. ``baseline`` is
+    as in ``project_hires``."""
     annual = F.when(F.col("priced"), annual_rate_cost()).otherwise(F.lit(0.0))
     grid = priced_plan.select(
         "scenario_id", "line_no", annual.alias("_annual"),
         F.explode(F.array_distinct(F.array(*[F.lit(c) for c in counts], F.col("hires"))))
         .alias("count"),
     )
-    out = _with_baseline(grid, baseline_row(payroll))
+    out = _with_baseline(grid, baseline if baseline is not None else baseline_row(payroll))
     cost = _b("cost") + F.col("count") * F.col("_annual")
     cost0 = _b("cost")
     return out.select(

@@ -3,10 +3,11 @@ projection figure for all pay periods, as long rows
 ``(section, period, scenario_id, item, metric, value)``.
 
 The payroll is aggregated once, by period, entity, collar, location, band and pay
-month, and rolled up to each of these. That small result
-is written once to the work folder, and every figure (totals, breakdowns,
-bridges, hours metrics, overtime, premiums, year-over-year growth and verdicts,
-dimension tables, monthly cost and the hiring projections) derives from it.
+month, and rolled up to each of these. Both small results
+are written once to the work folder, and every figure (totals, breakdowns,
+bridges, hours metrics, overtime, premiums, pay packages, year-over-year growth and
+verdicts, dimension tables, monthly cost and the hiring projections) derives from them.
+Only the median record costs read the records themselves.
 """
 
 from __future__ import annotations
@@ -47,14 +48,17 @@ def _long(df: DataFrame, section: str, item: Column | None, metrics: list[str],
     )
 
 
-def dashboard_sums(payroll: DataFrame) -> DataFrame:
-    """Exact sums per period and ``(dimension, value)``: ``all`` (the whole
-    period), entity, collar, location, band, and ``month`` (pay month of records
-    dated in their own period's year; other records have a null month)."""
+def combined_sums(payroll: DataFrame) -> DataFrame:
+    """Exact sums per period and combination of entity, collar, location, band and
+    ``month`` (pay month of records dated in their own period's year, else null)."""
     in_year = F.year("pay_date") == F.col("period")
-    # Records are added up once, per combination; only those few sums are copied per dimension.
-    fine = labor_sums(payroll.withColumn("month", F.when(in_year, F.month("pay_date"))),
+    return labor_sums(payroll.withColumn("month", F.when(in_year, F.month("pay_date"))),
                       ["period", *DIMENSIONS, "month"])
+
+
+def dashboard_sums(fine: DataFrame) -> DataFrame:
+    """``combined_sums`` added up per period and ``(dimension, value)``: ``all`` (the
+    whole period), entity, collar, location, band and month."""
     dims: dict[str, str | Column] = {"all": F.lit(None).cast("string")}
     dims.update({d: d for d in DIMENSIONS})
     dims["month"] = "month"
@@ -69,10 +73,11 @@ def labor_cost_dashboard(spark: SparkSession, tables_dir: str, entities: list[st
     ``operators.cost.payroll_condition``.
     """
     chosen = cost.payroll_condition(entities, band_group, collar, exported=True)
-    # The sums have one row per period and dimension value; read as a single
+    payroll = load_payroll(spark, tables_dir, where=chosen)
+    fine = materialize(combined_sums(payroll), "combined_sums")
+    # These sums have one row per period and dimension value; read as a single
     # partition, every window and regrouping over them needs no shuffle.
-    sums_all = materialize(dashboard_sums(load_payroll(spark, tables_dir, where=chosen)),
-                           "dashboard_sums").coalesce(1)
+    sums_all = materialize(dashboard_sums(fine), "dashboard_sums").coalesce(1)
     sums = sums_all.where(F.col("dimension") == "all").drop("dimension", "value")
     dims = sums_all.where(F.col("dimension").isin(DIMENSIONS))
 
@@ -145,6 +150,25 @@ def labor_cost_dashboard(spark: SparkSession, tables_dir: str, entities: list[st
     parts.append(_long(top_ot, "top_overtime_entities", F.col("value"),
                        ["rank", "overtime_hours"]))
 
+    # Combinations of two dimensions, pay packages and medians.
+    packages = F.concat_ws(":", "dimension", "value")
+    parts += [
+        _long(cost.location_drilldown(fine), "location_drilldown",
+              F.concat_ws(":", "location", "level", "member"), ["fte", "cost", "cost_per_fte", "records"]),
+        _long(cost.entity_band_cost(fine), "entity_band_cost", F.concat_ws(":", "entity", "band"),
+              ["fte", "cost", "cost_per_fte"]),
+        _long(cost.compensation_averages(fine), "compensation_averages", packages,
+              ["records", *[name for _, name in cost.COMPENSATION_PARTS], "avg_cost"]),
+        _long(cost.compensation_mix(fine), "compensation_mix",
+              F.concat_ws(":", "dimension", "value", "component"), ["share"]),
+        _long(hours.efficiency_ratios(fine), "efficiency", F.concat_ws(":", "scope", "entity"),
+              ["cost_per_planned_hour", "cost_per_actual_hour", "overtime_pct", "absence_cost_pct"]),
+        _long(cost.cost_benchmark(payroll, stage=lambda records: materialize(records, "benchmark_records")),
+              "cost_benchmark", packages, ["median_record_cost", "cost_per_fte", "overall_cost_per_fte"]),
+    ]
+    by_entity = comparison.entity_cost_growth(fine, BASE_PERIOD, CURRENT_PERIOD)
+    parts.append(_long(by_entity, "entity_cost_growth", F.col("entity"), by_entity.columns[1:], period=current))
+
     # Monthly cost: twelve months per period, 0 when no record is dated there.
     periods = sums.select("period")
     spine = periods.select("period", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
@@ -172,6 +196,17 @@ def labor_cost_dashboard(spark: SparkSession, tables_dir: str, entities: list[st
                        ["priced_hires", "hiring_costs", "cost_per_hire"],
                        period=reference, scenario=F.col("scenario_id")))
 
+    parts += [
+        _long(projection.projected_growth(baseline, projected), "projected_growth", F.col("component"),
+              ["baseline", "projected", "pct_change"], period=reference, scenario=F.col("scenario_id")),
+        _long(projection.hire_cost_breakdown(plan), "hire_cost", F.col("line_no"),
+              ["hires", "base", "premiums", "bonuses", "social", "ltips", "hiring_cost", "per_hire_total",
+               "line_total"], period=reference, scenario=F.col("scenario_id")),
+        _long(projection.hiring_sweep(None, plan, baseline=baseline), "hiring_sweep",
+              F.concat_ws(":", "line_no", "hires"), ["cost", "increase", "increase_pct"],
+              period=reference, scenario=F.col("scenario_id")),
+    ]
+
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

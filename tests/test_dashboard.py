@@ -61,6 +61,43 @@ def test_dashboard_dimension_and_month_sections_match_reports(spark, folder):
     dash.unpersist()
 
 
+# Section, its own report, and the columns that name an item.
+REPORTS = [
+    ("location_drilldown", payroll_reports.location_drilldown, ["location", "level", "member"]),
+    ("entity_band_cost", payroll_reports.entity_band_cost, ["entity", "band"]),
+    ("compensation_averages", payroll_reports.compensation_averages, ["dimension", "value"]),
+    ("compensation_mix", payroll_reports.compensation_mix, ["dimension", "value", "component"]),
+    ("efficiency", payroll_reports.efficiency_ratios, ["scope", "entity"]),
+    ("cost_benchmark", payroll_reports.cost_benchmark, ["dimension", "value"]),
+    ("entity_cost_growth", payroll_reports.entity_cost_growth, ["entity"]),
+    ("projected_growth", projections.projected_growth, ["component"]),
+    ("hire_cost", projections.hire_cost_breakdown, ["line_no"]),
+    ("hiring_sweep", projections.hiring_sweep, ["line_no", "hires"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dashboard_sections_equal_their_reports(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = {}
+    for r in dashboard.labor_cost_dashboard(spark, tables).collect():
+        key = (r.scenario_id or r.period, r.item or "", r.metric)
+        got.setdefault(r.section, {}).setdefault(key, []).append(r.value)
+    for section, report, names in REPORTS:
+        want = {}
+        for r in report(spark, tables).collect():
+            row = r.asDict()
+            period = row.get("scenario_id") or row.get("period", payroll_reports.CURRENT_PERIOD)
+            item = ":".join(str(row[n]) for n in names if row[n] is not None)
+            for metric in {key[2] for key in got[section]}:
+                want.setdefault((period, item, metric), []).append(row[metric])
+        assert got[section].keys() == want.keys()
+        for key, values in want.items():
+            def order(v):
+                return (v is None, v or 0)
+            assert sorted(got[section][key], key=order) == pytest.approx(sorted(values, key=order)), (section, key)
+
+
 def test_dashboard_filters_reach_every_payroll_figure(spark, sf001):
     dash = dashboard.labor_cost_dashboard(spark, sf001, entities=["Propulsion"], band_group="below BIII")
     got = {r["period"]: r["value"] for r in dash.where("section = 'totals' and metric = 'cost'").collect()}
