@@ -20,7 +20,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlens.operators import hierarchy
+from laborlens.operators import attrition, hierarchy
 from laborlens.operators import history as h
 from laborlens.sources.history_store import RunStore, VersionedStore, write_set_aside
 from laborlens.sources.tables import read_snapshot, roster_tables, snapshot_date
@@ -406,6 +406,11 @@ ROSTER_TURNOVER_SQL = (
 )
 
 
+def attrition_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current employee's risk of leaving, learned from who left between the earlier snapshots."""
+    return attrition.attrition_risk([snapshot for snapshot, _ in _snapshots(spark, tables_dir)])
+
+
 def org_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headcount and pay of everyone under each manager, at any depth, in the newest roster."""
     newest = roster_tables(spark, tables_dir)[-1]

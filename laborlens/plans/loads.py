@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laborlens.operators.staff_master import newest_uploaded, updated_master
 from laborlens.plans.payroll_reports import CLEAN_PAYROLL
+from laborlens.sources.history_store import VersionedStore, write_set_aside
 from laborlens.sources.payroll import (
     load_payroll,
     load_payroll_by_year,
@@ -20,9 +22,11 @@ from laborlens.sources.payroll import (
     write_payroll,
 )
 from laborlens.sources.staff import (
+    EMPLOYEE_COLUMNS,
     employees_from_uploads,
     load_staff,
     parse_staff_uploads,
+    typed_employees,
     write_employees,
 )
 from laborlens.sources.tables import read_table, roster_tables, table_path, table_row_counts
@@ -74,6 +78,36 @@ def staff_csv_ingest(spark: SparkSession, tables_dir: str, target: str | None =
     return spark.read.parquet(f"{target}/employees")
 
 
+def staff_master_update(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Bring the stored staff master up to date with the uploaded CSV files; return it with each
+    employee's ``status`` (see ``operators.staff_master.updated_master``).
+
+    The store holds whole versions of the master, the first from the staff export. The update is written
+    beside the previous version and renamed into place, so a run stopped midway leaves that one readable;
+    the same uploads applied again change nobody. Malformed rows, rows without an
+    employee and rows that contradict each other are kept beside the store with their upload and the reason.
+    """
+    store_path = store_path or work_path(spark, "staff_master", uuid.uuid4().hex)
+    store = VersionedStore(spark, store_path)
+    if not store.versions():
+        store.commit(load_staff(spark, tables_dir))
+    uploads = spark.read.parquet(table_path(tables_dir, "staff_uploads"))
+    times = uploads.groupBy("upload_id").agg(F.max("uploaded_at").alias("uploaded_at"))
+    rows = materialize(parse_staff_uploads(uploads).join(times, "upload_id", "left"), "staff-rows")
+    sound = rows.where(~F.col("malformed"))
+    newest = materialize(newest_uploaded(typed_employees(sound)), "newest-rows")
+    update = store.commit(updated_master(store.read(check_empty=False).select(*EMPLOYEE_COLUMNS), newest))
+
+    aside = ["upload_id", "row_text"]
+    contradicting = sound.join(newest.where("conflict"), "employee_id", "left_semi")
+    write_set_aside(
+        rows.where("malformed").select(*aside, F.lit("malformed").alias("reason"))
+        .unionByName(sound.where("employee_id IS NULL").select(*aside, F.lit("no employee").alias("reason")))
+        .unionByName(contradicting.select(*aside, F.lit("contradicting rows").alias("reason"))),
+        store_path, f"update={update:06d}")
+    return store.read(check_empty=False)
+
+
 def load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows of each loaded table, repeated rows included."""
     names = [*LOADED_TABLES, *roster_tables(spark, tables_dir)]

@@ -98,8 +98,12 @@ def parse_staff_uploads(uploads: DataFrame) -> DataFrame:
 
 def employees_from_uploads(rows: DataFrame) -> DataFrame:
     """Typed employees from the well-formed rows, exact repeats once."""
-    return (rows.where(~F.col("malformed")).select(*EMPLOYEE_COLUMNS).distinct()
-            .withColumn("age", F.col("age").cast("int"))
+    return typed_employees(rows.where(~F.col("malformed")).select(*EMPLOYEE_COLUMNS).distinct())
+
+
+def typed_employees(rows: DataFrame) -> DataFrame:
+    """Well-formed uploaded rows with typed age, hire date and salary."""
+    return (rows.withColumn("age", F.col("age").cast("int"))
             .withColumn("hire_date", parse_iso_date("hire_date"))
             .withColumn("salary", parse_plain_decimal("salary", None)))
 
