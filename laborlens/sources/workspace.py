@@ -2,7 +2,7 @@
 
 On a cluster this is the shared folder named by ``spark.checkpoint.dir``, read
 from the session. Where it names none, a new folder on the default file system is
-used and set, which all executors of a cluster share.
+used and set; on a cluster that file system must be a shared one.
 """
 
 from __future__ import annotations
@@ -20,8 +20,11 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
         files = hadoop.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
-        root = files.makeQualified(hadoop.Path(f"/tmp/laborlens-{uuid.uuid4().hex}")).toString()
-        spark.conf.set("spark.checkpoint.dir", root)
+        if files.getUri().getScheme() == "file" and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        new = files.makeQualified(hadoop.Path(f"/tmp/laborlens-{uuid.uuid4().hex}")).toString()
+        spark.sparkContext.setCheckpointDir(new)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
