@@ -13,7 +13,7 @@ from laborlens.plans.running_totals import apply_export, read_labor_totals
 from laborlens.sources.payroll import dedupe_records, normalize_payroll, read_payroll_records
 from laborlens.sources.schemas import TIMESHEETS
 from laborlens.sources.workspace import work_path
-from laborlens.streaming.weekly_hours_alert import read_alerts, start_alerts
+from laborlens.streaming.weekly_hours_alert import add_alerts, read_alerts, start_alerts
 
 
 def rows(df):
@@ -72,3 +72,17 @@ def test_alerts_do_not_depend_on_deliveries(spark):
             start_alerts(spark, f"{root}/in", f"{root}/alerts", f"{root}/checkpoint").awaitTermination()
         got = read_alerts(spark, f"{root}/alerts").collect()
         assert len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
+def test_alerts_survive_merged_batches(spark):
+    """Two employees' entries, made up for the test, in batches that each repeat the table before them."""
+    store = work_path(spark, "test-alerts", uuid.uuid4().hex)
+    entries = [(2 * i + who, "ab"[who], datetime(2024, 1, 1 + i).date(), 9.0 + who, "build", None,
+                datetime(2024, 1, 1 + i, 18, who), None) for i in range(6) for who in (0, 1)]
+    for batch in range(4):
+        some = spark.createDataFrame(entries[3 * batch:3 * batch + 3] + entries[:2], TIMESHEETS)
+        add_alerts(some, store, f"s_{batch}", merge_after=1)
+        add_alerts(some, store, f"s_{batch}", merge_after=1)
+    monday = datetime(2024, 1, 1).date()
+    assert sorted(map(tuple, read_alerts(spark, store).collect())) == [
+        ("a", monday, datetime(2024, 1, 5, 18), 45.0), ("b", monday, datetime(2024, 1, 5, 18, 1), 50.0)]
