@@ -32,9 +32,13 @@ def _arrival_date(file: str, landing_dir: str) -> date:
 
 def start_history_stream(spark: SparkSession, landing_dir: str, store_path: str,
                          checkpoint_path: str, available_now: bool = True,
-                         max_files_per_trigger: int | None = 1,
+                         max_files_per_trigger: int | None = None,
                          layout: Layout = DEFAULT) -> StreamingQuery:
-    """Start applying snapshots that arrive in ``landing_dir``."""
+    """Start applying snapshots that arrive in ``landing_dir``.
+
+    A batch takes all files that are new, unless ``max_files_per_trigger`` limits it. Snapshots are applied one by one
+    either way, so a limit saves no memory, and a snapshot of many files then takes many batches.
+    """
     key_only = T.StructType([T.StructField(layout.key, T.StringType(), True)])
     reader = spark.readStream.schema(key_only).option("recursiveFileLookup", True)
     if max_files_per_trigger:

@@ -110,3 +110,13 @@ def test_snapshots_in_several_files_give_the_same_history(spark):
     got = {(r["Employee_ID"], r["Effective_Date"].month): r["Note"] for r in read_history(spark, store).collect()}
     assert got == {("1", 1): "Original/1", ("2", 1): "Original/1", ("2", 2): "Changed Department",
                    ("4", 2): "New Employee"}
+
+
+def test_snapshot_of_many_files_is_one_batch(spark):
+    root = work_path(spark, "test-history", uuid.uuid4().hex)
+    rows = spark.range(12).selectExpr("cast(id as string) AS Employee_ID", "id AS Salary")
+    rows.repartition(6).write.parquet(f"{root}/in/roster_2025_01_31.parquet")
+    query = start_history_stream(spark, f"{root}/in", f"{root}/history", f"{root}/checkpoint")
+    query.awaitTermination()
+    assert [p.batchId for p in query.recentProgress if p.numInputRows] == [0]
+    assert read_history(spark, f"{root}/history").count() == 12
