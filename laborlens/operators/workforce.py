@@ -172,6 +172,26 @@ def workforce_summary(employees: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
+def _workdays(lo: Column, hi: Column) -> Column:
+    return F.filter(F.sequence(lo, hi), lambda d: F.weekday(d) < 5)
+
+
+def _hours_on(logged: str, day: Column) -> Column:
+    return F.coalesce(F.element_at(F.col(logged), day), F.lit(0.0))
+
+
+def _with_logged_days(employees: DataFrame, timesheets: DataFrame, start: date | str, end: date | str) -> DataFrame:
+    """Employees with a map ``_logged`` from workdays in ``[start, end]`` to logged hours; null without entries."""
+    logged = (
+        timesheets.where(F.col("work_date").between(_as_of(start), _as_of(end)) & (F.weekday("work_date") < 5))
+        .groupBy("employee_id", "work_date")
+        .agg(F.sum(F.coalesce(F.col("hours"), F.lit(0.0))).alias("_h"))
+        .groupBy("employee_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("work_date", "_h"))).alias("_logged"))
+    )
+    return employees.select("employee_id").join(logged, "employee_id", "left")
+
+
 def workday_grid(employees: DataFrame, timesheets: DataFrame, start: date | str,
                  end: date | str) -> DataFrame:
     """Every employee's Monday-to-Friday dates in ``[start, end]`` with the hours
@@ -183,22 +203,9 @@ def workday_grid(employees: DataFrame, timesheets: DataFrame, start: date | str,
     the employees on their id, and the calendar is exploded after the join, so
     the employee-by-day grid is never shuffled.
     """
-    lo, hi = _as_of(start), _as_of(end)
-    days = F.filter(F.sequence(lo, hi), lambda d: F.weekday(d) < 5)
-    logged = (
-        timesheets.where(F.col("work_date").between(lo, hi) & (F.weekday("work_date") < 5))
-        .groupBy("employee_id", "work_date")
-        .agg(F.sum(F.coalesce(F.col("hours"), F.lit(0.0))).alias("_h"))
-        .groupBy("employee_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("work_date", "_h"))).alias("_logged"))
-    )
-    per_employee = employees.select("employee_id").join(logged, "employee_id", "left")
-    grid = per_employee.select("employee_id", "_logged", F.explode(days).alias("work_date"))
-    return grid.select(
-        "employee_id", "work_date",
-        F.coalesce(F.element_at(F.col("_logged"), F.col("work_date")), F.lit(0.0))
-        .alias("logged_hours"),
-    )
+    grid = _with_logged_days(employees, timesheets, start, end).select(
+        "employee_id", "_logged", F.explode(_workdays(_as_of(start), _as_of(end))).alias("work_date"))
+    return grid.select("employee_id", "work_date", _hours_on("_logged", F.col("work_date")).alias("logged_hours"))
 
 
 def logged_time_runs(employees: DataFrame, timesheets: DataFrame, start: date | str,
@@ -206,18 +213,24 @@ def logged_time_runs(employees: DataFrame, timesheets: DataFrame, start: date |
     """Each employee's workdays in ``[start, end]`` as unbroken runs with and without logged time.
 
     Weekends neither break a run nor count. A workday is logged if its hours exceed 0; NaN hours add 0.
-    A run begins where a day differs from the workday before. The grid of workdays is spread by employee
-    already, so runs are found and summed without another shuffle.
+    A run begins where a day differs from the workday before. Runs are found inside each employee's row, in an array
+    with one number a workday, so the grid of workdays is never spread out or sorted.
     """
     entries = timesheets.withColumn("hours", F.nanvl("hours", F.lit(0.0)))
-    days = workday_grid(employees, entries, start, end).withColumn("logged", F.col("logged_hours") > 0)
-    by_day = Window.partitionBy("employee_id").orderBy("work_date")
-    turns = ~F.col("logged").eqNullSafe(F.lag("logged").over(by_day))
-    return (days.withColumn("_turn", turns.cast("int")).withColumn("_run", F.sum("_turn").over(by_day))
-            .groupBy("employee_id", "_run", "logged")
-            .agg(F.min("work_date").alias("from_date"), F.max("work_date").alias("to_date"),
-                 F.count("*").cast("int").alias("workdays"), F.sum("logged_hours").alias("hours"))
-            .select("employee_id", "from_date", "to_date", "logged", "workdays", "hours"))
+    days = _workdays(_as_of(start), _as_of(end))
+    rows = (_with_logged_days(employees, entries, start, end)
+            .select("employee_id", days.alias("_days"), F.transform(days, lambda d: _hours_on("_logged", d)).alias("_hours")))
+    is_logged = F.transform("_hours", lambda h: h > 0)
+    turns = F.filter(F.sequence(F.lit(1), F.size("_days")),
+                     lambda i: (i == 1) | (F.get("_is_logged", i - 1) != F.get("_is_logged", i - 2)))
+    ends = F.concat(F.transform(F.slice("_turns", 2, F.size("_days")), lambda i: i - 1), F.array(F.size("_days")))
+    runs = (rows.where(F.size("_days") > 0).withColumn("_is_logged", is_logged).withColumn("_turns", turns)
+            .select("*", F.explode(F.arrays_zip(F.col("_turns").alias("first"), ends.alias("last"))).alias("_run")))
+    first, last = F.col("_run.first"), F.col("_run.last")
+    return runs.select(
+        "employee_id", F.get("_days", first - 1).alias("from_date"), F.get("_days", last - 1).alias("to_date"),
+        F.get("_is_logged", first - 1).alias("logged"), (last - first + 1).alias("workdays"),
+        F.aggregate(F.slice("_hours", first, last - first + 1), F.lit(0.0), lambda a, h: a + h).alias("hours"))
 
 
 def weekly_hours(timesheets: DataFrame) -> DataFrame:

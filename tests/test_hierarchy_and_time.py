@@ -73,3 +73,8 @@ def test_runs_equal_a_walk_over_the_days(spark):
             run[2], run[4], run[5] = day, run[4] + 1, run[5] + hours
     got = wf.logged_time_runs(staff, sheets, days[0], days[-1])
     assert sorted(map(list, got.collect())) == sorted(expected)
+
+
+def test_runs_need_no_sorted_grid(spark, sf001):
+    plan = wr.logged_time_runs(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
