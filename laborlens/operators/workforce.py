@@ -291,16 +291,20 @@ def people_in_spans(months: DataFrame) -> DataFrame:
 def hours_trend(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Logged hours per month by office, org unit, department and work type, with growth against the month before.
 
-    Entries are summed per employee, month and work type before they meet the staff. Entries of people not in staff
-    have null office, org unit and department. Growth is null where the month before has no entries.
+    Entries are summed per employee, month and work type, and those sums per employee and month before they meet the
+    staff. So each row stands for one person, and people are counted without a list of them for every value. Entries of
+    people not in staff have null office, org unit and department. Growth is null where the month before has no entries.
     """
-    work = timesheets.groupBy("employee_id", "work_type", F.trunc("work_date", "month").alias("month")).agg(
+    by_type = timesheets.groupBy("employee_id", "work_type", F.trunc("work_date", "month").alias("month")).agg(
         F.sum(F.coalesce(F.nanvl("hours", F.lit(0.0)), F.lit(0.0))).alias("hours"))
-    placed = work.join(employees.select("employee_id", *HEADCOUNT_DIMENSIONS), "employee_id", "left")
-    by_person = expand_dimensions(placed, {**HEADCOUNT_DIMENSIONS, "work_type": "work_type"}).groupBy(
-        "dimension", "value", "month", "employee_id").agg(F.sum("hours").alias("hours"))
-    sums = by_person.groupBy("dimension", "value", "month").agg(
-        F.sum("hours").alias("hours"), F.count("*").alias("employees"))
+    placed = (by_type.groupBy("employee_id", "month").agg(F.sum("hours").alias("hours"))
+              .join(employees.select("employee_id", *HEADCOUNT_DIMENSIONS), "employee_id", "left"))
+
+    def sums_by(people: DataFrame, dimensions: dict[str, str]) -> DataFrame:
+        return expand_dimensions(people, dimensions).groupBy("dimension", "value", "month").agg(
+            F.sum("hours").alias("hours"), F.count("*").alias("employees"))
+
+    sums = sums_by(placed, HEADCOUNT_DIMENSIONS).unionByName(sums_by(by_type, {"work_type": "work_type"}))
     earlier = Window.partitionBy("dimension", "value").orderBy("month")
     before = F.when(F.lag("month").over(earlier) == F.add_months("month", -1), F.lag("hours").over(earlier))
     return sums.select("dimension", "value", "month", "hours", "employees",

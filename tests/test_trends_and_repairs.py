@@ -70,3 +70,9 @@ def test_repairs_equal_a_comparison_of_all_values(spark):
             most, far, other = min(able)
             expected += [(d, value, n, other, -most, far) for d in ("one", "two")]
     assert got == sorted(expected)
+
+
+def test_trend_keeps_no_list_of_people_by_value(spark, sf001):
+    plan = wr.hours_trend(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [dimension" in plan
+    assert not [line for line in plan.splitlines() if "Aggregate [dimension" in line and "employee_id" in line.split("]")[0]]
