@@ -14,11 +14,14 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +48,8 @@ EDGES = ".,;:?\"'()[]{}<>«»„“”’…-_/\\%&=~`^"
 LETTERS = 28  # word border, a to z, any other letter
 BEGINNINGS = (4, 5, 6)  # lengths of the word beginnings that count as features
 REMEMBERED = 300_000  # words that one Python worker keeps
-# Training documents at most, by label, and features at most.
-TOXIC_SAMPLE, CLEAN_SAMPLE, FEATURES = 4_000, 8_000, 20_000
+FEATURES = 20_000  # at most, those that tell toxic texts best
+COUNTED_AT_ONCE = 1_000_000  # features whose counts one task holds
 
 
 def letter_codes(text: str) -> np.ndarray:
@@ -179,68 +182,83 @@ class ToxicityModel:
     words: dict[str, int]        # frequent words of the labelled texts
 
 
-def _features(texts: Column, counts: np.ndarray, words: dict[str, int]) -> Column:
-    @F.pandas_udf("array<long>")
+class Reader:
+    """Finds the features of texts; remembers those of words."""
+
+    def __init__(self, counts: np.ndarray, words: dict[str, int]) -> None:
+        self.restorer, self.known = Restorer(counts, words), {}
+
+    def __call__(self, text: str | None) -> set[int]:
+        found: set[int] = set()
+        for word in set(self.restorer.joined(text or "").lower().split()):
+            features = self.known.get(word)
+            if features is None:
+                if len(self.known) >= REMEMBERED:
+                    self.known.clear()
+                features = self.known[word] = word_features(self.restorer.word(word))
+            found.update(features)
+        return found
+
+
+def _feature_counts(texts: DataFrame, counts: np.ndarray, words: dict[str, int]) -> DataFrame:
+    """In how many texts of each label a feature occurs."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read, found = Reader(counts, words), (Counter(), Counter())
+
+        def rows() -> pd.DataFrame:
+            return pd.DataFrame([(f, n, label) for label in (0, 1) for f, n in found[label].items()],
+                                columns=["feature", "n", "toxic"])
+
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                found[int(toxic)].update(read(text))
+                if len(found[int(toxic)]) > COUNTED_AT_ONCE:
+                    yield rows()
+                    found = Counter(), Counter()
+        yield rows()
+
+    partial = texts.select("text", "toxic").mapInPandas(count, "feature long, n long, toxic int")
+    return partial.groupBy("feature").agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"),
+                                          F.sum(F.col("n") * (1 - F.col("toxic"))).alias("clean"))
+
+
+def _used_features(counts: np.ndarray, words: dict[str, int], used: set[int]) -> Callable[[Column], Column]:
+    @F.pandas_udf("array<string>")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        restorer = Restorer(counts, words)
+        read = Reader(counts, words)
         for batch in batches:
-            yield batch.map(lambda t: list({f for w in set(restorer.joined(t or "").lower().split())
-                                            for f in word_features(restorer.word(w))}))
-
-    return features(texts)
-
-
-def _fit(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, size: int, share: float) -> tuple[np.ndarray, float]:
-    """Logistic regression by Adam with an L2 penalty; ``share`` is the true share of label 1."""
-    weights, bias, n = np.zeros(size), 0.0, len(labels)
-    m, v = np.zeros(size + 1), np.zeros(size + 1)
-    for step in range(1, 501):
-        z = bias + np.bincount(rows, weights[columns], minlength=n)
-        error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels
-        slope = np.append(np.bincount(columns, error[rows], minlength=size) / n + 2e-5 * weights, error.mean())
-        m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope ** 2
-        move = 0.05 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-        weights, bias = weights - move[:-1], bias - move[-1]
-    sampled = min(max(labels.mean(), 1e-6), 1 - 1e-6)
-    share = min(max(share, 1e-6), 1 - 1e-6)
-    return weights, bias + math.log(share / (1 - share)) - math.log(sampled / (1 - sampled))
-
-
-def train(docs: DataFrame, labelled: DataFrame, toxic_sample: int = TOXIC_SAMPLE,
-          clean_sample: int = CLEAN_SAMPLE, max_features: int = FEATURES) -> ToxicityModel:
+            yield batch.map(lambda text: [str(f) for f in read(text) & used])
+
+    return features
+
+
+def train(docs: DataFrame, labelled: DataFrame, max_features: int = FEATURES) -> ToxicityModel:
     """Learn from ``labelled`` (``doc_id``, ``toxic`` 0 or 1; other values are ignored).
 
-    The trigram model counts every text of ``docs``. The linear model is fitted on at
-    most ``toxic_sample`` and ``clean_sample`` labelled texts, picked by a hash of their
-    id, with the ``max_features`` features that tell toxic texts best. Without
+    The trigram model counts every text of ``docs``. Frequent words, features and the linear model are learned from
+    every labelled text; the model has the ``max_features`` features that tell toxic texts best. Without
     labelled texts of both kinds every text gets the share of label 1 (0 if none).
     """
     counts = trigram_counts(docs)
-    known = labelled.filter(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    totals = dict(known.groupBy("toxic").count().collect())
-    share = totals.get(1, 0) / max(1, sum(totals.values()))
-
-    def some(label: int, size: int) -> DataFrame:
-        return known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-
-    sample = some(1, toxic_sample).unionByName(some(0, clean_sample))
-    texts = materialize(docs.select("doc_id", "text").join(sample, "doc_id").dropDuplicates(["text"]), "labelled-texts")
+    known = labelled.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    texts = materialize(docs.select("doc_id", "text").join(known, "doc_id").select("toxic", "text"), "labelled-texts")
     words = dict(texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter("word != ''")
                  .groupBy("word").count().orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect())
-    bags = materialize(texts.select("doc_id", "toxic", _features(F.col("text"), counts, words).alias("features")), "features")
-    bag_rows = bags.select("doc_id", "toxic", F.explode("features").alias("feature"))
-    sizes = dict(bags.groupBy("toxic").count().collect())
+    sizes = dict(texts.groupBy("toxic").count().collect())
+    share = sizes.get(1, 0) / max(1, sum(sizes.values()))
+    same = ToxicityModel(counts, {}, math.log(max(share, 1e-6) / max(1 - share, 1e-6)), words)
     if len(sizes) < 2:
-        return ToxicityModel(counts, {}, math.log(max(share, 1e-6) / max(1 - share, 1e-6)), words)
-    in_toxic, in_clean = F.sum("toxic") / sizes[1], F.sum(1 - F.col("toxic")) / sizes[0]
-    best = (bag_rows.groupBy("feature").agg(F.sum("toxic").alias("n"), (in_toxic - in_clean).alias("lead"),
-                                            (in_toxic / (in_clean + 1 / sizes[0])).alias("odds"))
-            .filter("n >= 3 and odds > 2").orderBy(F.desc("lead"), "feature").limit(max_features).select("feature"))
-    used = bag_rows.join(best, "feature").select("doc_id", "feature").toPandas()
-    labels = bags.select("doc_id", "toxic").toPandas().set_index("doc_id")["toxic"]
-    names, columns = np.unique(used["feature"].to_numpy(np.int64), return_inverse=True)
-    weights, bias = _fit(labels.index.get_indexer(used["doc_id"]), columns, labels.to_numpy(float), len(names), share)
-    return ToxicityModel(counts, dict(zip(names.tolist(), weights.tolist())), bias, words)
+        return same
+    in_toxic, in_clean = F.col("toxic") / sizes[1], F.col("clean") / sizes[0]
+    best = (_feature_counts(texts, counts, words).filter((F.col("toxic") >= 3) & (in_toxic / (in_clean + 1 / sizes[0]) > 2))
+            .orderBy(F.desc(in_toxic - in_clean), "feature").limit(max_features).select("feature"))
+    names = [r.feature for r in best.collect()]
+    if not names:
+        return same
+    bags = materialize(texts.select("toxic", _used_features(counts, words, set(names))("text").alias("found")), "features")
+    vectors = CountVectorizerModel.from_vocabulary([str(f) for f in names], "found", "features").setBinary(True)
+    fitted = LogisticRegression(labelCol="toxic", regParam=2e-5, standardization=False).fit(vectors.transform(bags))
+    return ToxicityModel(counts, dict(zip(names, fitted.coefficients.toArray().tolist())), fitted.intercept, words)
 
 
 def score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
