@@ -70,3 +70,10 @@ def test_odd_texts_and_labels(learned, texts):
     assert score(texts([]), model).count() == 0
     nothing = train(docs.limit(0), known.limit(0))
     assert 0 <= score(texts([(1, "a")]), nothing).first().score < 0.3
+
+
+def test_every_labelled_text_is_learned_from(texts):
+    rows = [(i, f"garden {i}" if i % 100 else f"stupid garden {i}") for i in range(9_000)]
+    docs = texts(rows)
+    model = train(docs, docs.select("doc_id", (F.col("doc_id") % 100 == 0).cast("int").alias("toxic")))
+    assert model.words == {"garden": 9_000, "stupid": 90}
