@@ -5,7 +5,7 @@ and by repeating letters. A noisy-channel model undoes this: every character of
 stands for one or more letters, or for none, and the Viterbi path through that lattice
 that is likeliest under a character trigram model of the corpus is the restored word.
 Where letters stand apart, each gap between them is a word border or nothing: there the
-likeliest path leads over whole words, by how often the labelled texts use them.
+likeliest path leads over whole words, by how often the corpus uses them.
 A linear model over words and word beginnings then scores the restored text.
 """
 
@@ -37,7 +37,7 @@ LOOKALIKES = {
 DISGUISE, BETWEEN, SYMBOL = 1.0, 0.5, 3.0
 # In a run of single letters: a word that is not known, and a wide gap inside a word.
 UNKNOWN, WIDE = 8.0, 5.0
-KNOWN_WORDS = 20_000  # the most frequent ones
+KNOWN_WORDS = 20_000  # the most frequent ones; others are priced by their letters
 LONGEST_WORD = 30  # in a run of single letters
 TRIPLE, LONG_REPEAT = re.compile(r"(.)\1\1"), re.compile(r"(.)\1{3,}")
 NUMBER = re.compile(r"[#+$€£]?\d[\d.,:/()+-]*[+*#$€£!]*")  # amounts and the like, signs included
@@ -179,7 +179,7 @@ class ToxicityModel:
     counts: np.ndarray          # letter trigrams of the corpus
     weights: dict[int, float]   # by feature; the others weigh nothing
     bias: float
-    words: dict[str, int]        # frequent words of the labelled texts
+    words: dict[str, int]        # frequent words of the corpus
 
 
 class Reader:
@@ -232,18 +232,23 @@ def _used_features(counts: np.ndarray, words: dict[str, int], used: set[int]) ->
     return features
 
 
+def word_counts(docs: DataFrame) -> dict[str, int]:
+    """How often all texts together use their most frequent words."""
+    return dict(docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter("word != ''")
+                .groupBy("word").count().orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect())
+
+
 def train(docs: DataFrame, labelled: DataFrame, max_features: int = FEATURES) -> ToxicityModel:
     """Learn from ``labelled`` (``doc_id``, ``toxic`` 0 or 1; other values are ignored).
 
-    The trigram model counts every text of ``docs``. Frequent words, features and the linear model are learned from
-    every labelled text; the model has the ``max_features`` features that tell toxic texts best. Without
+    Letter trigrams and frequent words are counted in every text of ``docs``. Features and the linear model are learned
+    from every labelled text; the model has the ``max_features`` features that tell toxic texts best. Without
     labelled texts of both kinds every text gets the share of label 1 (0 if none).
     """
     counts = trigram_counts(docs)
     known = labelled.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     texts = materialize(docs.select("doc_id", "text").join(known, "doc_id").select("toxic", "text"), "labelled-texts")
-    words = dict(texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter("word != ''")
-                 .groupBy("word").count().orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect())
+    words = word_counts(docs)
     sizes = dict(texts.groupBy("toxic").count().collect())
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
     same = ToxicityModel(counts, {}, math.log(max(share, 1e-6) / max(1 - share, 1e-6)), words)

@@ -77,3 +77,9 @@ def test_every_labelled_text_is_learned_from(texts):
     docs = texts(rows)
     model = train(docs, docs.select("doc_id", (F.col("doc_id") % 100 == 0).cast("int").alias("toxic")))
     assert model.words == {"garden": 9_000, "stupid": 90}
+
+
+def test_words_are_counted_in_unlabelled_texts_too(texts):
+    docs = texts([(i, "garden stupid" if i < 10 else "garden water") for i in range(40)] + [(40, None)])
+    model = train(docs, docs.filter("doc_id < 20").select("doc_id", (F.col("doc_id") < 10).cast("int").alias("toxic")))
+    assert model.words == {"garden": 40, "water": 30, "stupid": 10}
