@@ -14,15 +14,16 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import Counter
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Container, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laborlens.sources.workspace import materialize
@@ -39,17 +40,22 @@ DISGUISE, BETWEEN, SYMBOL = 1.0, 0.5, 3.0
 UNKNOWN, WIDE = 8.0, 5.0
 KNOWN_WORDS = 20_000  # the most frequent ones; others are priced by their letters
 LONGEST_WORD = 30  # in a run of single letters
+PLAIN_START = re.compile(rf"(?:([^\W\d_{''.join(c for c in LOOKALIKES if c.isalpha())}])(?!\1\1))*")
 TRIPLE, LONG_REPEAT = re.compile(r"(.)\1\1"), re.compile(r"(.)\1{3,}")
 NUMBER = re.compile(r"[#+$€£]?\d[\d.,:/()+-]*[+*#$€£!]*")  # amounts and the like, signs included
 GAP = r"[ .\-_*]{1,2}"
 SPACED = re.compile(rf"(?<![^\s\"'(])(?:[^\W_]|[@$!|+*#])(?:{GAP}(?:[^\W_]|[@$!|+*#])){{2,}}(?=[.,;:!?\"')]*(?!\S))")
+# Two single letters in a row, as every such run has; quick to rule out.
+TWO_APART = re.compile(r"[ .\-_*](?:[^\W_]|[@$!|+*#])[ .\-_*]{1,2}(?:[^\W_]|[@$!|+*#])(?![^\W_])")
 SPACED_PART = re.compile(rf"(.)({GAP}|$)")
 EDGES = ".,;:?\"'()[]{}<>«»„“”’…-_/\\%&=~`^"
 LETTERS = 28  # word border, a to z, any other letter
 BEGINNINGS = (4, 5, 6)  # lengths of the word beginnings that count as features
 REMEMBERED = 300_000  # words that one Python worker keeps
 FEATURES = 20_000  # at most, those that tell toxic texts best
-COUNTED_AT_ONCE = 1_000_000  # features whose counts one task holds
+READ_AT_ONCE = 200_000  # words whose features are looked up together
+COUNTED_AT_ONCE = 4_000_000  # features that one task holds before it counts them
+IDS_PER_WORD = 8  # labelled ids for each 64-bit word of their sketch
 
 
 def letter_codes(text: str) -> np.ndarray:
@@ -84,6 +90,7 @@ class Restorer:
         self.words = {word: math.log(total / n) for word, n in (words or {}).items()}
         grams = counts.reshape(LETTERS, LETTERS, LETTERS) + 0.1
         self.cost = (-np.log(grams / grams.sum(axis=2, keepdims=True))).tolist()
+        self.likeliest = lru_cache(REMEMBERED // 10)(self._likeliest)
 
     def word(self, word: str) -> str:
         """The likeliest plain word, lower-case; a word without disguise is returned as it is."""
@@ -96,6 +103,12 @@ class Restorer:
         if not TRIPLE.search(word) and not any(c in LOOKALIKES or not c.isalpha() for c in word):
             return word
         word = LONG_REPEAT.sub(r"\1\1\1", word)
+        # Letters that stand for themselves leave no choice; the last two of them are all that the rest depends on.
+        start = max(0, PLAIN_START.match(word).end() - 2)
+        return word[:start] + self.likeliest(word[start:])
+
+    def _likeliest(self, word: str) -> str:
+        """The end of the likeliest path through the letters that the characters can stand for."""
         lettered = any(c.isalpha() for c in word)
         if not lettered:  # every sign is a letter then, but for those that end a sentence
             word = word.rstrip("!")
@@ -162,7 +175,7 @@ class Restorer:
 
     def joined(self, text: str) -> str:
         """The text with words that were written letter by letter put together."""
-        return SPACED.sub(lambda m: self._spaced(m.group()), text)
+        return SPACED.sub(lambda m: self._spaced(m.group()), text) if TWO_APART.search(text) else text
 
     def text(self, text: str) -> str:
         """The whole text restored, words separated as before."""
@@ -171,7 +184,8 @@ class Restorer:
 
 def word_features(word: str) -> list[int]:
     """Numbers for the word and for its beginnings."""
-    return [zlib.crc32(word.encode()), *(zlib.crc32(f"{word[:n]}*".encode()) for n in BEGINNINGS if len(word) >= n)]
+    crc = zlib.crc32
+    return [crc(word.encode()), *[crc(b"*", crc(word[:n].encode())) for n in BEGINNINGS if len(word) >= n]]
 
 
 @dataclass(frozen=True)
@@ -183,39 +197,78 @@ class ToxicityModel:
 
 
 class Reader:
-    """Finds the features of texts; remembers those of words."""
-
-    def __init__(self, counts: np.ndarray, words: dict[str, int]) -> None:
-        self.restorer, self.known = Restorer(counts, words), {}
-
-    def __call__(self, text: str | None) -> set[int]:
-        found: set[int] = set()
-        for word in set(self.restorer.joined(text or "").lower().split()):
-            features = self.known.get(word)
-            if features is None:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                features = self.known[word] = word_features(self.restorer.word(word))
-            found.update(features)
+    """Finds all features of texts; a table remembers those of words."""
+
+    def __init__(self, restorer: Restorer) -> None:
+        self.restorer = restorer
+        self._forget()
+
+    def _forget(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.table = array("q", [-1] * (1 + len(BEGINNINGS)))
+
+    def _row(self, word: str) -> int:
+        features = word_features(self.restorer.word(word))
+        self.table.extend(features + [-1] * (1 + len(BEGINNINGS) - len(features)))
+        self.rows[word] = row = len(self.rows) + 1
+        return row
+
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The features of the texts in parts, each feature once for every text that has it."""
+        rows, sizes = [], []
+        for text in texts:
+            words = set(self.restorer.joined(text or "").lower().split())
+            rows += [self.rows.get(word) or self._row(word) for word in words]
+            sizes.append(len(words))
+            if len(rows) >= READ_AT_ONCE:
+                yield self._features(rows, sizes)
+                rows, sizes = [], []
+                if len(self.rows) >= REMEMBERED:
+                    self._forget()
+        yield self._features(rows, sizes)
+
+    def _features(self, rows: list[int], sizes: list[int]) -> np.ndarray:
+        found = np.frombuffer(self.table, np.int64).reshape(-1, 1 + len(BEGINNINGS))[np.array(rows, np.int64)]
+        text = np.repeat(np.arange(len(sizes)) << 32, sizes)[:, None]
+        pairs = np.sort((found + text)[found >= 0])
+        return pairs[np.diff(pairs, prepend=-1) != 0].astype(np.uint32)  # the lower half
+
+
+class UsedFeatures(dict):
+    """From words as they are written to those of their features that a model uses."""
+
+    def __init__(self, restorer: Restorer, used: Container[int]) -> None:
+        super().__init__()
+        self.restorer, self.used = restorer, used
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[word] = tuple(f for f in word_features(self.restorer.word(word)) if f in self.used)
         return found
 
+    def of(self, text: str | None) -> set[int]:
+        words = set(self.restorer.joined(text or "").lower().split())
+        return set().union(*filter(None, map(self.__getitem__, words)))
+
 
 def _feature_counts(texts: DataFrame, counts: np.ndarray, words: dict[str, int]) -> DataFrame:
     """In how many texts of each label a feature occurs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        read, found = Reader(counts, words), (Counter(), Counter())
-
-        def rows() -> pd.DataFrame:
-            return pd.DataFrame([(f, n, label) for label in (0, 1) for f, n in found[label].items()],
-                                columns=["feature", "n", "toxic"])
-
+        read, found, size = Reader(Restorer(counts, words)), ([], []), 0
         for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                found[int(toxic)].update(read(text))
-                if len(found[int(toxic)]) > COUNTED_AT_ONCE:
-                    yield rows()
-                    found = Counter(), Counter()
-        yield rows()
+            for label in (0, 1):
+                for features in read(batch["text"][batch["toxic"] == label]):
+                    found[label].append(features)
+                    size += len(features)
+                    if size >= COUNTED_AT_ONCE:
+                        yield from map(rows, found, (0, 1))
+                        found, size = ([], []), 0
+        yield from map(rows, found, (0, 1))
+
+    def rows(parts: list[np.ndarray], label: int) -> pd.DataFrame:
+        features, n = np.unique(np.concatenate([np.empty(0, np.uint32), *parts]), return_counts=True)
+        return pd.DataFrame({"feature": features.astype(np.int64), "n": n, "toxic": np.int32(label)})
 
     partial = texts.select("text", "toxic").mapInPandas(count, "feature long, n long, toxic int")
     return partial.groupBy("feature").agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"),
@@ -225,17 +278,36 @@ def _feature_counts(texts: DataFrame, counts: np.ndarray, words: dict[str, int])
 def _used_features(counts: np.ndarray, words: dict[str, int], used: set[int]) -> Callable[[Column], Column]:
     @F.pandas_udf("array<string>")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        read = Reader(counts, words)
+        known = UsedFeatures(Restorer(counts, words), used)
         for batch in batches:
-            yield batch.map(lambda text: [str(f) for f in read(text) & used])
+            yield batch.map(lambda text: [str(f) for f in known.of(text)])
 
     return features
 
 
 def word_counts(docs: DataFrame) -> dict[str, int]:
     """How often all texts together use their most frequent words."""
-    return dict(docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter("word != ''")
-                .groupBy("word").count().orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect())
+    counts = materialize(docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+                         .filter("word != ''").groupBy("word").count(), "words")
+    # The count that enough words reach; without it every task would send that many words to the driver.
+    reached = F.sum("words").over(Window.orderBy(F.desc("count")))
+    least = (counts.groupBy("count").agg(F.count("*").alias("words")).withColumn("reached", reached)
+             .filter(F.col("reached") >= KNOWN_WORDS).agg(F.max("count")).first()[0])
+    return dict(counts.filter(F.col("count") >= (least or 0)).orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect())
+
+
+def _likely_labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose ``doc_id`` is not in ``known``; all that are in it stay.
+
+    Every known id sets one bit of a sketch, so most texts without a label need not be moved for a join.
+    """
+    slots = known.count() // IDS_PER_WORD + 1
+    place = F.xxhash64(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    slot, bit = F.pmod(place, F.lit(slots)), F.call_function("shiftleft", F.lit(1).cast("long"),
+                                                             F.shiftrightunsigned(place, 58).cast("int"))
+    sketch = known.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    return (docs.withColumn("_slot", slot).join(F.broadcast(sketch), "_slot")
+            .filter(F.col("_bits").bitwiseAND(bit) != 0).drop("_slot", "_bits"))
 
 
 def train(docs: DataFrame, labelled: DataFrame, max_features: int = FEATURES) -> ToxicityModel:
@@ -247,7 +319,9 @@ def train(docs: DataFrame, labelled: DataFrame, max_features: int = FEATURES) ->
     """
     counts = trigram_counts(docs)
     known = labelled.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    texts = materialize(docs.select("doc_id", "text").join(known, "doc_id").select("toxic", "text"), "labelled-texts")
+    # A merge join at every size: how many texts have labels grows with the corpus.
+    texts = materialize(_likely_labelled(docs.select("doc_id", "text"), known).join(known.hint("merge"), "doc_id")
+                        .select("toxic", "text"), "labelled-texts")
     words = word_counts(docs)
     sizes = dict(texts.groupBy("toxic").count().collect())
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
@@ -277,20 +351,10 @@ def score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFra
     @F.pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = shared.value
-        restorer, weight = Restorer(model.counts, model.words), model.weights.get
-        known: dict[str, tuple[tuple[int, float], ...]] = {}
-
-        def evidence(word: str) -> tuple[tuple[int, float], ...]:
-            found = known.get(word)
-            if found is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                found = known[word] = tuple((f, w) for f in word_features(restorer.word(word)) if (w := weight(f)))
-            return found
+        known, weight = UsedFeatures(Restorer(model.counts, model.words), model.weights), model.weights.__getitem__
 
         def one(text: str | None) -> float:
-            found = {pair for word in set(restorer.joined(text or "").lower().split()) for pair in evidence(word)}
-            z = model.bias + math.fsum(w for _, w in found)
+            z = model.bias + math.fsum(map(weight, known.of(text)))
             return 1 / (1 + math.exp(-max(-700.0, min(700.0, z))))
 
         for batch in batches:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from laborlens.llm import toxicity
 from laborlens.llm.toxicity import Restorer, in_held_out_fold, score, train
 
 
@@ -83,3 +84,15 @@ def test_words_are_counted_in_unlabelled_texts_too(texts):
     docs = texts([(i, "garden stupid" if i < 10 else "garden water") for i in range(40)] + [(40, None)])
     model = train(docs, docs.filter("doc_id < 20").select("doc_id", (F.col("doc_id") < 10).cast("int").alias("toxic")))
     assert model.words == {"garden": 40, "water": 30, "stupid": 10}
+
+
+def test_few_texts_without_a_label_are_moved(texts):
+    docs = texts([(i, f"text {i}") for i in range(4_000)] + [(7, "again"), (None, "no id")])
+    known = docs.filter("doc_id % 10 = 7").select("doc_id", F.lit(1).alias("toxic"))
+    kept = [r.doc_id for r in toxicity._likely_labelled(docs, known).select("doc_id").collect()]
+    assert sorted(i for i in kept if i % 10 == 7) == [7, *range(7, 4_000, 10)] and len(kept) < 1_200
+
+
+def test_most_frequent_words(texts, monkeypatch):
+    monkeypatch.setattr(toxicity, "KNOWN_WORDS", 3)
+    assert toxicity.word_counts(texts([(1, "a a a b b"), (2, "e d c c, d E"), (3, None)])) == {"a": 3, "b": 2, "c": 2}
