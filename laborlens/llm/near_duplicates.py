@@ -212,7 +212,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, similarity: int =
     # One node per cell is compared with the others there, a different one each time, as
     # long as that joins groups. Cells whose nodes are all in one group are done. The first
     # is the node whose cells are the most common ones: the original among its edited copies.
-    links, tried, split = None, None, shared.withColumn("part", F.col("node")).join(nodes, "node")
+    links, tried, split = None, None, shared.withColumn("part", F.col("node"))
     for turn in range(MOST_TURNS):
         order = F.struct(F.xxhash64("node", F.lit(turn)) if turn else -F.col("weight"),
                          F.col("node").alias("a"), F.col("part").alias("of"))
@@ -237,11 +237,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, similarity: int =
     crowded = materialize(split.groupBy("key").agg(F.count_distinct("part").alias("parts"))
                           .filter(F.col("parts") > CROWDED).select("key"), "crowded-cells")
     if not crowded.isEmpty():
-        again = split.join(crowded, "key", "left_semi").select("doc_id").distinct()
+        again = split.join(crowded, "key", "left_semi").select("node").distinct().join(nodes, "node").select("doc_id")
         texts = docs.select("doc_id", "text").join(again, "doc_id", "left_semi")
-        finer = _shared(_keys(texts, words, similarity, single=True), "shared-shingles").join(nodes, "node")
+        finer = _shared(_keys(texts, words, similarity, single=True), "shared-shingles")
         split = split.join(crowded, "key", "left_anti").unionByName(with_parts(finer))
 
+    # Sizes and sketches are wide, so they join only the cells that are left.
+    split = materialize(split.join(nodes, "node"), "split-cells")
+
     def parts(name: str, part: str) -> DataFrame:
         return split.groupBy("key", F.col("part").alias(part)).agg(
             F.count("*").alias(f"size_{name}"), F.min("n_shingles").alias(f"low_{name}"),
