@@ -45,6 +45,7 @@ CROWDED = 50
 # Rounds of comparing one node per cell, before all remaining pairs between groups are compared.
 MOST_TURNS = 3
 ROWS = 500_000  # rows that a task hands on at a time
+SLOTS = 1 << 25  # bits that mark wanted documents; 4 MiB however many these are
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -166,6 +167,22 @@ def _side(nodes: DataFrame, name: str, *more: Column) -> DataFrame:
                         F.col("bits").alias(f"bits_{name}"), F.col("doc_id").alias(f"doc_{name}"))
 
 
+def _wanted(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents in ``ids`` (``doc_id``, may repeat).
+
+    How many are wanted grows with the corpus, so their ids are not broadcast. Instead each marks
+    one bit of a bitmap of fixed size, and texts without a mark are left out before any text moves.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    bucket, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    marks = ids.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(place).alias("marks"))
+    eight = F.conv(F.hex(F.substring("marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (docs.select("doc_id", "text", bucket.alias("bucket")).join(F.broadcast(marks), "bucket")
+              .filter(F.getbit(eight, (place % 8).cast("int")) == 1).select("doc_id", "text"))
+    # An inner join: a semi join would be moved below the marks, and all texts with it.
+    return marked.join(ids.select("doc_id").distinct().hint("merge"), "doc_id")
+
+
 def _links(likely: DataFrame, docs: DataFrame, words: int, similarity: int) -> DataFrame:
     """Those of the pairs (``a``, ``b`` with ``doc_a``, ``doc_b``) whose sets are similar enough."""
     @F.pandas_udf("array<long>")
@@ -173,10 +190,9 @@ def _links(likely: DataFrame, docs: DataFrame, words: int, similarity: int) -> D
         for batch in batches:
             yield batch.map(lambda text: shingle_hashes(text, words).view(np.int64))
 
-    needed = likely.select(F.col("doc_a").alias("doc_id")).union(likely.select("doc_b")).distinct()
-    # A merge join at every size: how many texts are needed grows with the corpus.
-    sets = materialize(docs.select("doc_id", "text").join(needed.hint("merge"), "doc_id", "left_semi")
-                       .select("doc_id", shingles(F.col("text")).alias("shingles")), "candidate-sets")
+    needed = likely.select(F.col("doc_a").alias("doc_id")).union(likely.select("doc_b"))
+    sets = materialize(_wanted(docs, needed).select("doc_id", shingles(F.col("text")).alias("shingles")),
+                       "candidate-sets")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (likely.join(sets.select(F.col("doc_id").alias("doc_a"), F.col("shingles").alias("set_a")), "doc_a")
             .join(sets.select(F.col("doc_id").alias("doc_b"), F.col("shingles").alias("set_b")), "doc_b")
@@ -238,8 +254,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, similarity: int =
                           .filter(F.col("parts") > CROWDED).select("key"), "crowded-cells")
     if not crowded.isEmpty():
         again = split.join(crowded, "key", "left_semi").select("node").distinct().join(nodes, "node").select("doc_id")
-        texts = docs.select("doc_id", "text").join(again, "doc_id", "left_semi")
-        finer = _shared(_keys(texts, words, similarity, single=True), "shared-shingles")
+        finer = _shared(_keys(_wanted(docs, again), words, similarity, single=True), "shared-shingles")
         split = split.join(crowded, "key", "left_anti").unionByName(with_parts(finer))
 
     # Sizes and sketches are wide, so they join only the cells that are left.

@@ -52,5 +52,16 @@ def test_long_words_that_differ_everywhere():
     assert shingle_hashes(word, 5) != shingle_hashes(word.translate({97: "b", 98: "a"}), 5)
 
 
+def test_texts_that_are_not_compared_stay_where_they_are(spark, texts, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SLOTS", 1 << 17)  # some ids share a mark
+    ids = [-5, 0, 1, 7, 32768, 40_000, 1 << 40]
+    rows = [(i, f"text {i}") for i in {*range(-2000, 60_000, 3), *ids}]
+    found = near_duplicates._wanted(texts(rows), spark.createDataFrame([(i,) for i in ids * 2], "doc_id long"))
+    assert sorted(tuple(r) for r in found.collect()) == [(i, f"text {i}") for i in ids]
+    # The marks leave out the others before the join that shuffles texts.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert 0 <= plan.find("SortMergeJoin") < plan.find("BroadcastHashJoin")
+
+
 def test_no_documents(texts):
     assert near_duplicate_groups(texts([])).count() == 0
