@@ -15,7 +15,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import pandas as pd
 import regex
@@ -185,16 +185,25 @@ class EncodedText:
         self.ids[first:after] = [self.encoder.piece(p) for p in made]
 
 
-@lru_cache(maxsize=2)
-def _encoder(data: bytes) -> PrefixEncoder:
-    return PrefixEncoder(read_ranks(data))
+class SharedRanks:
+    """A rank file as it is broadcast, with the encoder that a Python worker makes of it.
+
+    The worker drops both at its next task that does not encode, so other steps have that memory.
+    """
+
+    def __init__(self, data: bytes) -> None:
+        self.data = data
+
+    @cached_property
+    def encoder(self) -> PrefixEncoder:
+        return PrefixEncoder(read_ranks(self.data))
 
 
 def _shared_ranks(spark: SparkSession, tokenizer_dir: str | None):
     # One vocabulary file, under 1 MB, sent to each executor once.
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, RANK_FILE), "rb") as file:
-        return spark.sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast(SharedRanks(file.read()))
 
 
 def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -203,7 +212,7 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
     @F.pandas_udf("array<int>")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(ranks.value)
+        encoder = ranks.value.encoder
         for batch in texts:
             yield pd.Series([encoder.encode(t or "") for t in batch], dtype=object)
 
@@ -216,7 +225,7 @@ def decode_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(ranks.value)
+        encoder = ranks.value.encoder
         for batch in batches:
             yield pd.Series([encoder.decode_bytes(() if i is None else i) for i in batch], dtype=object)
 
@@ -234,7 +243,7 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(ranks.value)
+        encoder = ranks.value.encoder
         for batch in texts:
             rows = []
             for text in batch:

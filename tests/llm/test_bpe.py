@@ -1,8 +1,11 @@
 """Tokens against an independent encoder with the same ranks."""
 
+import gc
 import os
 import random
+import time
 
+import pandas as pd
 import pytest
 import tiktoken
 
@@ -60,3 +63,13 @@ def test_tables(spark, texts, other):
     assert {r.doc_id: r.n_tokens for r in token_digests(docs).collect()} == {
         i: len(back[i].token_ids) for i, _ in rows}
     assert token_digests(docs.limit(0)).count() == 0
+
+
+def test_workers_keep_no_encoder_for_other_steps(spark, texts):
+    def encoders(batches):
+        for _ in batches:
+            time.sleep(0.2)  # so that every idle worker gets a task
+            yield pd.DataFrame({"n": [sum(type(x).__name__ == "PrefixEncoder" for x in gc.get_objects())]})
+
+    token_digests(texts([(i, "some words") for i in range(32)]).repartition(8)).collect()
+    assert {r.n for r in spark.range(0, 32, 1, 32).mapInPandas(encoders, "n long").collect()} == {0}
